@@ -67,6 +67,12 @@ def current_rows(feed: DataFrame, folders: Iterable[str] | None = None) -> DataF
     return kept.withColumn(PERIOD, fiscal.load_period(F.col(FOLDER)))
 
 
+def delivered_periods(feed: DataFrame) -> list[int]:
+    """Periods with at least one delivery (a small metadata collect)."""
+    rows = feed.select(FOLDER).distinct().collect()
+    return sorted({int(f.split("-")[1]) * 100 + int(f.split("-")[0]) for (f,) in rows})
+
+
 def with_period(feed: DataFrame) -> DataFrame:
     """All rows of a feed with ``load_period`` added (no delivery choice)."""
     return feed.withColumn(PERIOD, fiscal.load_period(F.col(FOLDER)))
