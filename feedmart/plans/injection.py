@@ -15,13 +15,14 @@ from feedmart.functions import fiscal
 from feedmart.operators import layout as L
 from feedmart.operators.dedup import keep_first
 from feedmart.operators.layout import col
+from feedmart.plans import inline
 
 PERIOD = "load_period"
 
 
 def banner_stage(feed: DataFrame) -> DataFrame:
     """Banner-injection rows: ``Year`` = fiscal year (added or overwritten), all else passed through."""
-    df = L.with_exact(feed, {"Year": fiscal.period_year(col(PERIOD))})
+    df = inline.stamp_year(feed, "Year", after="Month")
     rest = [c for c in df.columns if c not in (PERIOD, "drop_folder", "drop_time")]
     return df.select(col(PERIOD).cast("int").alias(PERIOD), *[col(c) for c in rest])
 

@@ -301,9 +301,20 @@ def os_bi(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- pass-through feeds
 
-def stamp_year(feed: DataFrame, name: str = "year") -> DataFrame:
-    """Add or overwrite the fiscal year; every other column passes through by name."""
-    return L.with_exact(feed, {name: fiscal.period_year(col(PERIOD))})
+def stamp_year(feed: DataFrame, name: str = "year", after: str | None = None) -> DataFrame:
+    """Add or overwrite the fiscal year; every other column passes through by name.
+
+    An existing column is overwritten in place; a new one goes right after
+    ``after`` when given and present, otherwise first.
+    """
+    year = fiscal.period_year(col(PERIOD))
+    if name in feed.columns:
+        return L.with_exact(feed, {name: year})
+    cols = [c for c in feed.columns if c not in (PERIOD, "drop_folder", "drop_time")]
+    at = cols.index(after) + 1 if after in cols else 0
+    out = [col(c) for c in cols]
+    out.insert(at, year.alias(name))
+    return feed.select(col(PERIOD), *out)
 
 
 def publisher_stage(feed: DataFrame) -> DataFrame:
