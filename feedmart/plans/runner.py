@@ -60,6 +60,7 @@ def load(
     *,
     bi_own: Callable[[DataFrame], DataFrame] | None = None,
     bi_view: Callable[[DataFrame], DataFrame] | None = None,
+    bi_publish: Callable[[DataFrame], DataFrame] | None = None,
     history_view: Callable[[DataFrame], DataFrame] | None = None,
     write_stage_files: bool = True,
     export_history: bool = False,
@@ -69,7 +70,8 @@ def load(
 
     ``bi_own`` maps stage rows to rows of a separate BI history (replaced
     per period); ``bi_view`` maps the whole raw history to the published
-    BI table; ``history_view`` is applied to the raw history before it is
+    BI table; ``bi_publish`` restates a separate BI history as a whole
+    before it is published; ``history_view`` is applied to the raw history before it is
     exported or viewed (a purge or a spreadsheet guard).
     """
     periods = [int(p) for p in periods]
@@ -82,7 +84,10 @@ def load(
         history = history_view(history)
     if bi_own is not None:
         store.bi.replace_periods(bi_own(written), periods)
-        files.publish_bi(store.bi.read(), store.bi_export_path, single_file=single_file)
+        bi = store.bi.read()
+        if bi_publish is not None:
+            bi = bi_publish(bi)
+        files.publish_bi(bi, store.bi_export_path, single_file=single_file)
     if bi_view is not None:
         files.publish_bi(bi_view(history), store.bi_export_path, single_file=single_file)
     if export_history:
