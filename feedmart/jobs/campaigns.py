@@ -21,10 +21,7 @@ def event_rows(tables: Tables) -> DataFrame:
 
 def event_stage_rows(tables: Tables) -> DataFrame:
     return campaigns.event_stage(
-        event_rows(tables),
-        tables.lookup("campaign_topic_map"),
-        tables.lookup("geo_map"),
-        tables.lookup("partner_map"),
+        event_rows(tables), *tables.lookups("campaign_topic_map", "geo_map", "partner_map")
     )
 
 
@@ -106,7 +103,7 @@ def asset_rows(tables: Tables) -> DataFrame:
 
 def asset_stage_rows(tables: Tables) -> DataFrame:
     return campaigns.asset_stage(
-        asset_rows(tables), tables.lookup("campaign_topic_map"), tables.lookup("asset_code_map")
+        asset_rows(tables), *tables.lookups("campaign_topic_map", "asset_code_map")
     )
 
 

@@ -27,11 +27,7 @@ def commerce_rows(tables: Tables) -> DataFrame:
 def commerce_stage_rows(tables: Tables) -> DataFrame:
     """Stage rows of every period's current delivery."""
     return commerce.stage(
-        commerce_rows(tables),
-        tables.lookup("partner_map"),
-        tables.lookup("locale_map"),
-        tables.lookup("geo_map"),
-        tables.lookup("price_map"),
+        commerce_rows(tables), *tables.lookups("partner_map", "locale_map", "geo_map", "price_map")
     )
 
 

@@ -37,7 +37,7 @@ def _ordered(df: DataFrame, first: Sequence[str] = (PERIOD,)) -> DataFrame:
 def device_recommendation_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
     """Device recommendations: period, partner account, product category; whole history published."""
     store = _store(tables.spark, "device_recommendations", store)
-    rows = inline.device_stage(current_rows(feed), tables.lookup("partner_map"), tables.lookup("product_map"))
+    rows = inline.device_stage(current_rows(feed), *tables.lookups("partner_map", "product_map"))
     runner.load(store, rows, delivered_periods(feed), bi_view=lambda h: h)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.DEVICE_LAYOUT])
 
@@ -51,7 +51,7 @@ def console_logo_load(feed: DataFrame, tables: Tables, store: FeedStore | None =
 
 
 def os_campaign_joined(feed: DataFrame, tables: Tables) -> DataFrame:
-    return inline.os_joined(current_rows(feed), tables.lookup("partner_map"), tables.lookup("product_map"))
+    return inline.os_joined(current_rows(feed), *tables.lookups("partner_map", "product_map"))
 
 
 def os_campaign_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +73,7 @@ def os_campaign_bi_history(feed: DataFrame, tables: Tables, store: FeedStore | N
 def ar_interaction_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
     """AR interactions: region, category and model with defaults; BI history appended per period."""
     store = _store(tables.spark, "ar_interactions", store)
-    rows = inline.ar_stage(current_rows(feed), tables.lookup("geo_map"), tables.lookup("product_map"))
+    rows = inline.ar_stage(current_rows(feed), *tables.lookups("geo_map", "product_map"))
     runner.load(store, rows, delivered_periods(feed), bi_own=inline.ar_bi)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.AR_STAGE_LAYOUT])
 
@@ -172,3 +172,23 @@ def append_batches(batches: Sequence[DataFrame], spark: SparkSession, store: Fee
         order += [c for c in rows.columns if c not in order]
     history = store.raw.read()
     return history.select(*[col(c) for c in order])
+
+
+def gated_download_load(feed: DataFrame, spark: SparkSession, store: FeedStore | None = None) -> DataFrame:
+    """Gated-content downloads: stage, raw history and an own BI history per period."""
+    from feedmart.plans import campaigns
+
+    store = _store(spark, "gated_downloads", store)
+    rows = campaigns.gated_stage(current_rows(feed))
+    runner.load(store, rows, delivered_periods(feed), bi_own=campaigns.gated_bi)
+    return L.project_layout(store.raw.read(), [(PERIOD, "int"), *campaigns.GATED_LAYOUT])
+
+
+def vendor_quarterly_load(feed: DataFrame, catalogue: DataFrame, spark: SparkSession, store: FeedStore | None = None) -> DataFrame:
+    """A vendor's quarterly report: raw history per period, whole history published."""
+    from feedmart.operators.lookups import Lookup
+
+    store = _store(spark, "vendor_quarterly", store)
+    rows = inline.vendor_quarterly_stage(current_rows(feed), Lookup("vendor_catalogue", catalogue))
+    runner.load(store, rows, delivered_periods(feed), bi_view=lambda h: h)
+    return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.VENDOR_LAYOUT])

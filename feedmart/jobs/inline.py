@@ -26,7 +26,7 @@ def inline_rows(tables: Tables) -> DataFrame:
 
 def inline_stage_rows(tables: Tables) -> DataFrame:
     return inline.inline_stage(
-        inline_rows(tables), tables.lookup("partner_map"), tables.lookup("product_map"), tables.lookup("geo_map")
+        inline_rows(tables), *tables.lookups("partner_map", "product_map", "geo_map")
     )
 
 
@@ -65,7 +65,7 @@ def inline_engagement_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xis_stage_rows(tables: Tables) -> DataFrame:
-    return inline.xis_stage(inline_rows(tables), tables.lookup("partner_map"), tables.lookup("product_map"))
+    return inline.xis_stage(inline_rows(tables), *tables.lookups("partner_map", "product_map"))
 
 
 def _xis_store(spark: SparkSession, tables: Tables) -> runner.FeedStore:
@@ -91,7 +91,7 @@ def xis_injection_bi_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_stage_rows(tables: Tables) -> DataFrame:
-    feed = injection.with_table_position(tables.feed("injection_url_feed"))
+    feed = tables.feed("injection_url_feed", with_position=True)
     return injection.url_stage(current_rows(feed))
 
 

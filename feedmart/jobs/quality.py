@@ -150,7 +150,7 @@ def unmapped_country_report(spark: SparkSession, root: str) -> DataFrame:
     inline = current_rows(tables.feed("inline_extract")).select(F.lit("inline_extract").alias("feed"), F.col("access_country_name").alias("country"))
     events = campaigns.event_stage(
         current_rows(tables.feed("campaign_event_feed")),
-        tables.lookup("campaign_topic_map"), tables.lookup("geo_map"), tables.lookup("partner_map"),
+        *tables.lookups("campaign_topic_map", "geo_map", "partner_map"),
     ).select(F.lit("campaign_event_feed").alias("feed"), col("Country Name").alias("country"))
     rows = _union([commerce, events, inline]).filter(F.col("country").isNotNull())
     rows = rows.join(geo, rows["country"] == geo["__c"], "left_anti")

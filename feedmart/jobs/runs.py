@@ -44,19 +44,19 @@ class FeedLoad:
 
 
 def _commerce(rows: DataFrame, t: Tables) -> DataFrame:
-    return commerce.stage(rows, t.lookup("partner_map"), t.lookup("locale_map"), t.lookup("geo_map"), t.lookup("price_map"))
+    return commerce.stage(rows, *t.lookups("partner_map", "locale_map", "geo_map", "price_map"))
 
 
 def _events(rows: DataFrame, t: Tables) -> DataFrame:
-    return campaigns.event_stage(rows, t.lookup("campaign_topic_map"), t.lookup("geo_map"), t.lookup("partner_map"))
+    return campaigns.event_stage(rows, *t.lookups("campaign_topic_map", "geo_map", "partner_map"))
 
 
 def _assets(rows: DataFrame, t: Tables) -> DataFrame:
-    return campaigns.asset_stage(rows, t.lookup("campaign_topic_map"), t.lookup("asset_code_map"))
+    return campaigns.asset_stage(rows, *t.lookups("campaign_topic_map", "asset_code_map"))
 
 
 def _inline(rows: DataFrame, t: Tables) -> DataFrame:
-    return inline.inline_stage(rows, t.lookup("partner_map"), t.lookup("product_map"), t.lookup("geo_map"))
+    return inline.inline_stage(rows, *t.lookups("partner_map", "product_map", "geo_map"))
 
 
 def _urls(rows: DataFrame, t: Tables) -> DataFrame:
@@ -83,12 +83,10 @@ _SUMMARY = T.StructType([
 
 
 def _feed_frame(tables: Tables, load: FeedLoad) -> DataFrame:
-    feed = require_schema(tables.feed(load.feed), load.feed)
+    require_schema(tables.table(load.feed), load.feed)
     for name in load.lookups:
         require_schema(tables.lookup(name).df, name)
-    if load.feed == "injection_url_feed":
-        feed = injection.with_table_position(feed)
-    return feed
+    return tables.feed(load.feed, with_position=load.feed == "injection_url_feed")
 
 
 def _load_feed(tables: Tables, store: FeedStore, load: FeedLoad, folders: list[str] | None) -> list[int]:

@@ -248,3 +248,46 @@ def asset_bi(stage_rows: DataFrame, sponsor: str = "") -> DataFrame:
         "Month_Num": fiscal.period_month(col(PERIOD)),
     })
     return L.project_layout(df, [(PERIOD, "int"), *ASSET_BI_LAYOUT])
+
+
+GATED_LAYOUT: L.Layout = [
+    ("month num", "string"),
+    ("Fiscal Year", "int"),
+    ("Month", "string"),
+    ("topic_id", "string"),
+    ("topic_name", "string"),
+    ("access_country_name", "string"),
+    ("requested_language", "string"),
+    ("partner_name", "string"),
+    ("download", "bigint"),
+]
+GATED_BI_LAYOUT: L.Layout = [("fiscal year", "int") if n == "Fiscal Year" else (n, t) for n, t in GATED_LAYOUT]
+TOPIC_PREFIX_CHARS = "node:ms:"
+
+
+def gated_stage(feed: DataFrame, exact_prefix: bool = False) -> DataFrame:
+    """Gated-content downloads: period stamped, topic ids stripped of their node prefix.
+
+    By default any leading run of the prefix's characters is stripped, which
+    is what existing histories hold (``node:ms:surface`` becomes ``urface``);
+    ``exact_prefix`` strips the literal prefix once instead.
+    """
+    p = col(PERIOD)
+    df = L.rename_columns(feed, {
+        "TopicId": "topic_id", "TopicName": "topic_name",
+        "country": "access_country_name", "LanguageName": "requested_language",
+    })
+    strip = text.strip_prefix if exact_prefix else text.strip_leading
+    df = L.with_exact(df, {
+        "Fiscal Year": fiscal.period_year(p),
+        "Month": fiscal.month_abbr(p),
+        "month num": fiscal.label_number(p),
+        "topic_id": strip(col("topic_id"), TOPIC_PREFIX_CHARS),
+    })
+    return L.project_layout(df, [(PERIOD, "int"), *GATED_LAYOUT])
+
+
+def gated_bi(stage_rows: DataFrame) -> DataFrame:
+    """Gated BI rows: the stage with the year column renamed."""
+    df = L.rename_columns(stage_rows, {"Fiscal Year": "fiscal year"})
+    return L.project_layout(df, [(PERIOD, "int"), *GATED_BI_LAYOUT])

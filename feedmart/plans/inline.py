@@ -369,3 +369,41 @@ def ar_url_stage(feed: DataFrame) -> DataFrame:
 def _period_first(df: DataFrame) -> DataFrame:
     rest = [c for c in df.columns if c not in (PERIOD, "drop_folder", "drop_time")]
     return df.select(col(PERIOD).cast("int").alias(PERIOD), *[col(c) for c in rest])
+
+
+# ---------------------------------------------------------------- vendor quarterly
+
+VENDOR_MEASURES = (
+    "inline_content_impressions", "inline_content_viewport", "inline_content_interactions", "interacted_inline",
+    "video_play", "feature_zoom", "feature_hover", "gallery_zoom", "gallery_hover", "hotspot_interactions",
+    "interactions_360", "comptable_interactions",
+)
+VENDOR_LAYOUT: L.Layout = [
+    ("Year", "int"),
+    ("Month", "int"),
+    ("Quarter", "string"),
+    ("mfr_name", "string"),
+    ("partner", "string"),
+    ("pn", "string"),
+    ("access_country_name", "string"),
+    ("requested_language", "string"),
+    ("program", "string"),
+    ("Labels", "string"),
+    ("Supcean", "string"),
+    ("NewPN", "string"),
+    ("Category", "string"),
+    ("Business Unit", "string"),
+    ("ProductId", "string"),
+    *[(m, "bigint") for m in VENDOR_MEASURES],
+]
+# Countries the vendor's quarterly report covers.
+VENDOR_COUNTRIES = ("USA", "Canada")
+
+
+def vendor_quarterly_stage(feed: DataFrame, catalogue: Dim) -> DataFrame:
+    """A vendor's quarterly rows: calendar quarter, test partners and other countries dropped, catalogue joined."""
+    df = L.with_exact(feed, {"Quarter": fiscal.calendar_quarter(col(PERIOD))})
+    df = filters.exclude_prefix(df, "partner", [filters.TEST_WORLD_PREFIX])
+    df = filters.keep_values(df, "access_country_name", VENDOR_COUNTRIES)
+    df = enrich(df, catalogue, "pn", "MPN", {"Model #": "NewPN", "Category": "Category", "Business unit": "Business Unit"})
+    return L.project_layout(df, [(PERIOD, "int"), *VENDOR_LAYOUT])

@@ -64,7 +64,7 @@ def load(
     history_view: Callable[[DataFrame], DataFrame] | None = None,
     write_stage_files: bool = True,
     export_history: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> None:
     """Write the feed's outputs for ``periods``.
 
@@ -72,7 +72,9 @@ def load(
     per period); ``bi_view`` maps the whole raw history to the published
     BI table; ``bi_publish`` restates a separate BI history as a whole
     before it is published; ``history_view`` is applied to the raw history before it is
-    exported or viewed (a purge or a spreadsheet guard).
+    exported or viewed (a purge or a spreadsheet guard). Exports are
+    folders of part files, each with byte-order mark and header, unless
+    ``single_file`` asks for one file (refused above the spreadsheet limit).
     """
     periods = [int(p) for p in periods]
     store.raw.replace_periods(stage_rows, periods)

@@ -8,6 +8,7 @@ doubled quotes inside quoted fields, empty text written as nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.layout import col
 
+log = logging.getLogger(__name__)
+
 BOM = "\ufeff"
 # Tokens the extract tool writes for a missing value. Only these become
 # null; any other text, including "NA" (North America), is kept.
@@ -111,16 +114,16 @@ def export_csv(df: DataFrame, path: str, *, bom: bool = True, single_file: bool
     """Write a history as UTF-8 CSV with a byte-order mark for spreadsheets.
 
     Every part file carries the mark and the header, so each opens on its
-    own. ``single_file`` writes one part for spreadsheet users; it is
-    refused above the spreadsheet row limit rather than funnelling an
-    unbounded table through one task.
+    own. ``single_file`` writes one part for spreadsheet users when the
+    table fits in a spreadsheet; a larger table is written as parts rather
+    than funnelled whole through one task.
     """
     out = _with_bom(df) if bom else df
     if single_file:
-        n = df.limit(SPREADSHEET_MAX_ROWS + 1).count()
-        if n > SPREADSHEET_MAX_ROWS:
-            raise ValueError(f"{n}+ rows exceed what one spreadsheet file can hold; export without single_file")
-        out = out.coalesce(1)
+        if df.limit(SPREADSHEET_MAX_ROWS + 1).count() <= SPREADSHEET_MAX_ROWS:
+            out = out.coalesce(1)
+        else:
+            log.warning("%s: more rows than one spreadsheet holds; writing part files instead of one", path)
     _writer(out, ",", True).csv(path)
 
 

@@ -8,8 +8,9 @@ delivery bookkeeping ``drop_folder`` and ``drop_time``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmart.operators.lookups import Lookup
+from feedmart.operators.lookups import Lookup, broadcast_limit
 
 _DELIVERY = {"drop_folder": "string", "drop_time": "timestamp"}
 
@@ -125,10 +126,28 @@ class Tables:
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
-    def feed(self, name: str) -> DataFrame:
+    def feed(self, name: str, with_position: bool = False) -> DataFrame:
+        """A feed table, spread over the cluster.
+
+        A scan that yields fewer partitions than the cluster has cores (a
+        small extract in one file or row group) is rebalanced round-robin so
+        the rest of the plan runs in parallel; large multi-file feeds are left
+        as scanned. ``with_position`` adds each row's place in the table
+        (file name and row index), which must be read before any rebalance.
+        """
         if name not in FEEDS:
             raise KeyError(f"unknown feed: {name}")
-        return self.table(name)
+        key = f"{name}#pos" if with_position else f"{name}#feed"
+        if key not in self._frames:
+            df = self.table(name)
+            if with_position:
+                meta = F.col("_metadata")
+                df = df.withColumn("row_file", meta.getField("file_name")).withColumn("row_index", meta.getField("row_index"))
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+            self._frames[key] = df
+        return self._frames[key]
 
     def lookup(self, name: str) -> Lookup:
         if name not in LOOKUPS:
@@ -136,3 +155,17 @@ class Tables:
         if name not in self._lookups:
             self._lookups[name] = Lookup(name, self.table(name))
         return self._lookups[name]
+
+    def lookups(self, *names: str) -> list[Lookup]:
+        """Several lookups, their sizes checked together in one job."""
+        found = [self.lookup(n) for n in names]
+        unchecked = [lk for lk in found if lk._small is None]
+        if unchecked:
+            limit = broadcast_limit(unchecked[0].df)
+            counts = None
+            for i, lk in enumerate(unchecked):
+                c = lk.df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).withColumn("i", F.lit(i))
+                counts = c if counts is None else counts.unionByName(c)
+            for row in counts.collect():
+                unchecked[row["i"]]._small = row["n"] <= limit
+        return found

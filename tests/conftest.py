@@ -50,3 +50,12 @@ def sf01() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="feedmart-test-")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """The small tables with nulls, repeated rows and repeated keys, when present."""
+    path = data_dir() / "odd"
+    if not path.exists():
+        pytest.skip("no odd-row tables beside the scale factors")
+    return str(path)
