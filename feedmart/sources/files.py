@@ -54,10 +54,11 @@ def _read_text_table(spark: SparkSession, path: str, sep: str) -> DataFrame:
 
 def _cast_by_name(df: DataFrame, schema: Mapping[str, str] | None, na_tokens: Sequence[str]) -> DataFrame:
     out = []
+    text_columns = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
     for c in df.columns:
         name = c.lstrip(BOM)
         v = col(c)
-        if na_tokens:
+        if na_tokens and c in text_columns:
             v = F.when(v.isin(list(na_tokens)), F.lit(None)).otherwise(v)
         if schema and name in schema and schema[name] != "string":
             v = v.cast(schema[name])
@@ -66,10 +67,21 @@ def _cast_by_name(df: DataFrame, schema: Mapping[str, str] | None, na_tokens: Se
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, na_tokens: Sequence[str] = DEFAULT_NA_TOKENS
+    spark: SparkSession, path, schema: Mapping[str, str] | None = None, na_tokens: Sequence[str] = DEFAULT_NA_TOKENS,
+    *, with_source: bool = False,
 ) -> DataFrame:
-    """Read a tab-separated extract with a header, casting declared columns by name."""
-    return _cast_by_name(_read_text_table(spark, path, "\t"), schema, na_tokens)
+    """Read a tab-separated extract with a header, casting declared columns by name.
+
+    ``with_source`` adds ``source_path`` and ``source_time`` (the file's
+    modification time) to every row.
+    """
+    df = _read_text_table(spark, path, "\t")
+    if with_source:
+        meta = F.col("_metadata")
+        df = df.withColumn("source_path", meta.getField("file_path")).withColumn(
+            "source_time", meta.getField("file_modification_time")
+        )
+    return _cast_by_name(df, schema, na_tokens)
 
 
 def read_history_csv(

@@ -29,7 +29,7 @@ def test_export_has_bom_header_and_doubled_quotes(spark, scratch):
 
 
 def test_stage_is_tab_separated(spark, scratch):
-    df = spark.createDataFrame([("a\tb", 1)], "x string, n bigint")
+    df = spark.createDataFrame([("a\tb", 1)], "x string, n bigint").coalesce(1)
     out = f"{scratch}/stage"
     files.write_stage(df, out)
     assert _part(out) == b'x\tn\n"a\tb"\t1\n'
@@ -52,3 +52,23 @@ def test_single_file_export_falls_back_to_parts_beyond_a_spreadsheet(spark, scra
     parts = sorted(Path(f"{scratch}/big").glob("part-*"))
     assert len(parts) > 1 and all(p.read_bytes().startswith("\ufeffn".encode("utf-8")) for p in parts)
     assert files.read_history_csv(spark, f"{scratch}/big", {"n": "int"}).count() == 40
+
+
+def test_scan_feed_drops_tags_folder_and_time(spark, scratch):
+    from feedmart.functions.fiscal import Period
+    from feedmart.operators.deliveries import current_rows
+    from feedmart.sources.drops import scan_feed_drops
+
+    # Made-up extracts in two delivery folders, plus another feed's file that must be ignored.
+    root = Path(scratch) / "Downloads"
+    for folder, rows in (("1-2024", "a\t1\nb\t2\n"), ("2-2024", "c\t3\n")):
+        (root / folder).mkdir(parents=True)
+        (root / folder / "feed.tsv").write_text("id\tn\n" + rows)
+        (root / folder / "other.tsv").write_text("x\n1\n")
+    df = scan_feed_drops(spark, str(root), "feed.tsv", {"id": "string", "n": "bigint"})
+    got = sorted((r.drop_folder, r.id, r.n) for r in df.collect())
+    assert got == [("1-2024", "a", 1), ("1-2024", "b", 2), ("2-2024", "c", 3)]
+    assert df.schema["drop_time"].dataType.simpleString() == "timestamp"
+    assert {r.load_period for r in current_rows(df).collect()} == {202401, 202402}
+    one = scan_feed_drops(spark, str(root), "feed.tsv", {"id": "string", "n": "bigint"}, [Period(2024, 2)])
+    assert [r.id for r in one.collect()] == ["c"]
