@@ -152,12 +152,19 @@ def holdout_accuracy(spark: SparkSession, root: str, fraction: float = 0.2, seed
     """(accuracy, majority share, size) on a seeded held-out share of labelled partners."""
     tables = Tables(spark, root)
     labelled = partner_profiles(tables).join(partner_labels(tables), "partner")
-    held = labelled.withColumn("__r", F.rand(seed))
-    test = held.filter(F.col("__r") < fraction).drop("__r")
-    train = held.filter(F.col("__r") >= fraction).drop("__r")
+    # A seeded hash of the partner text picks the held-out share the same way on every evaluation.
+    bucket = F.pmod(F.xxhash64(F.col("partner"), F.lit(seed)), F.lit(10_000)) / 10_000.0
+    held = labelled.withColumn("__held", bucket < fraction)
+    test = held.filter(F.col("__held")).drop("__held")
+    train = held.filter(~F.col("__held")).drop("__held")
     model, back = fit_partner_types(train)
     scored = predict_partner_types(model, back, test.drop("label")).join(test.select("partner", "label"), "partner")
-    stats = scored.agg(F.avg((F.col("predicted_type") == F.col("label")).cast("double")).alias("acc"), F.count(F.lit(1)).alias("n")).first()
-    top = test.groupBy("label").count().orderBy(F.col("count").desc()).first()
-    n = int(stats["n"])
-    return float(stats["acc"] or 0.0), (top["count"] / n if n else 0.0), n
+    hits = scored.agg(
+        F.sum((F.col("predicted_type") == F.col("label")).cast("long")).alias("hits"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    n = int(hits["n"])
+    if not n:
+        return 0.0, 0.0, 0
+    top = test.groupBy("label").count().agg(F.max("count")).first()[0]
+    return int(hits["hits"]) / n, int(top) / n, n
