@@ -89,8 +89,17 @@ def _feed_frame(tables: Tables, load: FeedLoad) -> DataFrame:
     return tables.feed(load.feed, with_position=load.feed == "injection_url_feed")
 
 
-def _load_feed(tables: Tables, store: FeedStore, load: FeedLoad, folders: list[str] | None) -> list[int]:
-    """Write one feed's outputs for the given folders (all when ``None``); return the periods written."""
+# Views applied to a raw history before it is exported as a spreadsheet working copy.
+EXPORT_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {"asset_event_feed": campaigns.asset_export_view}
+
+
+def _load_feed(
+    tables: Tables, store: FeedStore, load: FeedLoad, folders: list[str] | None, export: bool = False
+) -> list[int]:
+    """Write one feed's outputs for the given folders (all when ``None``); return the periods written.
+
+    ``export`` also writes the whole raw history as a spreadsheet working copy.
+    """
     feed = _feed_frame(tables, load)
     if folders is not None:
         feed = feed.filter(F.col(FOLDER).isin(folders))
@@ -102,7 +111,10 @@ def _load_feed(tables: Tables, store: FeedStore, load: FeedLoad, folders: list[s
         _load_urls(store, stage_rows, periods)
         return periods
     restate = campaigns.restate_history if load.feed == "campaign_event_feed" else None
-    runner.load(store, stage_rows, periods, bi_own=load.bi, bi_publish=restate)
+    runner.load(
+        store, stage_rows, periods, bi_own=load.bi, bi_publish=restate,
+        export_history=export, history_view=EXPORT_VIEWS.get(load.feed),
+    )
     return periods
 
 
@@ -161,7 +173,7 @@ def monthly_run(spark: SparkSession, root: str, run_date: dt.date, out: str | No
     for load in LOADS:
         store = FeedStore(spark, f"{base}/{load.feed}")
         try:
-            periods = _load_feed(tables, store, load, [period.folder])
+            periods = _load_feed(tables, store, load, [period.folder], export=True)
         except Exception as err:  # one feed's failure must not stop the others
             failures[load.feed] = err
             rows.append((load.feed, period.load_period, None))
@@ -194,7 +206,11 @@ def load_deliveries(
     """
     tables = Tables(spark, root)
     load = next(x for x in LOADS if x.feed == feed_name)
-    feed = _feed_frame(tables, load)
+    _feed_frame(tables, load)
+    # One delivery at a time: read the table as scanned, without rebalancing each small slice.
+    feed = tables.table(load.feed)
+    if load.feed == "injection_url_feed":
+        feed = injection.with_table_position(feed)
     pending = (
         feed.groupBy(FOLDER, TIME).agg(F.count(F.lit(1)).alias("rows"))
         .select(FOLDER, F.unix_micros(TIME).alias("us"), "rows")
