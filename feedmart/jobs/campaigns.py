@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions import repair
-from feedmart.operators.deliveries import current_rows
+from feedmart.operators.deliveries import current_rows, delivered_periods
 from feedmart.operators.layout import col
-from feedmart.operators.lookups import bounded_broadcast
+from feedmart.operators.lookups import bounded_broadcast, broadcast_limit
 from feedmart.plans import campaigns
 from feedmart.sources.tables import Tables
 
@@ -86,11 +86,15 @@ def approx_top_campaigns(spark: SparkSession, root: str, share: float = 0.01) ->
     Computed exactly in one aggregation (combined map-side), which is within
     any error bound a heavy-hitter sketch would allow.
     """
-    rows = event_rows(Tables(spark, root))
+    feed = Tables(spark, root).feed("campaign_event_feed")
+    rows = current_rows(feed)
+    # Totals hold one row per delivered period, so the period count bounds them.
+    small_totals = len(delivered_periods(feed)) <= broadcast_limit(feed)
     sums = rows.groupBy(PERIOD, "campaignname").agg(
         F.coalesce(F.sum("campaign_impressions"), F.lit(0)).alias("impressions")
     )
-    with_total = sums.withColumn("__total", F.sum("impressions").over(Window.partitionBy(PERIOD)))
+    totals = sums.groupBy(F.col(PERIOD).alias("__p")).agg(F.sum("impressions").alias("__total"))
+    with_total = sums.join(bounded_broadcast(totals, small_totals), sums[PERIOD] == F.col("__p"))
     hit = with_total.filter(
         F.col("campaignname").isNotNull() & (F.col("impressions") >= F.lit(share) * F.col("__total"))
     )

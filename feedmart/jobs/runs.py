@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from feedmart.functions.fiscal import Period
 from feedmart.jobs.quality import require_schema
 from feedmart.operators.deliveries import FOLDER, TIME, current_rows, delivered_periods
+from feedmart.operators import layout as L
 from feedmart.operators.layout import col
 from feedmart.plans import campaigns, commerce, injection, inline, runner
 from feedmart.plans.runner import FeedStore
@@ -158,12 +159,15 @@ def feed_history_backfill(spark: SparkSession, root: str, out: str | None = None
     return out_df
 
 
-def monthly_run(spark: SparkSession, root: str, run_date: dt.date, out: str | None = None) -> DataFrame:
+def monthly_run(
+    spark: SparkSession, root: str, run_date: dt.date, out: str | None = None, export: bool = True
+) -> DataFrame:
     """Resolve the period a run date reports and load every feed's drop for it.
 
     A feed whose tables fail validation, or whose load fails, is reported
     with null ``stage_rows`` and leaves the other feeds' loads intact; each
     feed writes only its own period partitions, so a rerun replaces them.
+    ``export`` also writes each raw history's spreadsheet working copy.
     """
     period = Period.reporting(run_date)
     tables = Tables(spark, root)
@@ -173,7 +177,7 @@ def monthly_run(spark: SparkSession, root: str, run_date: dt.date, out: str | No
     for load in LOADS:
         store = FeedStore(spark, f"{base}/{load.feed}")
         try:
-            periods = _load_feed(tables, store, load, [period.folder], export=True)
+            periods = _load_feed(tables, store, load, [period.folder], export=export)
         except Exception as err:  # one feed's failure must not stop the others
             failures[load.feed] = err
             rows.append((load.feed, period.load_period, None))
@@ -275,3 +279,29 @@ def history_csv_export(spark: SparkSession, root: str, out: str | None = None) -
     types = {name: typ for name, typ in [(PERIOD, "int"), *commerce.STAGE_LAYOUT]}
     return files.read_history_csv(spark, store.history_export_path, types)
 
+
+
+def _bi_history(spark: SparkSession, root: str, feed: str, layout, restate=None, out: str | None = None) -> DataFrame:
+    base = out or run_dir(spark, f"bi-{feed}")
+    load = next(x for x in LOADS if x.feed == feed)
+    store = FeedStore(spark, f"{base}/{feed}")
+    _load_feed(Tables(spark, root), store, load, None)
+    bi = store.bi.read()
+    if restate is not None:
+        bi = restate(bi)
+    return L.project_layout(bi, [(PERIOD, "int"), *layout])
+
+
+def commerce_bi_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The commerce dashboard history of every period, as written and published."""
+    return _bi_history(spark, root, "commerce_feed", commerce.BI_LAYOUT, out=out)
+
+
+def campaign_event_bi_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The campaign dashboard history of every period, country aliases restated over all of it."""
+    return _bi_history(spark, root, "campaign_event_feed", campaigns.EVENT_BI_LAYOUT, campaigns.restate_history, out)
+
+
+def asset_event_bi_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The asset dashboard history of every period."""
+    return _bi_history(spark, root, "asset_event_feed", campaigns.ASSET_BI_LAYOUT, out=out)

@@ -57,7 +57,7 @@ def test_backfill_equals_month_by_month(spark, sf001, scratch):
         month_end = dt.date(period.calendar_year, period.calendar_month, 28) + dt.timedelta(days=4)
         run_date = month_end.replace(day=2)
         assert Period.reporting(run_date) == period
-        runs.monthly_run(spark, sf001, run_date, out=monthly)
+        runs.monthly_run(spark, sf001, run_date, out=monthly, export=False)
     for load in runs.LOADS:
         a = PeriodTable(spark, f"{scratch}/backfill/{load.feed}/raw").read()
         b = PeriodTable(spark, f"{monthly}/{load.feed}/raw").read()
