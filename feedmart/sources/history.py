@@ -61,12 +61,17 @@ class PeriodTable:
                 self.replace_period(rows.limit(0), p)
 
     def periods(self) -> list[int]:
-        """Periods that have a partition (possibly empty)."""
+        """Periods that have a partition (possibly empty), from the file listing alone."""
         try:
-            df = self.read()
+            paths = self.spark.read.parquet(self.path).inputFiles()
         except AnalysisException:
             return []
-        return sorted(r[0] for r in df.select(PERIOD).distinct().collect())
+        found = set()
+        for p in paths:
+            for part in p.split("/"):
+                if part.startswith(PERIOD + "="):
+                    found.add(int(part.split("=", 1)[1]))
+        return sorted(found)
 
     def exists(self) -> bool:
         try:
