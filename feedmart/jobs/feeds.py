@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import layout as L
-from feedmart.operators.deliveries import current_rows, delivered_periods, feed_columns
+from feedmart.operators.deliveries import current_rows, current_rows_and_periods, delivered_periods, feed_columns
 from feedmart.operators.layout import col
 from feedmart.plans import inline, injection, runner
 from feedmart.plans.runner import FeedStore
@@ -37,16 +37,18 @@ def _ordered(df: DataFrame, first: Sequence[str] = (PERIOD,)) -> DataFrame:
 def device_recommendation_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
     """Device recommendations: period, partner account, product category; whole history published."""
     store = _store(tables.spark, "device_recommendations", store)
-    rows = inline.device_stage(current_rows(feed), *tables.lookups("partner_map", "product_map"))
-    runner.load(store, rows, delivered_periods(feed), bi_view=lambda h: h)
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.device_stage(cur, *tables.lookups("partner_map", "product_map"))
+    runner.load(store, rows, periods, bi_view=lambda h: h)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.DEVICE_LAYOUT])
 
 
 def console_logo_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
     """Console logos: fiscal year and month parts, catalogue model; whole history published."""
     store = _store(tables.spark, "console_logos", store)
-    rows = inline.console_stage(current_rows(feed), tables.lookup("product_map"))
-    runner.load(store, rows, delivered_periods(feed), bi_view=lambda h: h)
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.console_stage(cur, tables.lookup("product_map"))
+    runner.load(store, rows, periods, bi_view=lambda h: h)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.CONSOLE_LAYOUT])
 
 
@@ -73,8 +75,9 @@ def os_campaign_bi_history(feed: DataFrame, tables: Tables, store: FeedStore | N
 def ar_interaction_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
     """AR interactions: region, category and model with defaults; BI history appended per period."""
     store = _store(tables.spark, "ar_interactions", store)
-    rows = inline.ar_stage(current_rows(feed), *tables.lookups("geo_map", "product_map"))
-    runner.load(store, rows, delivered_periods(feed), bi_own=inline.ar_bi)
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.ar_stage(cur, *tables.lookups("geo_map", "product_map"))
+    runner.load(store, rows, periods, bi_own=inline.ar_bi)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.AR_STAGE_LAYOUT])
 
 
@@ -88,16 +91,18 @@ def ar_interaction_bi_history(feed: DataFrame, tables: Tables, store: FeedStore
 def ar_url_load(feed: DataFrame, spark: SparkSession, store: FeedStore | None = None) -> DataFrame:
     """Part-number URLs: raw history per period and an appended BI history, nothing deduplicated."""
     store = _store(spark, "ar_urls", store)
-    rows = inline.ar_url_stage(current_rows(feed))
-    runner.load(store, rows, delivered_periods(feed), bi_own=lambda s: s, write_stage_files=True)
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.ar_url_stage(cur)
+    runner.load(store, rows, periods, bi_own=lambda s: s, write_stage_files=True)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.AR_URL_LAYOUT])
 
 
 def banner_injection_load(feed: DataFrame, spark: SparkSession, store: FeedStore | None = None) -> DataFrame:
     """A sponsor's banner injections: fiscal ``Year`` stamped, every column passed through."""
     store = _store(spark, "banner_injection", store)
-    rows = injection.banner_stage(current_rows(feed))
-    runner.load(store, rows, delivered_periods(feed), bi_own=injection.banner_bi)
+    cur, periods = current_rows_and_periods(feed)
+    rows = injection.banner_stage(cur)
+    runner.load(store, rows, periods, bi_own=injection.banner_bi)
     return _ordered(store.raw.read())
 
 
@@ -117,8 +122,9 @@ def banner_injection_load_columns(feed: DataFrame) -> DataFrame:
 
 def _pass_through(name: str, stage_fn, feed: DataFrame, spark: SparkSession, store: FeedStore | None) -> DataFrame:
     store = _store(spark, name, store)
-    rows = stage_fn(current_rows(feed))
-    runner.load(store, rows, delivered_periods(feed), bi_view=lambda h: h)
+    cur, periods = current_rows_and_periods(feed)
+    rows = stage_fn(cur)
+    runner.load(store, rows, periods, bi_view=lambda h: h)
     order = [c for c in stage_fn(feed.limit(0).withColumn(PERIOD, F.lit(0))).columns]
     history = store.raw.read()
     return history.select(*[col(c) if c in history.columns else F.lit(None).alias(c) for c in order])
@@ -142,16 +148,18 @@ def sis_feed_load(feed: DataFrame, spark: SparkSession, store: FeedStore | None
 def ficon_feed_load(feed: DataFrame, spark: SparkSession, store: FeedStore | None = None) -> DataFrame:
     """Feature-icon feed: mobile column dropped, appended to its history (no BI table)."""
     store = _store(spark, "ficon_feed", store)
-    rows = inline.ficon_stage(current_rows(feed))
-    runner.load(store, rows, delivered_periods(feed))
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.ficon_stage(cur)
+    runner.load(store, rows, periods)
     return _ordered(store.raw.read())
 
 
 def finder_event_load(feed: DataFrame, spark: SparkSession, store: FeedStore | None = None) -> DataFrame:
     """Product-finder events projected to eleven columns and appended to their history."""
     store = _store(spark, "finder_events", store)
-    rows = inline.finder_stage(current_rows(feed))
-    runner.load(store, rows, delivered_periods(feed))
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.finder_stage(cur)
+    runner.load(store, rows, periods)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.FINDER_LAYOUT])
 
 
@@ -179,8 +187,9 @@ def gated_download_load(feed: DataFrame, spark: SparkSession, store: FeedStore |
     from feedmart.plans import campaigns
 
     store = _store(spark, "gated_downloads", store)
-    rows = campaigns.gated_stage(current_rows(feed))
-    runner.load(store, rows, delivered_periods(feed), bi_own=campaigns.gated_bi)
+    cur, periods = current_rows_and_periods(feed)
+    rows = campaigns.gated_stage(cur)
+    runner.load(store, rows, periods, bi_own=campaigns.gated_bi)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *campaigns.GATED_LAYOUT])
 
 
@@ -189,6 +198,7 @@ def vendor_quarterly_load(feed: DataFrame, catalogue: DataFrame, spark: SparkSes
     from feedmart.operators.lookups import Lookup
 
     store = _store(spark, "vendor_quarterly", store)
-    rows = inline.vendor_quarterly_stage(current_rows(feed), Lookup("vendor_catalogue", catalogue))
-    runner.load(store, rows, delivered_periods(feed), bi_view=lambda h: h)
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.vendor_quarterly_stage(cur, Lookup("vendor_catalogue", catalogue))
+    runner.load(store, rows, periods, bi_view=lambda h: h)
     return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.VENDOR_LAYOUT])

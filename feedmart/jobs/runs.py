@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from feedmart.functions.fiscal import Period
 from feedmart.jobs.quality import require_schema
-from feedmart.operators.deliveries import FOLDER, TIME, current_rows, delivered_periods
+from feedmart.operators.deliveries import FOLDER, TIME, current_rows_and_periods
 from feedmart.operators import layout as L
 from feedmart.operators.layout import col
 from feedmart.plans import campaigns, commerce, injection, inline, runner
@@ -104,10 +104,10 @@ def _load_feed(
     feed = _feed_frame(tables, load)
     if folders is not None:
         feed = feed.filter(F.col(FOLDER).isin(folders))
-    periods = delivered_periods(feed)
+    rows, periods = current_rows_and_periods(feed)
     if not periods:
         return []
-    stage_rows = load.stage(current_rows(feed), tables)
+    stage_rows = load.stage(rows, tables)
     if load.feed == "injection_url_feed":
         _load_urls(store, stage_rows, periods)
         return periods

@@ -46,6 +46,11 @@ def current_rows(feed: DataFrame, folders: Iterable[str] | None = None) -> DataF
     the restriction is a literal predicate, so a feed stored partitioned by
     folder is pruned at the scan. Repeated rows inside a delivery stay.
     """
+    return current_rows_and_periods(feed, folders)[0]
+
+
+def current_rows_and_periods(feed: DataFrame, folders: Iterable[str] | None = None) -> tuple[DataFrame, list[int]]:
+    """:func:`current_rows` and the periods delivered, from one metadata pass."""
     if folders is not None:
         folders = list(folders)
         feed = feed.filter(F.col(FOLDER).isin(folders))
@@ -64,13 +69,19 @@ def current_rows(feed: DataFrame, folders: Iterable[str] | None = None) -> DataF
         keys = latest
     cond = (feed[FOLDER] == keys["__folder"]) & (F.unix_micros(feed[TIME]) == keys["__micros"])
     kept = feed.join(keys, cond, "left_semi")
-    return kept.withColumn(PERIOD, fiscal.load_period(F.col(FOLDER)))
+    periods = sorted({_period_of(r[0]) for r in picked}) if len(picked) <= limit else delivered_periods(feed)
+    return kept.withColumn(PERIOD, fiscal.load_period(F.col(FOLDER))), periods
+
+
+def _period_of(folder: str) -> int:
+    month, year = folder.split("-")
+    return int(year) * 100 + int(month)
 
 
 def delivered_periods(feed: DataFrame) -> list[int]:
     """Periods with at least one delivery (a small metadata collect)."""
     rows = feed.select(FOLDER).distinct().collect()
-    return sorted({int(f.split("-")[1]) * 100 + int(f.split("-")[0]) for (f,) in rows})
+    return sorted({_period_of(f) for (f,) in rows})
 
 
 def with_period(feed: DataFrame) -> DataFrame:

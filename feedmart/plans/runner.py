@@ -78,10 +78,10 @@ def load(
     """
     periods = [int(p) for p in periods]
     store.raw.replace_periods(stage_rows, periods)
-    written = store.raw.read().filter(F.col(PERIOD).isin(periods))
+    history = store.raw.read()
+    written = history.filter(F.col(PERIOD).isin(periods))
     if write_stage_files:
         files.write_stage(written, store.stage_path, partition_by=PERIOD)
-    history = store.raw.read()
     if history_view is not None:
         history = history_view(history)
     if bi_own is not None:
