@@ -74,6 +74,7 @@ def _xis_store(spark: SparkSession, tables: Tables) -> runner.FeedStore:
     runner.load(
         store, stage_rows, delivered_periods(tables.feed("inline_extract")),
         history_view=inline.xis_purge, bi_view=inline.xis_bi, export_history=True,
+        purge=inline.xis_keep(),
     )
     return store
 

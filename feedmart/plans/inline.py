@@ -7,7 +7,7 @@ raw history. All are projections, filters and broadcast lookups: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import filters, fiscal, repair, text
@@ -113,6 +113,11 @@ def xis_purge(history: DataFrame) -> DataFrame:
     return filters.purge_history(history, "partner", [filters.TEST_WORLD_PREFIX])
 
 
+def xis_keep() -> Column:
+    """Rows the injected-content history keeps: a partner that is not a test-world one."""
+    return col("partner").isNotNull() & ~filters.starts_with_any(col("partner"), [filters.TEST_WORLD_PREFIX])
+
+
 def xis_bi(purged_history: DataFrame) -> DataFrame:
     """Injected-content BI rows from the purged history: model blanked, label unguarded."""
     df = L.with_exact(purged_history, {"model": F.lit(""), "mm": text.unguard_text(col("mm"))})

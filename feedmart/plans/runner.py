@@ -9,9 +9,10 @@ spreadsheet exports. Each step is one Spark job over all its periods.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.sources import files
@@ -65,6 +66,7 @@ def load(
     write_stage_files: bool = True,
     export_history: bool = False,
     single_file: bool = False,
+    purge: Column | None = None,
 ) -> None:
     """Write the feed's outputs for ``periods``.
 
@@ -75,9 +77,13 @@ def load(
     exported or viewed (a purge or a spreadsheet guard). Exports are
     folders of part files, each with byte-order mark and header, unless
     ``single_file`` asks for one file (refused above the spreadsheet limit).
+    ``purge`` removes rows failing it from the whole raw history, old
+    periods included, rewriting only the periods that hold such rows.
     """
     periods = [int(p) for p in periods]
     store.raw.replace_periods(stage_rows, periods)
+    if purge is not None:
+        store.raw.purge(purge, f"{store.root}/_purge/{uuid.uuid4().hex[:12]}")
     history = store.raw.read()
     written = history.filter(F.col(PERIOD).isin(periods))
     if write_stage_files:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -73,6 +73,24 @@ class PeriodTable:
                     found.add(int(part.split("=", 1)[1]))
         return sorted(found)
 
+    def purge(self, keep: Column, staging: str) -> list[int]:
+        """Remove rows failing ``keep`` from every period, old ones included; return the periods rewritten.
+
+        Only periods that hold such rows are touched. Their kept rows are
+        first written to ``staging`` (a folder of this run), then swapped in,
+        so the history is never read and overwritten by the same job.
+        """
+        if not self.exists():
+            return []
+        history = self.read()
+        bad = sorted(r[0] for r in history.filter(~keep | keep.isNull()).select(PERIOD).distinct().collect())
+        if not bad:
+            return []
+        staged = PeriodTable(self.spark, staging)
+        staged.replace_periods(history.filter(F.col(PERIOD).isin(bad) & keep), bad)
+        self.replace_periods(staged.read().filter(F.col(PERIOD).isin(bad)), bad)
+        return bad
+
     def exists(self) -> bool:
         try:
             self.spark.read.parquet(self.path).schema

@@ -86,3 +86,19 @@ def test_ledger_resumes_and_ignores_replays(spark, sf001, scratch):
     hist = store.raw.read()
     bf = runs.feed_history_backfill(spark, sf001, out=f"{scratch}/bf").filter(F.col("feed") == "commerce_feed")
     assert hist.count() == sum(r.stage_rows for r in bf.collect())
+
+
+def test_purge_rewrites_only_periods_with_purged_rows(spark, scratch):
+    from feedmart.plans import inline
+
+    # Made-up history with a test-world partner and a partnerless row in an old period.
+    rows = spark.createDataFrame(
+        [(202401, "1World Test"), (202401, "Acme"), (202402, None), (202402, "Beta"), (202403, "Gamma")],
+        "load_period int, partner string",
+    )
+    t = PeriodTable(spark, f"{scratch}/h")
+    t.replace_periods(rows, [202401, 202402, 202403])
+    assert t.purge(inline.xis_keep(), f"{scratch}/staging") == [202401, 202402]
+    assert sorted((r.load_period, r.partner) for r in t.read().collect()) == [
+        (202401, "Acme"), (202402, "Beta"), (202403, "Gamma")]
+    assert t.purge(inline.xis_keep(), f"{scratch}/staging2") == []
