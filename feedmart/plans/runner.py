@@ -49,11 +49,6 @@ class FeedStore:
         return f"{self.root}/history_export"
 
 
-def periods_of(rows: DataFrame) -> list[int]:
-    """Distinct periods in ``rows`` (a small metadata collect)."""
-    return sorted(r[0] for r in rows.select(PERIOD).distinct().collect())
-
-
 def load(
     store: FeedStore,
     stage_rows: DataFrame,

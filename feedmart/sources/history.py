@@ -12,8 +12,9 @@ become empty is written as an empty partition, since dynamic overwrite
 cannot express "no rows".
 
 Columns are matched by name: a month that gains a column is written with
-it, and old partitions read it as null through schema merging; old
-partitions are never rewritten.
+it, and old partitions read it as null through schema merging. Old
+partitions are rewritten only by an explicit purge, and then only those
+that hold rows to remove.
 """
 
 from __future__ import annotations
@@ -103,11 +104,6 @@ class PeriodTable:
         df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
         return df.withColumn(PERIOD, F.col(PERIOD).cast("int"))
 
-    def read_or_empty(self, schema: T.StructType) -> DataFrame:
-        if self.exists():
-            return self.read()
-        return self.spark.createDataFrame([], schema)
-
     def as_of(self, period: int) -> DataFrame:
         """The history as it stood after ``period`` was loaded."""
         return self.read().filter(F.col(PERIOD) <= F.lit(int(period)))
