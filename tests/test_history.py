@@ -102,3 +102,25 @@ def test_purge_rewrites_only_periods_with_purged_rows(spark, scratch):
     assert sorted((r.load_period, r.partner) for r in t.read().collect()) == [
         (202401, "Acme"), (202402, "Beta"), (202403, "Gamma")]
     assert t.purge(inline.xis_keep(), f"{scratch}/staging2") == []
+
+
+def test_schema_failure_stops_only_its_own_feed(spark, sf001, scratch):
+    import shutil
+    from pathlib import Path
+
+    # A copy of the smallest tables with one feed made to lack a declared column, for the test.
+    root = Path(scratch) / "tables"
+    shutil.copytree(sf001, root, ignore=shutil.ignore_patterns("documents*", "pages*", "embeddings*", "conversations*"))
+    broken = spark.read.parquet(str(root / "asset_event_feed.parquet")).drop("EventCount")
+    broken.write.parquet(str(root / "asset_event_broken.parquet"))
+    original = root / "asset_event_feed.parquet"
+    if original.is_dir():
+        shutil.rmtree(original)
+    else:
+        original.unlink()
+    (root / "asset_event_broken.parquet").rename(original)
+    out = runs.monthly_run(spark, str(root), dt.date(2024, 1, 15), out=f"{scratch}/run", export=False)
+    got = {r.feed: r.stage_rows for r in out.collect()}
+    assert got["asset_event_feed"] is None
+    assert all(v is not None and v > 0 for k, v in got.items() if k != "asset_event_feed")
+    assert not PeriodTable(spark, f"{scratch}/run/asset_event_feed/raw").exists()
