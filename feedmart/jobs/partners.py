@@ -118,7 +118,7 @@ def partner_labels(tables: Tables) -> DataFrame:
 
 
 def _pipeline(seed: int) -> Pipeline:
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep")
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="error")
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label_index", numTrees=200, maxDepth=6, seed=seed,
