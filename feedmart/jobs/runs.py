@@ -95,11 +95,13 @@ EXPORT_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {"asset_event_feed":
 
 
 def _load_feed(
-    tables: Tables, store: FeedStore, load: FeedLoad, folders: list[str] | None, export: bool = False
+    tables: Tables, store: FeedStore, load: FeedLoad, folders: list[str] | None, export: bool = False,
+    stage_files: bool = True,
 ) -> list[int]:
     """Write one feed's outputs for the given folders (all when ``None``); return the periods written.
 
-    ``export`` also writes the whole raw history as a spreadsheet working copy.
+    ``export`` also writes the whole raw history as a spreadsheet working copy; ``stage_files``
+    writes the tab-separated stage hand-off of each period.
     """
     feed = _feed_frame(tables, load)
     if folders is not None:
@@ -109,22 +111,23 @@ def _load_feed(
         return []
     stage_rows = load.stage(rows, tables)
     if load.feed == "injection_url_feed":
-        _load_urls(store, stage_rows, periods)
+        _load_urls(store, stage_rows, periods, stage_files)
         return periods
     restate = campaigns.restate_history if load.feed == "campaign_event_feed" else None
     runner.load(
         store, stage_rows, periods, bi_own=load.bi, bi_publish=restate,
-        export_history=export, history_view=EXPORT_VIEWS.get(load.feed),
+        export_history=export, history_view=EXPORT_VIEWS.get(load.feed), write_stage_files=stage_files,
     )
     return periods
 
 
-def _load_urls(store: FeedStore, stage_rows: DataFrame, periods: list[int]) -> None:
+def _load_urls(store: FeedStore, stage_rows: DataFrame, periods: list[int], stage_files: bool = True) -> None:
     """Injected URLs: stage rows undeduplicated, history gets keys not seen in earlier periods."""
     stage = FeedStore(store.spark, store.root + "/stage_rows")
     stage.raw.replace_periods(stage_rows, periods)
-    written = stage.raw.read().filter(F.col(PERIOD).isin(periods))
-    files.write_stage(written.drop("row_file", "row_index"), store.stage_path, partition_by=PERIOD)
+    if stage_files:
+        written = stage.raw.read().filter(F.col(PERIOD).isin(periods))
+        files.write_stage(written.drop("row_file", "row_index"), store.stage_path, partition_by=PERIOD)
     if store.raw.exists():
         earlier = store.raw.read().filter(F.col(PERIOD) < min(periods))
         first = injection.url_merge(earlier, stage.raw.read().filter(F.col(PERIOD) <= max(periods)))
@@ -145,13 +148,17 @@ def _summary(spark: SparkSession, store: FeedStore, load: FeedLoad, periods: lis
 
 
 def feed_history_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load every delivered period of every feed at once; one row per (feed, period) loaded."""
+    """Load every delivered period of every feed at once; one row per (feed, period) loaded.
+
+    Raw and BI histories are written and the BI tables published; the per-period stage hand-off
+    files belong to monthly runs and are not written.
+    """
     tables = Tables(spark, root)
     base = out or run_dir(spark, "backfill")
     frames = []
     for load in LOADS:
         store = FeedStore(spark, f"{base}/{load.feed}")
-        periods = _load_feed(tables, store, load, None)
+        periods = _load_feed(tables, store, load, None, stage_files=False)
         frames.append(_summary(spark, store, load, periods))
     out_df = frames[0]
     for f in frames[1:]:
