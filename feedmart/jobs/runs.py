@@ -26,7 +26,7 @@ from feedmart.plans import campaigns, commerce, injection, inline, runner
 from feedmart.plans.runner import FeedStore
 from feedmart.session import run_dir
 from feedmart.sources import files
-from feedmart.sources.history import DeliveryLedger
+from feedmart.sources.history import DeliveryLedger, PeriodTable
 from feedmart.sources.tables import Tables
 
 PERIOD = "load_period"
@@ -273,16 +273,24 @@ def commerce_redelivery_replace(spark: SparkSession, root: str, out: str | None
     return redelivery_summary(store, ledger)
 
 
+def export_history(spark: SparkSession, history_path: str, out_path: str) -> None:
+    """Export any raw or BI history (a period table) as one UTF-8 CSV with byte-order mark.
+
+    The period comes first; a history too large for one spreadsheet is written as part files.
+    """
+    history = PeriodTable(spark, history_path).read()
+    ordered = history.select(col(PERIOD), *[col(c) for c in history.columns if c != PERIOD])
+    files.export_csv(ordered, out_path, single_file=True)
+
+
 def history_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Export the commerce raw history as one UTF-8 CSV with byte-order mark; read it back."""
+    """Load the commerce history, export it as one UTF-8 CSV with byte-order mark, and read it back."""
     base = out or run_dir(spark, "history_export")
     tables = Tables(spark, root)
     load = LOADS[0]
     store = FeedStore(spark, f"{base}/{load.feed}")
-    _load_feed(tables, store, load, None)
-    history = store.raw.read()
-    ordered = history.select(col(PERIOD), *[col(c) for c in history.columns if c != PERIOD])
-    files.export_csv(ordered, store.history_export_path, single_file=True)
+    _load_feed(tables, store, load, None, stage_files=False)
+    export_history(spark, store.raw.path, store.history_export_path)
     types = {name: typ for name, typ in [(PERIOD, "int"), *commerce.STAGE_LAYOUT]}
     return files.read_history_csv(spark, store.history_export_path, types)
 

@@ -72,3 +72,26 @@ def test_scan_feed_drops_tags_folder_and_time(spark, scratch):
     assert {r.load_period for r in current_rows(df).collect()} == {202401, 202402}
     one = scan_feed_drops(spark, str(root), "feed.tsv", {"id": "string", "n": "bigint"}, [Period(2024, 2)])
     assert [r.id for r in one.collect()] == ["c"]
+
+
+def test_history_export_round_trips(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from feedmart.jobs import commerce, runs
+
+    back = runs.history_csv_export(spark, sf001, out=scratch)
+    parts = sorted(Path(f"{scratch}/commerce_feed/history_export").glob("part-*"))
+    assert len(parts) == 1 and parts[0].read_bytes().startswith("\ufeffload_period,".encode("utf-8"))
+    orig = commerce.commerce_monthly_load(spark, sf001)
+
+    def blank_as_null(df):
+        # CSV writes empty text and null alike, so they are compared alike.
+        return df.select(*[
+            F.when(F.col(f"`{f.name}`") == "", None).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ])
+
+    a, b = blank_as_null(orig), blank_as_null(back).select(*orig.columns)
+    assert [f.dataType for f in a.schema.fields] == [f.dataType for f in b.schema.fields]
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
