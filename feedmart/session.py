@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (coalescing, skew
 # splitting, join conversion at run time) and UTC session time.
@@ -58,3 +58,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run's written tables."""
     return f"{shared_dir(spark)}/feedmart-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table under a run's folder and read it back, which also cuts its lineage."""
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
