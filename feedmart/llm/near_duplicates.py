@@ -7,7 +7,7 @@
 3. In each bucket, every class is compared with the bucket's most central one, and in small buckets
    with all others. Large buckets thus cost as many comparisons as they have members.
 4. Large buckets whose members are still in several components are settled exactly: two sets that
-   are similar enough must share one of their rarest shingles, early enough in both.
+   are similar enough must share a shingle that stands early in both, if all are ordered alike.
 
 Comparisons always use whole sets, so no link is accepted on a sketch alone.
 """
@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm import sketches, words
@@ -52,15 +52,16 @@ def near_duplicates(
     classes = prints.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("copy_of"))
     members = saved(prints.drop("bands").join(classes, same, "left"), folder, "members")
     first = classes.select(F.col("copy_of").alias("id"))
-    buckets = saved(_buckets(prints.join(first, "id", "left_semi").dropDuplicates(["id"])), folder, "buckets")
+    shared = saved(_buckets(prints.join(first, "id", "left_semi").dropDuplicates(["id"])), folder, "shared")
+    buckets = saved(_centred(shared), folder, "buckets")
 
     sets = saved(_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi"), kind, shingle), folder, "sets")
     links = saved(confirm(_candidates(buckets), sets, percent), folder, "links")
     groups = saved(connected_components(links, f"{folder}/groups"), folder, "grouped")
 
-    open_sets = saved(_unsettled(buckets, groups, sets), folder, "unsettled")
-    if not open_sets.isEmpty():
-        more = saved(confirm(_sharing_rare(open_sets, percent), sets, percent), folder, "more-links")
+    unsettled = saved(_unsettled(buckets, groups), folder, "unsettled")
+    if not unsettled.isEmpty():
+        more = saved(confirm(_sharing_early(unsettled, sets, percent), sets, percent), folder, "more-links")
         if not more.isEmpty():
             groups = saved(connected_components(links.union(more), f"{folder}/regrouped"), folder, "all-grouped")
 
@@ -127,15 +128,20 @@ def _pair(x: str, y: str) -> list[F.Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs of each bucket's members with its most central one; in small buckets, all pairs.
+def _centred(buckets: DataFrame) -> DataFrame:
+    """Buckets with their most central member.
 
     A class that meets many others over all its bands lies in the middle of its group, as the text
     does that the others were edited from.
     """
     reach = buckets.groupBy("id").agg(F.sum("size").alias("reach"))
-    centre = buckets.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", "id")).alias("top"))
-    stars = buckets.join(centre, "key").where("id <> top.id").select(*_pair("id", "top.id"))
+    top = buckets.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", "id")).alias("top"))
+    return buckets.join(top.select("key", F.col("top.id").alias("centre")), "key")
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs of each bucket's members with its centre; in small buckets, all pairs."""
+    stars = buckets.where("id <> centre").select(*_pair("id", "centre"))
     small = buckets.where(F.col("size") <= SMALL_BUCKET).select("key", "id")
     pairs = small.join(small.withColumnRenamed("id", "other"), "key").where("id < other").select(*_pair("id", "other"))
     return stars.union(pairs).distinct()
@@ -150,35 +156,36 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * common >= percent * (F.size("in_a") + F.size("in_b"))).select("a", "b")
 
 
-def _unsettled(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sets and components of the classes in large buckets that hold more than one component."""
+def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large buckets that hold more than one component, with centre and component."""
     large = buckets.where(F.col("size") > SMALL_BUCKET).join(groups.withColumnRenamed("node", "id"), "id", "left")
     large = large.withColumn("component", F.coalesce("component", "id"))
     split = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return large.join(split, "key", "left_semi").select("id", "component").distinct().join(sets, "id")
+    return large.join(split, "key", "left_semi").select("centre", "id", "component").distinct()
 
 
-def _sharing_rare(open_sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that can be similar enough, judged by their rarest shingles.
+def _sharing_early(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components around one centre that can be similar enough.
 
-    Shingles are ranked from rare to frequent. If the first shingle that two sets share has ``rest``
-    shingles from it onward in a set, they share at most ``rest``; so only early shingles can be the
+    Around a centre, shingles are ordered: first those that the centre lacks, which few members
+    share, then its own. If the first shingle that two sets share has ``rest`` shingles from it
+    onward in a set, they share at most ``rest``; so only the early shingles of a set can be the
     first of a similar pair. Components are compared as a whole for each set size before their
     members are, which passes over the many members of a large group that can't be similar.
     """
-    each = open_sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    often = each.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
-    order = Window.partitionBy("id").orderBy(F.coalesce("often", F.lit(1)), "shingle")
-    early = each.join(often, "shingle", "left").withColumn("rest", F.col("n") - F.row_number().over(order) + 1)
-    early = early.where(f"often is not null and 100 * rest >= {percent} * n").drop("often")
-    whole = early.groupBy("shingle", "component", "n").agg(F.max("rest").alias("rest"))
+    middle = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("core"))
+    placed = unsettled.join(sets, "id").join(middle, "centre").withColumn("n", F.size("shingles"))
+    ordered = F.concat(F.array_except("shingles", "core"), F.array_intersect("shingles", "core"))
+    first = F.slice(ordered, 1, F.expr(f"n - cast(ceil({percent} * n / 100) as int) + 1"))
+    early = placed.select("centre", "component", "id", "n", F.posexplode(first).alias("at", "shingle"))
+    early = early.withColumn("rest", F.col("n") - F.col("at")).drop("at")
+    whole = early.groupBy("centre", "shingle", "component", "n").agg(F.max("rest").alias("rest"))
 
     def fits(x: str, y: str) -> F.Column:
-        need = f"{percent} * ({x}.n + {y}.n)"
-        return F.expr(f"{100 + percent} * least({x}.rest, {y}.rest) >= {need} and {x}.component <> {y}.component")
+        return F.expr(f"{100 + percent} * least({x}.rest, {y}.rest) >= {percent} * ({x}.n + {y}.n)")
 
-    near = early.alias("x").join(whole.alias("y"), "shingle").where(fits("x", "y"))
-    near = near.select("shingle", "x.id", "x.n", "x.rest", F.col("x.component").alias("own"), F.col("y.component").alias("component"), F.col("y.n").alias("size"))
-    met = near.alias("x").join(early.alias("y"), F.expr("x.shingle = y.shingle and x.component = y.component and x.size = y.n"))
-    met = met.where(F.expr(f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.n + y.n)"))
+    same = "x.centre = y.centre and x.shingle = y.shingle"
+    near = early.alias("x").join(whole.alias("y"), F.expr(f"{same} and x.component <> y.component") & fits("x", "y"))
+    near = near.select("x.centre", "x.shingle", "x.id", "x.n", "x.rest", F.expr("y.component as other"), F.expr("y.n as other_n"))
+    met = near.alias("x").join(early.alias("y"), F.expr(f"{same} and x.other = y.component and x.other_n = y.n") & fits("x", "y"))
     return met.select(*_pair("x.id", "y.id")).distinct()
