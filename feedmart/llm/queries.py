@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.llm.near_duplicates import near_duplicates
+from feedmart.llm.quality import quality_verdicts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85 % alike."""
     return near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document, its source being the host."""
+    found = quality_verdicts(table(spark, folder, "documents"))
+    return found.select("row.doc_id", "measures.*", "base_failed", "kept", "host_failed")
