@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from feedmart.llm.mixing import plan_mix
 from feedmart.llm.near_duplicates import near_duplicates
 from feedmart.llm.quality import quality_verdicts
+from feedmart.llm.secrets import secret_report
+from feedmart.llm.words import word_count
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +25,29 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document, its source being the host."""
     found = quality_verdicts(table(spark, folder, "documents"))
     return found.select("row.doc_id", "measures.*", "base_failed", "kept", "host_failed")
+
+
+def rotating_weights(docs: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, 1, ... for the sources in the order of their names, null last."""
+    sources = docs.select("source").distinct()
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    return sources.select("source", ((turn - 1) % 3 + 1).alias("weight"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken from every document so that sources meet rotating weights over all words."""
+    docs = table(spark, folder, "documents")
+    plan = plan_mix(docs.select("doc_id", "source", word_count("text").alias("size")), rotating_weights(docs))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "finish")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, the list of spans, and a digest of the fixed ones."""
+    found = secret_report(table(spark, folder, "documents"))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    fixed = F.filter("spans", lambda s: s.kind != "named")
+    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex", "named")]
+    return found.select("row.doc_id", *counts[:3], F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[3])
