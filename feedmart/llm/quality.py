@@ -106,7 +106,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return words.map_texts(packed, "text", schema, measure)
 
 
-def host_rates(judged: DataFrame, host: str, rules: dict[str, str]) -> DataFrame:
+def host_rates(judged: DataFrame, host: str, rules: dict[str, str], folder: str) -> DataFrame:
     """Each host's shrunk failure rate for each rule, as ``host`` and ``rate_<rule>`` columns.
 
     ``judged`` has the host and one boolean column for each rule. The prior's mean is the rate over
@@ -115,6 +115,7 @@ def host_rates(judged: DataFrame, host: str, rules: dict[str, str]) -> DataFrame
     totals = judged.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("n"), *(F.count_if(F.col(r)).alias(r) for r in rules)
     )
+    totals = saved(totals, folder, "totals")
     every = totals.agg(
         F.sum("n").alias("n"), F.count("*").alias("hosts"), F.sum(F.col("n") * F.col("n")).alias("squares"),
         *(F.sum(r).alias(r) for r in rules), *(F.sum(F.expr(f"{r} * {r} / n")).alias(f"{r}_spread") for r in rules),
@@ -123,7 +124,7 @@ def host_rates(judged: DataFrame, host: str, rules: dict[str, str]) -> DataFrame
     for r in rules:
         mean, strength = _prior(every, r)
         rates.append(((F.col(r) + mean * strength) / (F.col("n") + strength)).alias(f"rate_{r}"))
-    return totals.select("host", *rates)
+    return saved(totals.select("host", *rates), folder, "rates")
 
 
 def _prior(every, rule: str) -> tuple[float, float]:
@@ -149,10 +150,9 @@ def quality_verdicts(
     and ``kept`` (neither). Documents without a host are judged as one host. Texts are measured once
     for the hosts' rates and once for the result, so that they never have to be shuffled.
     """
-    spark = docs.sparkSession
     found = measured(docs, text).withColumn("host", F.col(f"row.{host}"))
     judged = found.select("host", *(F.expr(_on("measures", rule)).alias(name) for name, rule in HOST_RULES.items()))
-    hosts = saved(host_rates(judged, "host", HOST_RULES), run_dir(spark, "quality"), "hosts")
+    hosts = host_rates(judged, "host", HOST_RULES, run_dir(docs.sparkSession, "quality"))
     bad = F.greatest(*(F.col(f"rate_{r}") for r in HOST_RULES)) > max_rate
     verdicts = hosts.select(F.col("host").alias("judged_host"), bad.alias("host_failed"))
     base = F.expr(" or ".join(f"({_on('measures', rule)})" for rule in BASE_RULES.values()))
