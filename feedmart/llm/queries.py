@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.llm.class_model import score_texts
 from feedmart.llm.mixing import plan_mix
 from feedmart.llm.near_duplicates import near_duplicates
+from feedmart.llm.packing import pack, token_pieces
 from feedmart.llm.quality import quality_verdicts
 from feedmart.llm.secrets import secret_report
 from feedmart.llm.words import word_count
@@ -51,3 +55,19 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     fixed = F.filter("spans", lambda s: s.kind != "named")
     counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex", "named")]
     return found.select("row.doc_id", *counts[:3], F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[3])
+
+
+def tokenizer_file() -> str:
+    """The lower-case word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces of up to 2048 tokens, packed into sequences, with token checksums."""
+    pieces = token_pieces(table(spark, folder, "documents"), tokenizer_file())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-model score of every document, learned from about six sevenths of them."""
+    return score_texts(table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 7 <> 2")
