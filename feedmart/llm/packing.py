@@ -27,8 +27,8 @@ ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 8
 POPULATION = 4
-# Words whose ids a task remembers.
-KNOWN_WORDS = 300_000
+# Words whose ids a worker remembers: about 200 bytes each.
+KNOWN_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=1)

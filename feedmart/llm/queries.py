@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.class_model import score_texts
+from feedmart.llm.html_text import extract_text
+from feedmart.llm.languages import identify_languages, learn_texts
+from feedmart.llm.licenses import license_notices
 from feedmart.llm.mixing import plan_mix
 from feedmart.llm.near_duplicates import near_duplicates
+from feedmart.llm.neighbours import nearest_neighbours
 from feedmart.llm.packing import pack, token_pieces
 from feedmart.llm.quality import quality_verdicts
 from feedmart.llm.secrets import secret_report
@@ -49,12 +53,16 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, the list of spans, and a digest of the fixed ones."""
     found = secret_report(table(spark, folder, "documents"))
 
-    def listed(spans: F.Column) -> F.Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    def listed(spans: str) -> F.Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
 
-    fixed = F.filter("spans", lambda s: s.kind != "named")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex", "named")]
-    return found.select("row.doc_id", *counts[:3], F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[3])
+    def count(kind: str) -> F.Column:
+        return F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}")
+
+    return found.select(
+        "row.doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed("filter(spans, s -> s.kind <> 'named')"), 256).alias("base_sha256"), listed("spans").alias("spans"), count("named"),
+    )
 
 
 def tokenizer_file() -> str:
@@ -71,3 +79,25 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Class-model score of every document, learned from about six sevenths of them."""
     return score_texts(table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 7 <> 2")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), "id % 100 = 0")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, by a text model learned from the documents."""
+    model = learn_texts(table(spark, folder, "documents"), "text", "lang")
+    return identify_languages(table(spark, folder, "pages"), model)
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return license_notices(table(spark, folder, "documents"))

@@ -60,16 +60,24 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
+#: ASCII white space, and that with all ASCII punctuation.
+MARKS = _SPACE.copy()
+MARKS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return _SPACE[data]
 
 
-def cut(column: pa.Array, lower: bool = False) -> Words:
-    """The words of a text column, A-Z in lower case if asked for."""
+def cut(column: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """The words of a text column, A-Z in lower case if asked for.
+
+    ``between`` flags the bytes that separate words.
+    """
     data, offsets = utf8(column)
     if lower:
         data = _LOWER[data]
-    inside = ~is_space(data)
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
