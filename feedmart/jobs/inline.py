@@ -105,12 +105,9 @@ def injection_url_history(spark: SparkSession, root: str) -> DataFrame:
     """
     tables = Tables(spark, root)
     store = runner.FeedStore(spark, run_dir(spark, "injection_urls"))
-    stage_rows = url_stage_rows(tables)
-    files.write_stage(stage_rows.drop("row_file", "row_index"), store.stage_path, partition_by=PERIOD)
-    first = injection.url_history(stage_rows)
-    store.raw.replace_periods(first, delivered_periods(tables.feed("injection_url_feed")))
+    injection.load_urls(store, url_stage_rows(tables), delivered_periods(tables.feed("injection_url_feed")))
     history = store.raw.read()
-    files.export_csv(history.drop("row_file", "row_index"), store.history_export_path, single_file=True)
+    files.export_csv(history.drop(*injection.ORDER), store.history_export_path)
     return history.select(
         "mfr_name", "ClearMfPn", F.col(PERIOD).cast("int"), "Sponsor", "access_country_name",
         "requested_language", "partner_name", "Url", "template", F.col("inj").cast("bigint"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.functions.fiscal import Period
-from feedmart.jobs.quality import require_schema
+from feedmart.jobs.quality import SchemaMismatch, require_schema
 from feedmart.operators.deliveries import FOLDER, TIME, current_rows_and_periods
 from feedmart.operators import layout as L
 from feedmart.operators.layout import col
@@ -42,6 +42,7 @@ class FeedLoad:
     bi: Callable[[DataFrame], DataFrame] | None
     measure: str
     lookups: tuple[str, ...]
+    audit: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _commerce(rows: DataFrame, t: Tables) -> DataFrame:
@@ -67,9 +68,9 @@ def _urls(rows: DataFrame, t: Tables) -> DataFrame:
 # The monthly loads, in run order.
 LOADS: tuple[FeedLoad, ...] = (
     FeedLoad("commerce_feed", _commerce, commerce.bi, "Logos Served",
-             ("partner_map", "locale_map", "geo_map", "price_map")),
+             ("partner_map", "locale_map", "geo_map", "price_map"), commerce.audit),
     FeedLoad("campaign_event_feed", _events, campaigns.event_bi, "Impressions",
-             ("campaign_topic_map", "geo_map", "partner_map")),
+             ("campaign_topic_map", "geo_map", "partner_map"), campaigns.event_audit),
     FeedLoad("asset_event_feed", _assets, campaigns.asset_bi, "eventcount", ("campaign_topic_map", "asset_code_map")),
     FeedLoad("inline_extract", _inline, inline.inline_bi, "Impressions", ("partner_map", "product_map", "geo_map")),
     FeedLoad("injection_url_feed", _urls, None, "inj", ()),
@@ -110,8 +111,12 @@ def _load_feed(
     if not periods:
         return []
     stage_rows = load.stage(rows, tables)
+    if load.audit is not None and stage_files:
+        PeriodTable(store.spark, f"{store.root}/missing_partners").replace_periods(load.audit(rows), periods)
     if load.feed == "injection_url_feed":
-        _load_urls(store, stage_rows, periods, stage_files)
+        injection.load_urls(store, stage_rows, periods, stage_files)
+        if export:
+            files.export_csv(store.raw.read().drop(*injection.ORDER), store.history_export_path)
         return periods
     restate = campaigns.restate_history if load.feed == "campaign_event_feed" else None
     runner.load(
@@ -121,21 +126,6 @@ def _load_feed(
     return periods
 
 
-def _load_urls(store: FeedStore, stage_rows: DataFrame, periods: list[int], stage_files: bool = True) -> None:
-    """Injected URLs: stage rows undeduplicated, history gets keys not seen in earlier periods."""
-    stage = FeedStore(store.spark, store.root + "/stage_rows")
-    stage.raw.replace_periods(stage_rows, periods)
-    if stage_files:
-        written = stage.raw.read().filter(F.col(PERIOD).isin(periods))
-        files.write_stage(written.drop("row_file", "row_index"), store.stage_path, partition_by=PERIOD)
-    if store.raw.exists():
-        earlier = store.raw.read().filter(F.col(PERIOD) < min(periods))
-        first = injection.url_merge(earlier, stage.raw.read().filter(F.col(PERIOD) <= max(periods)))
-    else:
-        first = injection.url_history(stage.raw.read())
-    store.raw.replace_periods(first.filter(F.col(PERIOD).isin(periods)), periods)
-
-
 def _summary(spark: SparkSession, store: FeedStore, load: FeedLoad, periods: list[int]) -> DataFrame:
     if not periods:
         return spark.createDataFrame([], _SUMMARY)
@@ -151,14 +141,18 @@ def feed_history_backfill(spark: SparkSession, root: str, out: str | None = None
     """Load every delivered period of every feed at once; one row per (feed, period) loaded.
 
     Raw and BI histories are written and the BI tables published; the per-period stage hand-off
-    files belong to monthly runs and are not written.
+    files belong to monthly runs and are not written. A feed whose tables fail validation has no row.
     """
     tables = Tables(spark, root)
     base = out or run_dir(spark, "backfill")
     frames = []
     for load in LOADS:
         store = FeedStore(spark, f"{base}/{load.feed}")
-        periods = _load_feed(tables, store, load, None, stage_files=False)
+        try:
+            periods = _load_feed(tables, store, load, None, stage_files=False)
+        except SchemaMismatch as err:  # a table that doesn't match stops only its own feed
+            log.error("backfill of %s failed: %s", load.feed, err)
+            periods = []
         frames.append(_summary(spark, store, load, periods))
     out_df = frames[0]
     for f in frames[1:]:
@@ -167,18 +161,20 @@ def feed_history_backfill(spark: SparkSession, root: str, out: str | None = None
 
 
 def monthly_run(
-    spark: SparkSession, root: str, run_date: dt.date, out: str | None = None, export: bool = True
+    spark: SparkSession, root: str, run_date: dt.date, out: str, export: bool = True
 ) -> DataFrame:
     """Resolve the period a run date reports and load every feed's drop for it.
 
     A feed whose tables fail validation, or whose load fails, is reported
     with null ``stage_rows`` and leaves the other feeds' loads intact; each
     feed writes only its own period partitions, so a rerun replaces them.
-    ``export`` also writes each raw history's spreadsheet working copy.
+    ``out`` holds the histories of all months: pass the same folder each month. ``export`` also writes
+    each raw history's spreadsheet working copy. Rows of large traffic without a partner are listed
+    under ``<feed>/missing_partners`` for the period.
     """
     period = Period.reporting(run_date)
     tables = Tables(spark, root)
-    base = out or run_dir(spark, f"run-{period.load_period}")
+    base = out.rstrip("/")
     rows = []
     failures: dict[str, Exception] = {}
     for load in LOADS:
@@ -235,9 +231,13 @@ def load_deliveries(
             continue
         if limit is not None and loaded >= limit:
             break
-        one = feed.filter((F.col(FOLDER) == folder) & (F.unix_micros(F.col(TIME)) == us))
+        one = feed.filter((F.col(FOLDER) == folder) & (F.col(TIME) == F.timestamp_micros(F.lit(us))))
         one = one.withColumn(PERIOD, F.lit(Period.from_folder(folder).load_period))
-        store.raw.replace_period(load.stage(one, tables), Period.from_folder(folder).load_period)
+        period = Period.from_folder(folder).load_period
+        if load.feed == "injection_url_feed":
+            injection.load_urls(store, load.stage(one, tables), [period], stage_files=False)
+        else:
+            store.raw.replace_period(load.stage(one, tables), period)
         ledger.record(feed_name, folder, us, Period.from_folder(folder).load_period, _rows)
         done[folder] = us
         loaded += 1
@@ -276,11 +276,11 @@ def commerce_redelivery_replace(spark: SparkSession, root: str, out: str | None
 def export_history(spark: SparkSession, history_path: str, out_path: str) -> None:
     """Export any raw or BI history (a period table) as one UTF-8 CSV with byte-order mark.
 
-    The period comes first; a history too large for one spreadsheet is written as part files.
+    The period comes first. ``files.export_csv`` says how a large one is laid out.
     """
     history = PeriodTable(spark, history_path).read()
     ordered = history.select(col(PERIOD), *[col(c) for c in history.columns if c != PERIOD])
-    files.export_csv(ordered, out_path, single_file=True)
+    files.export_csv(ordered, out_path)
 
 
 def history_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -292,8 +292,7 @@ def history_csv_export(spark: SparkSession, root: str, out: str | None = None) -
     _load_feed(tables, store, load, None, stage_files=False)
     export_history(spark, store.raw.path, store.history_export_path)
     types = {name: typ for name, typ in [(PERIOD, "int"), *commerce.STAGE_LAYOUT]}
-    return files.read_history_csv(spark, store.history_export_path, types)
-
+    return files.read_export(spark, store.history_export_path, types)
 
 
 def _bi_history(spark: SparkSession, root: str, feed: str, layout, restate=None, out: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from feedmart.operators import layout as L
 from feedmart.operators.dedup import keep_first
 from feedmart.operators.layout import col
 from feedmart.plans import inline
+from feedmart.plans.runner import FeedStore
+from feedmart.sources import files
 
 PERIOD = "load_period"
 
@@ -80,3 +82,25 @@ def url_merge(history: DataFrame, new_stage: DataFrame) -> DataFrame:
         term = first[k].eqNullSafe(keys[f"__h_{k}"])
         cond = term if cond is None else cond & term
     return first.join(keys, cond, "left_anti")
+
+
+def load_urls(store: FeedStore, stage_rows: DataFrame, periods: list[int], stage_files: bool = True) -> None:
+    """Load some periods of injected URLs, in whatever order periods arrive.
+
+    Stage rows are kept undeduplicated. A key belongs to the first period that
+    has it, so a loaded period can take keys from later ones, or give them
+    back: the history is worked out anew from the earliest loaded period on.
+    """
+    stage = FeedStore(store.spark, store.root + "/stage_rows")
+    stage.raw.replace_periods(stage_rows, periods)
+    staged = stage.raw.read()
+    if stage_files:
+        files.write_stage(staged.filter(F.col(PERIOD).isin(periods)).drop(*ORDER), store.stage_path, partition_by=PERIOD)
+    since = min(periods)
+    later = staged.filter(F.col(PERIOD) >= since)
+    affected = {*periods, *(p for p in stage.raw.periods() if p >= since)}
+    if store.raw.exists():
+        first = url_merge(store.raw.read().filter(F.col(PERIOD) < since), later)
+    else:
+        first = url_history(later)
+    store.raw.replace_periods(first, affected)

@@ -60,7 +60,6 @@ def load(
     history_view: Callable[[DataFrame], DataFrame] | None = None,
     write_stage_files: bool = True,
     export_history: bool = False,
-    single_file: bool = False,
     purge: Column | None = None,
 ) -> None:
     """Write the feed's outputs for ``periods``.
@@ -69,9 +68,8 @@ def load(
     per period); ``bi_view`` maps the whole raw history to the published
     BI table; ``bi_publish`` restates a separate BI history as a whole
     before it is published; ``history_view`` is applied to the raw history before it is
-    exported or viewed (a purge or a spreadsheet guard). Exports are
-    folders of part files, each with byte-order mark and header, unless
-    ``single_file`` asks for one file (refused above the spreadsheet limit).
+    exported or viewed (a purge or a spreadsheet guard). An export is one CSV
+    in ordered parts, the first with byte-order mark and header.
     ``purge`` removes rows failing it from the whole raw history, old
     periods included, rewriting only the periods that hold such rows.
     """
@@ -90,8 +88,8 @@ def load(
         bi = store.bi.read()
         if bi_publish is not None:
             bi = bi_publish(bi)
-        files.publish_bi(bi, store.bi_export_path, single_file=single_file)
+        files.publish_bi(bi, store.bi_export_path)
     if bi_view is not None:
-        files.publish_bi(bi_view(history), store.bi_export_path, single_file=single_file)
+        files.publish_bi(bi_view(history), store.bi_export_path)
     if export_history:
-        files.export_csv(history, store.history_export_path, single_file=single_file)
+        files.export_csv(history, store.history_export_path)

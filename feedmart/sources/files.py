@@ -8,7 +8,7 @@ doubled quotes inside quoted fields, empty text written as nothing.
 
 from __future__ import annotations
 
-import logging
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.layout import col
 
-log = logging.getLogger(__name__)
-
 BOM = "\ufeff"
 # Tokens the extract tool writes for a missing value. Only these become
 # null; any other text, including "NA" (North America), is kept.
 DEFAULT_NA_TOKENS = ("",)
-# Rows a spreadsheet can open; a single-file export above it is refused.
-SPREADSHEET_MAX_ROWS = 1_048_575
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -36,13 +32,13 @@ _WRITE_OPTIONS = {
 }
 
 
-def _read_text_table(spark: SparkSession, path: str, sep: str) -> DataFrame:
+def _read_text_table(spark: SparkSession, path: str, sep: str, line_breaks: bool = True) -> DataFrame:
     return (
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("escape", '"')
         .option("quote", '"')
-        .option("multiLine", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -68,14 +64,15 @@ def _cast_by_name(df: DataFrame, schema: Mapping[str, str] | None, na_tokens: Se
 
 def read_feed(
     spark: SparkSession, path, schema: Mapping[str, str] | None = None, na_tokens: Sequence[str] = DEFAULT_NA_TOKENS,
-    *, with_source: bool = False,
+    *, with_source: bool = False, line_breaks: bool = True,
 ) -> DataFrame:
     """Read a tab-separated extract with a header, casting declared columns by name.
 
     ``with_source`` adds ``source_path`` and ``source_time`` (the file's
-    modification time) to every row.
+    modification time) to every row. ``line_breaks=False`` promises that no
+    value holds a line break, which lets Spark split large files.
     """
-    df = _read_text_table(spark, path, "\t")
+    df = _read_text_table(spark, path, "\t", line_breaks)
     if with_source:
         meta = F.col("_metadata")
         df = df.withColumn("source_path", meta.getField("file_path")).withColumn(
@@ -98,11 +95,6 @@ def read_lookup(
     return read_history_csv(spark, path, schema, na_tokens)
 
 
-def _with_bom(df: DataFrame) -> DataFrame:
-    first = df.columns[0]
-    return df.select(col(first).alias(BOM + first), *[col(c) for c in df.columns[1:]])
-
-
 def _writer(df: DataFrame, sep: str, header: bool):
     w = df.write.mode("overwrite").option("header", str(header).lower()).option("sep", sep)
     for k, v in _WRITE_OPTIONS.items():
@@ -122,27 +114,38 @@ def write_stage(df: DataFrame, path: str, partition_by: str | None = None) -> No
     w.csv(path)
 
 
-def export_csv(df: DataFrame, path: str, *, bom: bool = True, single_file: bool = False) -> None:
-    """Write a history as UTF-8 CSV with a byte-order mark for spreadsheets.
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write a history as one UTF-8 CSV with byte-order mark, in ordered parts.
 
-    Every part file carries the mark and the header, so each opens on its
-    own. ``single_file`` writes one part for spreadsheet users when the
-    table fits in a spreadsheet; a larger table is written as parts rather
-    than funnelled whole through one task.
+    The first part holds the mark and the header and no rows, so the parts
+    joined in the order of their names are one CSV, however large. They are
+    written in parallel; ``read_export`` reads them back.
     """
-    out = _with_bom(df) if bom else df
-    if single_file:
-        if df.limit(SPREADSHEET_MAX_ROWS + 1).count() <= SPREADSHEET_MAX_ROWS:
-            out = out.coalesce(1)
-        else:
-            log.warning("%s: more rows than one spreadsheet holds; writing part files instead of one", path)
-    _writer(out, ",", True).csv(path)
+    header = df.sparkSession.createDataFrame([(BOM + _csv_line(df.columns),)], "value string").coalesce(1)
+    options = {k: v for k, v in _WRITE_OPTIONS.items() if k != "encoding"}
+    row = F.struct(*[col(c).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    header.unionAll(df.select(F.to_csv(row, options).alias("value"))).write.mode("overwrite").text(path)
+
+
+def _csv_line(values: Sequence[str]) -> str:
+    return ",".join('"' + v.replace('"', '""') + '"' if re.search(r'[",\r\n]', v) else v for v in values)
+
+
+def read_export(
+    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, na_tokens: Sequence[str] = DEFAULT_NA_TOKENS
+) -> DataFrame:
+    """Read what ``export_csv`` wrote, casting declared columns by name."""
+    first = f"{path.rstrip('/')}/part-00000*"
+    columns = [c.lstrip(BOM) for c in _read_text_table(spark, first, ",").columns]
+    reader = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).options(header="false", multiLine="true", quote='"', escape='"', emptyValue="")
+    rows = reader.csv(path).where(~F.col("_metadata.file_name").startswith("part-00000"))
+    return _cast_by_name(rows, schema, na_tokens)
 
 
-def publish_bi(df: DataFrame, path: str, fmt: str = "csv", *, single_file: bool = False) -> None:
+def publish_bi(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Publish a BI table as CSV with byte-order mark, or as Parquet."""
     if fmt == "csv":
-        export_csv(df, path, bom=True, single_file=single_file)
+        export_csv(df, path)
     elif fmt == "parquet":
         df.write.mode("overwrite").parquet(path)
     else:

@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -47,32 +48,35 @@ class PeriodTable:
     def replace_periods(self, rows: DataFrame, periods: Iterable[int] | None = None) -> None:
         """Replace every period present in ``rows`` in one job.
 
-        ``periods`` lists periods the load covers; any of them without rows
-        is replaced by an empty partition.
+        ``periods`` lists the periods that the load covers; those without rows
+        become empty, whatever they held before. Rows are counted per listed
+        period while they are written. Each period is written by few tasks,
+        however many tasks hold its rows.
         """
+        wanted = sorted({int(p) for p in periods or ()})
+        counts = Observation()
+        if wanted:
+            rows_of = (F.count_if(F.col(PERIOD) == p).alias(f"p{p}") for p in wanted)
+            body = rows.observe(counts, *rows_of)
+        else:
+            body = rows
         (
-            rows.write.mode("overwrite")
+            body.hint("rebalance", F.col(PERIOD))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PERIOD)
             .parquet(self.path)
         )
-        if periods is not None:
-            written = set(self.periods())
-            for p in sorted(set(int(x) for x in periods) - written):
+        found = _observed(counts, rows) if wanted else {}
+        for p in wanted:
+            if not found.get(f"p{p}"):
                 self.replace_period(rows.limit(0), p)
 
     def periods(self) -> list[int]:
-        """Periods that have a partition (possibly empty), from the file listing alone."""
-        try:
-            paths = self.spark.read.parquet(self.path).inputFiles()
-        except AnalysisException:
+        """Periods that hold rows."""
+        if not self.exists():
             return []
-        found = set()
-        for p in paths:
-            for part in p.split("/"):
-                if part.startswith(PERIOD + "="):
-                    found.add(int(part.split("=", 1)[1]))
-        return sorted(found)
+        return sorted(r[0] for r in self.read().select(PERIOD).distinct().collect())
 
     def purge(self, keep: Column, staging: str) -> list[int]:
         """Remove rows failing ``keep`` from every period, old ones included; return the periods rewritten.
@@ -109,6 +113,16 @@ class PeriodTable:
         return self.read().filter(F.col(PERIOD) <= F.lit(int(period)))
 
 
+def _observed(counts: Observation, rows: DataFrame) -> dict[str, int]:
+    """The counts of a write; Spark has none for rows that it knows to be none before it runs."""
+    try:
+        return counts.get
+    except Py4JJavaError:
+        if not rows.isEmpty():
+            raise
+        return {}
+
+
 class DeliveryLedger:
     """Record of loaded deliveries, so a restart resumes after the last one.
 

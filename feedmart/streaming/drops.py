@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.fiscal import Period
 from feedmart.operators.deliveries import FOLDER, PERIOD, TIME
+from feedmart.plans import injection
 from feedmart.plans.runner import FeedStore
 from feedmart.sources.history import DeliveryLedger
 from feedmart.sources.tables import FEEDS, Tables
@@ -41,6 +42,8 @@ def _load_batch(
     if not todo:
         return
     whole = spark.read.schema(declared_schema(feed)).format(fmt).load(source)
+    if feed == "injection_url_feed":
+        whole = injection.with_table_position(whole)
     picked = None
     for folder, us in todo.items():
         term = (F.col(FOLDER) == folder) & (F.unix_micros(F.col(TIME)) == us)
@@ -48,7 +51,13 @@ def _load_batch(
     rows = whole.filter(picked).withColumn(PERIOD, F.split_part(F.col(FOLDER), F.lit("-"), F.lit(2)).cast("int") * 100
                                            + F.split_part(F.col(FOLDER), F.lit("-"), F.lit(1)).cast("int"))
     periods = sorted(Period.from_folder(f).load_period for f in todo)
-    store.raw.replace_periods(load.stage(rows, tables), periods)
+    stage_rows = load.stage(rows, tables)
+    if feed == "injection_url_feed":
+        injection.load_urls(store, stage_rows, periods, stage_files=False)
+    else:
+        store.raw.replace_periods(stage_rows, periods)
+        if load.bi is not None:
+            store.bi.replace_periods(load.bi(store.raw.read().filter(F.col(PERIOD).isin(periods))), periods)
     counts = {r[0]: r[1] for r in rows.groupBy(FOLDER).count().collect()}
     for folder, us in todo.items():
         ledger.record(feed, folder, us, Period.from_folder(folder).load_period, counts.get(folder, 0))

@@ -7,6 +7,10 @@ from pathlib import Path
 from feedmart.sources import files
 
 
+def _joined(folder: str) -> bytes:
+    return b"".join(p.read_bytes() for p in sorted(Path(folder).glob("part-*")))
+
+
 def _part(folder: str) -> bytes:
     parts = sorted(Path(folder).glob("part-*"))
     assert len(parts) == 1
@@ -20,11 +24,11 @@ def test_export_has_bom_header_and_doubled_quotes(spark, scratch):
         "`Month` string, `Partner Name` string, `Calander Year` string, `Delete?` string, e string",
     )
     out = f"{scratch}/export"
-    files.export_csv(df, out, single_file=True)
-    raw = _part(out)
-    assert raw.startswith("\ufeff".encode("utf-8") + b"Month,Partner Name,Calander Year,Delete?,e")
+    files.export_csv(df, out)
+    raw = _joined(out)
+    assert raw.startswith("\ufeff".encode("utf-8") + b"Month,Partner Name,Calander Year,Delete?,e\n")
     assert b'"=""01-Jul""","Acme, Inc.",Kelova Systems ,,' in raw
-    back = files.read_history_csv(spark, out).first()
+    back = files.read_export(spark, out).first()
     assert back["Month"] == '="01-Jul"' and back["Calander Year"] == "Kelova Systems "
 
 
@@ -45,13 +49,36 @@ def test_read_feed_keeps_ids_and_na_text(spark, scratch):
     assert row["id"] == "007" and row["region"] == "NA" and row["n"] is None
 
 
-def test_single_file_export_falls_back_to_parts_beyond_a_spreadsheet(spark, scratch, monkeypatch):
-    monkeypatch.setattr(files, "SPREADSHEET_MAX_ROWS", 1)
-    df = spark.createDataFrame([(i,) for i in range(40)], "n int").repartition(4)
-    files.export_csv(df, f"{scratch}/big", single_file=True)
-    parts = sorted(Path(f"{scratch}/big").glob("part-*"))
-    assert len(parts) > 1 and all(p.read_bytes().startswith("\ufeffn".encode("utf-8")) for p in parts)
-    assert files.read_history_csv(spark, f"{scratch}/big", {"n": "int"}).count() == 40
+def test_parts_of_an_export_are_one_csv(spark, scratch):
+    import csv
+    import io
+
+    # Made-up values with line breaks, quotes and separators.
+    rows = [(i, f'line {i}\nnext, "quoted"') for i in range(40)]
+    files.export_csv(spark.createDataFrame(rows, "n int, `a,b` string").repartition(4), f"{scratch}/big")
+    assert len(list(Path(f"{scratch}/big").glob("part-*"))) > 2
+    text = _joined(f"{scratch}/big").decode("utf-8-sig")
+    found = list(csv.reader(io.StringIO(text, newline="")))
+    assert found[0] == ["n", "a,b"] and sorted((int(n), t) for n, t in found[1:]) == rows
+    back = files.read_export(spark, f"{scratch}/big", {"n": "int"}).collect()
+    assert sorted(map(tuple, back)) == rows
+
+
+def test_all_files_of_a_delivery_count(spark, scratch):
+    import os
+
+    from feedmart.operators.deliveries import current_rows
+    from feedmart.sources.drops import scan_feed_drops
+
+    # A made-up delivery in two files that landed a minute apart.
+    folder = Path(scratch) / "Downloads" / "1-2024"
+    folder.mkdir(parents=True)
+    for k, text in enumerate(("id\na\n", "id\nb\n")):
+        (folder / f"feed-{k}.tsv").write_text(text)
+        os.utime(folder / f"feed-{k}.tsv", (1_700_000_000 + 60 * k,) * 2)
+    df = scan_feed_drops(spark, str(folder.parent), "feed-*.tsv", {"id": "string"}, line_breaks=False)
+    assert sorted(r.id for r in current_rows(df).collect()) == ["a", "b"]
+    assert df.select("drop_time").distinct().count() == 1
 
 
 def test_scan_feed_drops_tags_folder_and_time(spark, scratch):
@@ -80,8 +107,7 @@ def test_history_export_round_trips(spark, sf001, scratch):
     from feedmart.jobs import commerce, runs
 
     back = runs.history_csv_export(spark, sf001, out=scratch)
-    parts = sorted(Path(f"{scratch}/commerce_feed/history_export").glob("part-*"))
-    assert len(parts) == 1 and parts[0].read_bytes().startswith("\ufeffload_period,".encode("utf-8"))
+    assert _joined(f"{scratch}/commerce_feed/history_export").startswith("\ufeffload_period,".encode("utf-8"))
     orig = commerce.commerce_monthly_load(spark, sf001)
 
     def blank_as_null(df):

@@ -32,6 +32,10 @@ def test_empty_rerun_empties_the_period(spark, scratch):
     assert sorted((r.load_period, r.v) for r in t.read().collect()) == [(202401, "a")]
     t.replace_periods(_rows(spark, [(202401, "a2")]), [202401, 202403])
     assert sorted((r.load_period, r.v) for r in t.read().collect()) == [(202401, "a2")]
+    t.replace_periods(_rows(spark, [(202402, "c"), (202403, "d")]), [202401, 202402, 202403])
+    assert t.periods() == [202402, 202403]
+    t.replace_periods(_rows(spark, []), [202402])
+    assert t.periods() == [202403]
 
 
 def test_new_column_reads_null_in_old_periods(spark, scratch):
@@ -102,25 +106,56 @@ def test_purge_rewrites_only_periods_with_purged_rows(spark, scratch):
     assert sorted((r.load_period, r.partner) for r in t.read().collect()) == [
         (202401, "Acme"), (202402, "Beta"), (202403, "Gamma")]
     assert t.purge(inline.xis_keep(), f"{scratch}/staging2") == []
+    t.replace_periods(rows.filter("partner like '1World%'"), [202403])
+    assert t.purge(inline.xis_keep(), f"{scratch}/staging3") == [202401]
+    assert t.periods() == [202402]
+
+
+def test_url_history_is_the_same_in_any_order_of_arrival(spark, scratch):
+    from feedmart.plans import injection
+
+    # Made-up URLs; the second and third month repeat keys of earlier ones.
+    schema = "load_period int, mfr_name string, ClearMfPn string, Url string, row_file string, row_index bigint"
+    months = {
+        202401: [("m", "1", "a"), ("m", "1", "b"), ("m", None, "c")],
+        202402: [("m", "1", "d"), ("m", "2", "e")],
+        202403: [("m", "2", "f"), ("m", None, "g"), ("n", "1", "h")],
+    }
+
+    def load(store, period, rows):
+        frame = spark.createDataFrame([(period, *r, "f", i) for i, r in enumerate(rows)], schema)
+        injection.load_urls(store, frame, [period], stage_files=False)
+
+    expected = [(202401, "a"), (202401, "c"), (202402, "e"), (202403, "h")]
+    for name, order in (("forward", [202401, 202402, 202403]), ("mixed", [202403, 202401, 202402])):
+        store = FeedStore(spark, f"{scratch}/{name}")
+        for p in order:
+            load(store, p, months[p])
+        assert sorted((r.load_period, r.Url) for r in store.raw.read().collect()) == expected
+    load(store, 202401, months[202401][2:])
+    got = sorted((r.load_period, r.Url) for r in store.raw.read().collect())
+    assert got == [(202401, "c"), (202402, "d"), (202402, "e"), (202403, "h")]
 
 
 def test_schema_failure_stops_only_its_own_feed(spark, sf001, scratch):
-    import shutil
     from pathlib import Path
 
-    # A copy of the smallest tables with one feed made to lack a declared column, for the test.
+    # The smallest tables, with one feed made to lack a declared column for the test.
     root = Path(scratch) / "tables"
-    shutil.copytree(sf001, root, ignore=shutil.ignore_patterns("documents*", "pages*", "embeddings*", "conversations*"))
-    broken = spark.read.parquet(str(root / "asset_event_feed.parquet")).drop("EventCount")
-    broken.write.parquet(str(root / "asset_event_broken.parquet"))
-    original = root / "asset_event_feed.parquet"
-    if original.is_dir():
-        shutil.rmtree(original)
-    else:
-        original.unlink()
-    (root / "asset_event_broken.parquet").rename(original)
+    root.mkdir()
+    for table in Path(sf001).glob("*.parquet"):
+        if table.name != "asset_event_feed.parquet":
+            (root / table.name).symlink_to(table)
+    spark.read.parquet(f"{sf001}/asset_event_feed.parquet").drop("EventCount").write.parquet(str(root / "asset_event_feed.parquet"))
     out = runs.monthly_run(spark, str(root), dt.date(2024, 1, 15), out=f"{scratch}/run", export=False)
     got = {r.feed: r.stage_rows for r in out.collect()}
     assert got["asset_event_feed"] is None
     assert all(v is not None and v > 0 for k, v in got.items() if k != "asset_event_feed")
     assert not PeriodTable(spark, f"{scratch}/run/asset_event_feed/raw").exists()
+    audits = PeriodTable(spark, f"{scratch}/run/commerce_feed/missing_partners")
+    assert audits.exists()
+    next_month = runs.monthly_run(spark, str(root), dt.date(2024, 2, 15), out=f"{scratch}/run", export=False)
+    assert {r.load_period for r in next_month.collect()} == {202407}
+    assert PeriodTable(spark, f"{scratch}/run/commerce_feed/raw").periods() == [202406, 202407]
+    backfilled = runs.feed_history_backfill(spark, str(root), out=f"{scratch}/all").collect()
+    assert {r.feed for r in backfilled} == {x.feed for x in runs.LOADS} - {"asset_event_feed"}
