@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import filters
 from feedmart.operators.deliveries import current_rows
-from feedmart.session import shared_dir
+from feedmart.operators.components import connected_components
+from feedmart.session import run_dir, saved
 from feedmart.sources.tables import Tables
 
-MAX_ROUNDS = 200
-
 
 def subscriber_partner_edges(tables: Tables) -> DataFrame:
     """Distinct (subscriber, partner) pairs seen in one row of the commerce or campaign feed."""
@@ -29,43 +28,28 @@ def subscriber_partner_edges(tables: Tables) -> DataFrame:
     return rows.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def partner_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every partner and subscriber with the smallest partner text in its component.
 
-    Min-label propagation over the bipartite subscriber-partner graph: each
-    round a subscriber takes the smallest label among its partners, then a
-    partner the smallest among its subscribers and itself. Rounds repeat until
-    no label changes (bounded by the graph's diameter). Every round is
-    checkpointed to the shared folder so the plan does not grow with the
-    rounds, and every step is an aggregation combined map-side, so a
-    subscriber with a large share of the rows is reduced inside each task.
+    Partners are linked to the smallest partner of each of their subscribers,
+    which is one link for each pair seen and keeps who belongs together.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
+    folder = run_dir(edges.sparkSession, "partner-aliases")
+    edges = saved(edges, folder, "edges")
     linked = edges.filter(F.col("sub").isNotNull())
-    labels = edges.select("partner").distinct().withColumn("label", F.col("partner")).checkpoint()
-    for _ in range(max_rounds):
-        sub_labels = linked.join(labels, "partner").groupBy("sub").agg(F.min("label").alias("sub_label"))
-        pulled = linked.join(sub_labels, "sub").groupBy("partner").agg(F.min("sub_label").alias("pulled"))
-        new = labels.join(pulled, "partner", "left").select(
-            "partner", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
-            (F.col("pulled") < F.col("label")).alias("__changed"),
-        ).checkpoint()
-        changed = new.filter(F.col("__changed")).limit(1).count()
-        labels = new.drop("__changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    subs = linked.join(labels, "partner").groupBy("sub").agg(F.min("label").alias("label"))
+    first = linked.groupBy("sub").agg(F.min("partner").alias("first"))
+    links = linked.join(first, "sub").select(F.col("partner").alias("a"), F.col("first").alias("b"))
+    links = links.union(edges.select("partner", "partner"))
+    groups = connected_components(links, f"{folder}/groups")
+    labels = saved(groups.select(F.col("node").alias("partner"), F.col("component").alias("label")), folder, "labels")
+    subs = first.join(labels, first["first"] == labels["partner"]).select("sub", "label")
     return labels, subs
 
 
 def partner_alias_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Partner spellings grouped by shared subscribers, transitively."""
     edges = subscriber_partner_edges(Tables(spark, root))
-    labels, subs = connected_components(edges)
+    labels, subs = partner_components(edges)
     partner_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("partners"))
     sub_counts = subs.groupBy("label").agg(F.count(F.lit(1)).alias("subscribers"))
     out = labels.join(partner_counts, "label").join(sub_counts, "label", "left")
@@ -140,7 +124,7 @@ def predict_partner_types(model, back, profiles: DataFrame) -> DataFrame:
 def partner_type_classifier(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Predicted partner type for every commerce partner the lookup leaves without a usable type."""
     tables = Tables(spark, root)
-    profiles = partner_profiles(tables)
+    profiles = saved(partner_profiles(tables), run_dir(spark, "partner-types"), "profiles")
     labels = partner_labels(tables)
     train = profiles.join(labels, "partner")
     model, back = fit_partner_types(train, seed)

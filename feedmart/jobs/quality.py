@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from feedmart.functions import filters, fiscal
 from feedmart.operators.deliveries import FOLDER, PERIOD, TIME, current_rows, deliveries
 from feedmart.operators.layout import col
-from feedmart.operators.lookups import bounded_broadcast
 from feedmart.plans import campaigns
 from feedmart.sources.tables import (
     DECLARED,
@@ -86,31 +85,32 @@ def lookup_key_audit(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-_WS = r"^\s+|\s+$"
+# White space of any script at either end.
+_WS = r"(?U)^\s+|\s+$"
+# Letters that case folding maps to another small letter, and what it maps them to.
+_FOLDED = ("\u00b5\u017f\u0345\u03c2\u03d0\u03d1\u03d5\u03d6\u03f0\u03f1\u03f5\u1e9b\u1fbe", "\u03bcs\u03b9\u03c3\u03b2\u03b8\u03c6\u03c0\u03ba\u03c1\u03b5\u1e61\u03b9")
 
 
 def _normalised(c):
-    return F.lower(F.regexp_replace(c, _WS, ""))
+    return F.translate(F.lower(F.regexp_replace(c, _WS, "")), *_FOLDED)
 
 
 def unmapped_partner_report(spark: SparkSession, root: str) -> DataFrame:
     """Feed partner names the partner lookup does not know, with a normalised candidate key."""
     tables = Tables(spark, root)
     keys = tables.lookup("partner_map").df.select(F.col("partner_pre_aggregated").alias("__k")).filter(F.col("__k").isNotNull())
-    known = bounded_broadcast(keys.distinct())
+    known = keys.distinct()
     candidates = keys.distinct().groupBy(_normalised(F.col("__k")).alias("__norm")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__k").alias("__cand")
     )
-    candidates = bounded_broadcast(candidates)
     frames = []
     for feed in ("commerce_feed", "campaign_event_feed", "inline_extract"):
         pc = FEED_PARTNER[feed]
         rows = current_rows(tables.feed(feed)).select(F.col(pc).alias("partner"), PERIOD).filter(F.col("partner").isNotNull())
-        rows = rows.join(known, rows["partner"] == known["__k"], "left_anti")
         g = rows.groupBy("partner").agg(
             F.count(F.lit(1)).alias("rows"), F.min(PERIOD).alias("first_period"), F.max(PERIOD).alias("last_period")
         ).withColumn("feed", F.lit(feed))
-        frames.append(g)
+        frames.append(g.join(known, g["partner"] == known["__k"], "left_anti"))
     g = _union(frames)
     g = g.join(candidates, _normalised(g["partner"]) == candidates["__norm"], "left")
     return g.select(
@@ -123,17 +123,14 @@ def unmapped_partner_report(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_product_report(spark: SparkSession, root: str) -> DataFrame:
     """Feed part numbers missing from the product lookup, with traffic and an upper-case hint."""
     tables = Tables(spark, root)
-    pns = bounded_broadcast(
-        tables.lookup("product_map").df.select(F.col("PN").alias("__pn")).filter(F.col("__pn").isNotNull()).distinct()
-    )
+    pns = tables.lookup("product_map").df.select(F.col("PN").alias("__pn")).filter(F.col("__pn").isNotNull()).distinct()
     frames = []
     for feed, pn_col, traffic in (("inline_extract", "pn", "inline_content_impressions"), ("injection_url_feed", "ClearMfPn", "Inj")):
         rows = current_rows(tables.feed(feed)).select(F.col(pn_col).alias("pn"), F.col(traffic).alias("__t"))
-        rows = rows.filter(F.col("pn").isNotNull()).join(pns, F.col("pn") == pns["__pn"], "left_anti")
-        g = rows.groupBy("pn").agg(
+        g = rows.filter(F.col("pn").isNotNull()).groupBy("pn").agg(
             F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("__t"), F.lit(0)).cast("bigint").alias("traffic")
         ).withColumn("feed", F.lit(feed))
-        frames.append(g)
+        frames.append(g.join(pns, g["pn"] == pns["__pn"], "left_anti"))
     g = _union(frames)
     upper = pns.select(F.col("__pn").alias("__up"), F.lit(True).alias("__hit"))
     g = g.join(upper, F.upper(g["pn"]) == upper["__up"], "left")
@@ -143,9 +140,7 @@ def unmapped_product_report(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_country_report(spark: SparkSession, root: str) -> DataFrame:
     """Country spellings that find no region in the geo lookup (campaign countries after repair)."""
     tables = Tables(spark, root)
-    geo = bounded_broadcast(
-        tables.lookup("geo_map").df.select(F.col("country_name").alias("__c")).filter(F.col("__c").isNotNull()).distinct()
-    )
+    geo = tables.lookup("geo_map").df.select(F.col("country_name").alias("__c")).filter(F.col("__c").isNotNull()).distinct()
     commerce = current_rows(tables.feed("commerce_feed")).select(F.lit("commerce_feed").alias("feed"), F.col("CountryName").alias("country"))
     inline = current_rows(tables.feed("inline_extract")).select(F.lit("inline_extract").alias("feed"), F.col("access_country_name").alias("country"))
     events = campaigns.event_stage(
@@ -153,8 +148,8 @@ def unmapped_country_report(spark: SparkSession, root: str) -> DataFrame:
         *tables.lookups("campaign_topic_map", "geo_map", "partner_map"),
     ).select(F.lit("campaign_event_feed").alias("feed"), col("Country Name").alias("country"))
     rows = _union([commerce, events, inline]).filter(F.col("country").isNotNull())
-    rows = rows.join(geo, rows["country"] == geo["__c"], "left_anti")
-    return rows.groupBy("feed", "country").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    counts = rows.groupBy("feed", "country").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return counts.join(geo, counts["country"] == geo["__c"], "left_anti")
 
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +158,11 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for feed in FEEDS:
         df = tables.feed(feed)
-        counts = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+        # Most rows are told apart by a hash; only those whose hash repeats are compared whole.
+        mark = F.xxhash64(*[col(c) for c in df.columns])
+        again = df.groupBy(FOLDER, TIME, mark.alias("__mark")).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+        marked = df.withColumn("__hash", mark).join(again.select(F.col("__mark").alias("__hash")).distinct(), "__hash", "left_semi")
+        counts = marked.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
         g = counts.groupBy(FOLDER, TIME).agg(
             F.count(F.lit(1)).cast("bigint").alias("repeated_rows"),
             F.sum(F.col("__n") - 1).cast("bigint").alias("extra_rows"),

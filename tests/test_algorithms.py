@@ -97,3 +97,25 @@ def test_classifier_predicts_every_unlabelled_partner(spark, sf001):
     assert {r.partner for r in out} == seen - labels
     allowed = {r.label for r in partners.partner_labels(tables).collect()}
     assert all(r.predicted_type in allowed for r in out)
+
+
+def test_long_chain_of_partners_is_one_group(spark):
+    # Made-up partners, each sharing a subscriber with the next.
+    edges = [(f"s{i}", f"p{i + k:04d}") for i in range(300) for k in (0, 1)] + [(None, "alone")]
+    labels, subs = partners.partner_components(spark.createDataFrame(edges, "sub string, partner string"))
+    assert {(r.partner, r.label) for r in labels.collect()} == {(f"p{i:04d}", "p0000") for i in range(301)} | {("alone", "alone")}
+    assert subs.count() == 300
+
+
+def test_candidates_ignore_case_and_white_space_of_any_script(spark):
+    from feedmart.jobs.quality import _normalised
+
+    names = spark.createDataFrame([("\u00a0\u039f\u0394\u039f\u03a3\u2003", "\u03bf\u03b4\u03bf\u03c3"), (" Acme Inc ", "acme inc")], "a string, b string")
+    assert all(r[0] == r[1] for r in names.select(_normalised(names.a), _normalised(names.b)).collect())
+
+
+def test_each_fault_of_a_schema_is_named(spark):
+    from feedmart.jobs.quality import schema_check
+
+    df = spark.createDataFrame([], "a string, b int, d string")
+    assert schema_check(df, {"a": "string", "b": "bigint", "c": "string"}) == (["c"], ["b"], ["d"])
