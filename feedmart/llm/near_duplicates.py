@@ -136,7 +136,7 @@ def _centred(buckets: DataFrame) -> DataFrame:
     """
     reach = buckets.groupBy("id").agg(F.sum("size").alias("reach"))
     top = buckets.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", "id")).alias("top"))
-    return buckets.join(top.select("key", F.col("top.id").alias("centre")), "key")
+    return buckets.join(top.select("key", F.col("top.id").alias("centre"), "top.reach"), "key")
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
@@ -157,11 +157,20 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of large buckets that hold more than one component, with centre and component."""
+    """Members of large buckets that hold more than one component, with centre and component.
+
+    A group of edited copies fills many buckets, whose centres differ by a few edits. Each centre is
+    replaced by the most central one that it shares a bucket and its component with, so that most
+    members appear once. All members of a bucket still have one centre.
+    """
     large = buckets.where(F.col("size") > SMALL_BUCKET).join(groups.withColumnRenamed("node", "id"), "id", "left")
     large = large.withColumn("component", F.coalesce("component", "id"))
     split = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return large.join(split, "key", "left_semi").select("centre", "id", "component").distinct()
+    known = large.select(F.col("id").alias("centre"), F.col("component").alias("around")).distinct()
+    near = large.join(known, "centre").where("component = around").groupBy("id").agg(F.max(F.struct("reach", "centre")).alias("top"))
+    middle = near.select(F.col("id").alias("centre"), F.col("top.centre").alias("middle"))
+    members = large.join(split, "key", "left_semi").select("centre", "id", "component").distinct().join(middle, "centre")
+    return members.select(F.col("middle").alias("centre"), "id", "component").distinct()
 
 
 def _sharing_early(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
