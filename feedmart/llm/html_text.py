@@ -143,7 +143,7 @@ def learn_weights(pages: DataFrame, page: str = "html", text: str = "text") -> W
 
 # Set by hand for pages of any site; ``learn_weights`` fits others to labelled pages.
 DEFAULT_WEIGHTS: Weights = {
-    WORD: 1.0, FRAMED: -3.0, "li": -1.0, "/li": -1.0, "ul": -2.0, "/ul": -1.0, "a": -1.0, "/a": -0.5, "div": -0.5, "/div": -0.5,
+    WORD: 1.0, FRAMED: -0.1, "li": -1.0, "/li": -1.0, "ul": -2.0, "/ul": -1.0, "a": -1.0, "/a": -0.5, "div": -0.5, "/div": -0.5,
     "td": -0.5, "tr": -0.5, "table": -1.0, "input": -3.0, "option": -3.0, "body": -1.0, "/body": -1.0,
 }
 
