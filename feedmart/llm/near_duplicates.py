@@ -61,7 +61,8 @@ def near_duplicates(
 
     unsettled = saved(_unsettled(buckets, groups), folder, "unsettled")
     if not unsettled.isEmpty():
-        more = saved(confirm(_sharing_early(unsettled, sets, percent), sets, percent), folder, "more-links")
+        early = saved(_early(unsettled, sets, percent), folder, "early")
+        more = saved(confirm(_sharing_early(early, percent), sets, percent), folder, "more-links")
         if not more.isEmpty():
             groups = saved(connected_components(links.union(more), f"{folder}/regrouped"), folder, "all-grouped")
 
@@ -173,21 +174,28 @@ def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return members.select(F.col("middle").alias("centre"), "id", "component").distinct()
 
 
-def _sharing_early(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components around one centre that can be similar enough.
+def _early(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each member that can be the first it shares with a similar set.
 
     Around a centre, shingles are ordered: first those that the centre lacks, which few members
     share, then its own. If the first shingle that two sets share has ``rest`` shingles from it
     onward in a set, they share at most ``rest``; so only the early shingles of a set can be the
-    first of a similar pair. Components are compared as a whole for each set size before their
-    members are, which passes over the many members of a large group that can't be similar.
+    first of a similar pair.
     """
     middle = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("core"))
     placed = unsettled.join(sets, "id").join(middle, "centre").withColumn("n", F.size("shingles"))
     ordered = F.concat(F.array_except("shingles", "core"), F.array_intersect("shingles", "core"))
     first = F.slice(ordered, 1, F.expr(f"n - cast(ceil({percent} * n / 100) as int) + 1"))
     early = placed.select("centre", "component", "id", "n", F.posexplode(first).alias("at", "shingle"))
-    early = early.withColumn("rest", F.col("n") - F.col("at")).drop("at")
+    return early.withColumn("rest", F.col("n") - F.col("at")).drop("at")
+
+
+def _sharing_early(early: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components around one centre that can be similar enough.
+
+    Components are compared as a whole for each set size before their members are, which passes over
+    the many members of a large group that can't be similar.
+    """
     whole = early.groupBy("centre", "shingle", "component", "n").agg(F.max("rest").alias("rest"))
 
     def fits(x: str, y: str) -> F.Column:
