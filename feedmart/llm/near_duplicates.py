@@ -7,7 +7,8 @@
 3. In each bucket, every class is compared with the bucket's most central one, and in small buckets
    with all others. Large buckets thus cost as many comparisons as they have members.
 4. Large buckets whose members are still in several components are settled exactly: two sets that
-   are similar enough must share a shingle that stands early in both, if all are ordered alike.
+   are similar enough differ from the bucket's centre in partly the same shingles, one of which
+   stands early in both if all are ordered alike.
 
 Comparisons always use whole sets, so no link is accepted on a sketch alone.
 """
@@ -29,6 +30,9 @@ BAND_ROWS = 5
 MISSED = 1e-6
 # Buckets up to this size are compared pair by pair; larger ones take steps 3 and 4.
 SMALL_BUCKET = 32
+# 256 parities of a shingle set, in four numbers.
+PARITIES = """transform(sequence(0, 3), k -> aggregate(
+    filter(shingles, s -> (s & 3) = k), 0L, (bits, s) -> bits ^ shiftleft(1L, cast((s >> 2) & 63 as int))))"""
 
 
 def near_duplicates(
@@ -62,7 +66,7 @@ def near_duplicates(
     unsettled = saved(_unsettled(buckets, groups), folder, "unsettled")
     if not unsettled.isEmpty():
         early = saved(_early(unsettled, sets, percent), folder, "early")
-        more = saved(confirm(_sharing_early(early, percent), sets, percent), folder, "more-links")
+        more = saved(confirm(_sharing_early(unsettled, early, percent), sets, percent), folder, "more-links")
         if not more.isEmpty():
             groups = saved(connected_components(links.union(more), f"{folder}/regrouped"), folder, "all-grouped")
 
@@ -158,7 +162,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of large buckets that hold more than one component, with centre and component.
+    """Members of large buckets that hold more than one component, with centre and both components.
 
     A group of edited copies fills many buckets, whose centres differ by a few edits. Each centre is
     replaced by the most central one that it shares a bucket and its component with, so that most
@@ -171,38 +175,56 @@ def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     near = large.join(known, "centre").where("component = around").groupBy("id").agg(F.max(F.struct("reach", "centre")).alias("top"))
     middle = near.select(F.col("id").alias("centre"), F.col("top.centre").alias("middle"))
     members = large.join(split, "key", "left_semi").select("centre", "id", "component").distinct().join(middle, "centre")
-    return members.select(F.col("middle").alias("centre"), "id", "component").distinct()
+    members = members.select(F.col("middle").alias("centre"), "id", "component").distinct()
+    return members.join(known, "centre")
 
 
 def _early(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles of each member that can be the first it shares with a similar set.
-
-    Around a centre, shingles are ordered: first those that the centre lacks, which few members
-    share, then its own. If the first shingle that two sets share has ``rest`` shingles from it
-    onward in a set, they share at most ``rest``; so only the early shingles of a set can be the
-    first of a similar pair.
+    """The early differences of each member from its centre, the rarer kind first.
+
+    A member differs from the centre by shingles that only it has, which few members share, and by
+    shingles that only the centre has. Two members of ``n`` and ``m`` shingles with ``d`` and ``e``
+    differences are ``d + e`` less twice their common differences apart. So the more they differ from
+    the centre, the more differences a similar pair has in common, and the first of these stands
+    early in both: ``own`` and ``lacks`` count the differences of either kind from it onward.
+    Members similar to the centre are taken for its component, which they will join. ``bits`` holds
+    parities of the whole set; as many as differ between two sets, they are at least apart.
     """
     middle = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("core"))
     placed = unsettled.join(sets, "id").join(middle, "centre").withColumn("n", F.size("shingles"))
-    ordered = F.concat(F.array_except("shingles", "core"), F.array_intersect("shingles", "core"))
-    first = F.slice(ordered, 1, F.expr(f"n - cast(ceil({percent} * n / 100) as int) + 1"))
-    early = placed.select("centre", "component", "id", "n", F.posexplode(first).alias("at", "shingle"))
-    return early.withColumn("rest", F.col("n") - F.col("at")).drop("at")
-
-
-def _sharing_early(early: DataFrame, percent: int) -> DataFrame:
+    placed = placed.withColumn("more", F.array_except("shingles", "core")).withColumn("less", F.array_except("core", "shingles"))
+    placed = placed.withColumn("more_n", F.size("more")).withColumn("d", F.size("more") + F.size("less"))
+    placed = placed.withColumn("bits", F.expr(PARITIES))
+    close = F.expr(f"{100 + percent} * d <= {100 - percent} * (n + size(core))")
+    placed = placed.withColumn("component", F.when(close, F.col("around")).otherwise(F.col("component")))
+    first = F.slice(F.concat("more", "less"), 1, F.expr(f"cast(floor({100 - percent} * n / {percent}) as int) + 1"))
+    early = placed.select("centre", "component", "id", "n", "d", "more_n", "bits", F.posexplode(first).alias("at", "shingle"))
+    own, lacks = F.expr("greatest(more_n - at, 0)"), F.expr("d - greatest(more_n, at)")
+    return early.withColumn("own", own).withColumn("lacks", lacks).drop("at", "more_n")
+
+
+def _sharing_early(unsettled: DataFrame, early: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components around one centre that can be similar enough.
 
-    Components are compared as a whole for each set size before their members are, which passes over
-    the many members of a large group that can't be similar.
+    Two members so close to the centre that they need no common difference are both similar to the
+    centre, so every member is paired with it. For the others, components are compared as a whole for
+    each set size before their members are, which passes over the many members of a large group that
+    can't be similar.
     """
-    whole = early.groupBy("centre", "shingle", "component", "n").agg(F.max("rest").alias("rest"))
+    stars = unsettled.where("id <> centre").select(*_pair("id", "centre"))
+    whole = early.groupBy("centre", "shingle", "component", "n").agg(
+        F.max("own").alias("own"), F.max("lacks").alias("lacks"), F.min("d").alias("d"),
+        F.when(F.count("*") == 1, F.min("bits")).alias("bits"),
+    )
 
     def fits(x: str, y: str) -> F.Column:
-        return F.expr(f"{100 + percent} * least({x}.rest, {y}.rest) >= {percent} * ({x}.n + {y}.n)")
+        common = f"(least({x}.own, {y}.own) + least({x}.lacks, {y}.lacks))"
+        parities = " + ".join(f"bit_count({x}.bits[{k}] ^ {y}.bits[{k}])" for k in range(4))
+        apart = f"greatest({x}.d + {y}.d - 2 * {common}, {parities})"
+        return F.expr(f"{100 + percent} * {apart} <= {100 - percent} * ({x}.n + {y}.n)")
 
     same = "x.centre = y.centre and x.shingle = y.shingle"
     near = early.alias("x").join(whole.alias("y"), F.expr(f"{same} and x.component <> y.component") & fits("x", "y"))
-    near = near.select("x.centre", "x.shingle", "x.id", "x.n", "x.rest", F.expr("y.component as other"), F.expr("y.n as other_n"))
+    near = near.select("x.centre", "x.shingle", "x.id", "x.n", "x.d", "x.own", "x.lacks", "x.bits", F.expr("y.component as other"), F.expr("y.n as other_n"))
     met = near.alias("x").join(early.alias("y"), F.expr(f"{same} and x.other = y.component and x.other_n = y.n") & fits("x", "y"))
-    return met.select(*_pair("x.id", "y.id")).distinct()
+    return met.select(*_pair("x.id", "y.id")).union(stars).distinct()
