@@ -30,6 +30,8 @@ BAND_ROWS = 5
 MISSED = 1e-6
 # Buckets up to this size are compared pair by pair; larger ones take steps 3 and 4.
 SMALL_BUCKET = 32
+# Slots of 64 bits in the filter that picks the texts to compare; it stays sharp up to about 8 million of them.
+FILTER_SLOTS = 1 << 20
 # 256 parities of a shingle set, in four numbers.
 PARITIES = """transform(sequence(0, 3), k -> aggregate(
     filter(shingles, s -> (s & 3) = k), 0L, (bits, s) -> bits ^ shiftleft(1L, cast((s >> 2) & 63 as int))))"""
@@ -59,7 +61,9 @@ def near_duplicates(
     shared = saved(_buckets(prints.join(first, "id", "left_semi").dropDuplicates(["id"])), folder, "shared")
     buckets = saved(_centred(shared), folder, "buckets")
 
-    sets = saved(_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi"), kind, shingle), folder, "sets")
+    compared = saved(buckets.select("id").distinct(), folder, "compared")
+    sets = _sets(_probably_in(docs, compared), kind, shingle).join(compared, "id", "left_semi")
+    sets = saved(sets.dropDuplicates(["id"]), folder, "sets")
     links = saved(confirm(_candidates(buckets), sets, percent), folder, "links")
     groups = saved(connected_components(links, f"{folder}/groups"), folder, "grouped")
 
@@ -112,14 +116,29 @@ def _prints(docs: DataFrame, kind: str, shingle: int, count: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, kind: str, shingle: int) -> DataFrame:
-    """The whole shingle set of every document, one row per id."""
+    """The whole shingle set of every document."""
 
     def listed(piece: pa.RecordBatch) -> pa.RecordBatch:
         element, _, edge = _distinct(piece, shingle)
         lists = pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)), pa.array(element.view(np.int64)))
         return pa.RecordBatch.from_arrays([piece.column("id"), lists], ["id", "shingles"])
 
-    return words.map_texts(docs, "text", f"id {kind}, shingles array<bigint>", listed).dropDuplicates(["id"])
+    return words.map_texts(docs, "text", f"id {kind}, shingles array<bigint>", listed)
+
+
+def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``, and a few others, without moving any text.
+
+    A Bloom filter of at most ``FILTER_SLOTS`` rows goes to the documents. With far more ids than it
+    is made for, it lets more of the others pass, but never holds one of ``ids`` back.
+    """
+    code = F.xxhash64("id")
+    slot = F.pmod(code, F.lit(FILTER_SLOTS)).alias("slot")
+    bits = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(id), {at}) & 63 as int))") for at in (40, 46, 52)]
+    marks = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    seen = ids.select(slot, marks.alias("marks")).groupBy("slot").agg(F.bit_or("marks").alias("seen"))
+    marked = docs.select("*", slot, marks.alias("marks")).join(F.broadcast(seen), "slot")
+    return marked.where(F.col("marks").bitwiseAND(F.col("seen")) == F.col("marks")).select(docs.columns)
 
 
 def _buckets(prints: DataFrame) -> DataFrame:

@@ -72,3 +72,13 @@ def test_no_rows_null_ids_and_repeated_rows(spark):
     assert nd.near_duplicates(docs.limit(0)).collect() == []
     got = sorted(tuple(r) for r in nd.near_duplicates(docs).collect())
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_text_filter_holds_no_wanted_id_back(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id", "cast(id as string) as text")
+    wanted = spark.range(0, 3000, 7)
+    passed = nd._probably_in(docs, wanted)
+    assert wanted.join(passed, "id", "left_anti").isEmpty()
+    assert passed.columns == docs.columns and passed.count() < 450
+    monkeypatch.setattr(nd, "FILTER_SLOTS", 2)
+    assert wanted.join(nd._probably_in(docs, wanted), "id", "left_anti").isEmpty()
