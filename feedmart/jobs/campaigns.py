@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions import repair
+from feedmart.jobs import feeds
 from feedmart.operators.deliveries import current_rows, delivered_periods
 from feedmart.operators.layout import col
 from feedmart.operators.lookups import bounded_broadcast, broadcast_limit
@@ -128,3 +129,8 @@ def asset_code_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("eventcount"), F.lit(0)).cast("bigint").alias("events"),
     )
+
+
+def gated_download_load(spark: SparkSession, root: str) -> DataFrame:
+    """The history of gated-content downloads after loading every period, topic ids without their node prefix."""
+    return feeds.gated_download_load(Tables(spark, root).table("gated_download_feed"), spark)

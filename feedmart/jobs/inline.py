@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.jobs import feeds
 from feedmart.operators import layout as L
 from feedmart.operators.deliveries import current_rows, delivered_periods
 from feedmart.operators.layout import col
@@ -112,3 +113,10 @@ def injection_url_history(spark: SparkSession, root: str) -> DataFrame:
         "mfr_name", "ClearMfPn", F.col(PERIOD).cast("int"), "Sponsor", "access_country_name",
         "requested_language", "partner_name", "Url", "template", F.col("inj").cast("bigint"),
     )
+
+
+def vendor_quarterly_load(spark: SparkSession, root: str) -> DataFrame:
+    """The history of a vendor's quarterly rows for USA and Canada, with the attributes of its catalogue."""
+    tables = Tables(spark, root)
+    catalogue = tables.table("vendor_catalog_map").withColumnsRenamed({"model_no": "Model #", "business_unit": "Business unit"})
+    return feeds.vendor_quarterly_load(tables.table("vendor_quarterly_feed"), catalogue, spark)

@@ -10,6 +10,7 @@ from pathlib import Path
 TABLES = (
     "commerce_feed", "campaign_event_feed", "asset_event_feed", "inline_extract", "injection_url_feed",
     "partner_map", "product_map", "geo_map", "locale_map", "price_map", "campaign_topic_map", "asset_code_map",
+    "gated_download_feed", "vendor_quarterly_feed", "vendor_catalog_map",
 )
 
 
