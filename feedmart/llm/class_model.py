@@ -1,18 +1,17 @@
 """Class-based bigram language model (Brown and others, 1992) with exchange clustering.
 
 A word's probability is that of its class after the class before it, times that of the word in its
-class. Frequent words are clustered by themselves. Rarer words are clustered in groups with the same
-ending, so that every word has a class without a lookup in the whole vocabulary.
-
-Texts are read in a few passes, each a distributed count:
-
-1. the vocabulary: every word of the training texts with its count;
-2. how often each clustered unit stands next to the most frequent words, from which units with like
-   neighbours get first classes; then, for each round of exchange clustering, how often it stands
-   next to each class, from which units move to the class that predicts them best. The number of
-   these counts is bounded;
-3. class bigrams, and then the scores. Counts of frequent words go along to the tasks; the other
-   words of a text meet the vocabulary in a join.
+class. Every word of the training texts has a class of its own choice, kept in a table of the whole
+vocabulary:
+
+1. the vocabulary: every word of the training texts with its count. The texts are then written once
+   as numbers of frequent words and hashes of the others;
+2. first classes for some frequent words, by the most frequent words next to them;
+3. exchange clustering: count how often each word stands next to each class, and let it move to the
+   class that predicts it best, until few words move. Classes of frequent words go along to the
+   tasks, those of other words meet their neighbours in a join; only sums by class are collected;
+4. the scores. Counts and classes of frequent words go along to the tasks; the other words of a text
+   meet the vocabulary in a join.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,12 +29,18 @@ from feedmart.llm import words
 from feedmart.session import run_dir, saved
 
 CLASSES = 32
-ROUNDS = 2
+# The classes, and the edge of a text.
+SIDE = CLASSES + 1
+# Clustering ends when a turn of all words moves a smaller share of them, or gains less (in natural
+# logarithms a word).
+FEW = 0.02
+LEAST_GAIN = 0.002
 # The most frequent words, next to which first classes are told apart.
 ANCHORS = 64
-CLUSTERED = 1 << 12
+# Words with a first class; the others take theirs in the first turn.
+SEEDS = 1 << 12
 ENDINGS = 1 << 12
-# Words whose counts are sent to every task: 12 bytes each.
+# Words whose counts and classes are sent to every task: 20 bytes each.
 FREQUENT = 1 << 18
 # The end of a text counts as a word; no word hashes to this number by more than chance.
 END = np.uint64(0x5DEECE66D1234567)
@@ -42,12 +48,11 @@ END = np.uint64(0x5DEECE66D1234567)
 
 @dataclass
 class Lookup:
-    """Frequent words in the order of their hashes, with count, ending and clustered unit or -1."""
+    """Frequent words in the order of their hashes, with count and rank."""
 
     word: np.ndarray
     count: np.ndarray
-    ending: np.ndarray
-    unit: np.ndarray
+    rank: np.ndarray
 
     def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of each word, and whether it is there."""
@@ -68,21 +73,6 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, ending, np.repeat(np.arange(cut.rows), n + 1)
 
 
-def _units(column: pa.Array, known: Lookup) -> tuple[np.ndarray, ...]:
-    """Words of a column with their unit, row, index among the frequent words, and whether there."""
-    word, ending, row = _tokens(column)
-    at, there = known.find(word)
-    unit = np.where(there, known.unit[at], -1)
-    return word, np.where(unit >= 0, unit, CLUSTERED + ending), row, at, there
-
-
-def _previous(classes: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The class before each word; a text begins after the end of another."""
-    before = np.r_[CLASSES, classes[:-1]]
-    before[np.r_[True, row[1:] != row[:-1]]] = CLASSES
-    return before
-
-
 def vocabulary(texts: DataFrame, text: str) -> DataFrame:
     """``word`` (hash), ``ending`` and count ``n`` of every word in the texts."""
 
@@ -113,31 +103,68 @@ def _rows(word: np.ndarray, ending: np.ndarray, n: np.ndarray) -> pa.RecordBatch
 
 
 def _frequent(vocab: DataFrame) -> Lookup:
-    """The most frequent words, at most ``FREQUENT``; the first ``CLUSTERED`` are units of their own."""
+    """The most frequent words, at most ``FREQUENT``."""
     top = vocab.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     word = top.column("word").to_numpy().view(np.uint64)
-    count, unit = top.column("n").to_numpy(), np.where(np.arange(len(word)) < CLUSTERED, np.arange(len(word)), -1)
     if not len(word):
-        return Lookup(np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, -1))
+        return Lookup(np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64))
     order = np.argsort(word)
-    return Lookup(word[order], count[order], top.column("ending").to_numpy()[order], unit[order])
+    return Lookup(word[order], top.column("n").to_numpy()[order], order)
+
+
+def _lists(row: np.ndarray, rows: int, *values: np.ndarray) -> list[pa.ListArray]:
+    """Values in the order of their rows as a list for each row."""
+    edge = pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32))
+    return [pa.ListArray.from_arrays(edge, pa.array(x)) for x in values]
+
+
+def _numbered(texts: DataFrame, known: Lookup) -> DataFrame:
+    """Each text as ``at``, the index of every frequent word or -1, and ``rare``, the other words."""
 
+    def number(piece: pa.RecordBatch) -> pa.RecordBatch:
+        word, _, row = _tokens(piece.column("text"))
+        at, there = known.find(word)
+        (numbers,) = _lists(row, piece.num_rows, np.where(there, at, -1).astype(np.int32))
+        (rare,) = _lists(row[~there], piece.num_rows, word[~there].view(np.int64))
+        return pa.RecordBatch.from_arrays([numbers, rare], ["at", "rare"])
 
-def _counted(texts: DataFrame, text: str, cells: int, code) -> np.ndarray:
-    """Sum ``code(column)``, an array of cell numbers, over all texts; ``cells`` bounds the result."""
+    return words.map_texts(texts.select("text"), "text", "at array<int>, rare array<bigint>", number)
+
+
+def _beside(batch: pa.RecordBatch, groups: np.ndarray, edge: int) -> tuple[np.ndarray, ...]:
+    """Index of each word of numbered texts, and the groups before and after it; -1 is unknown."""
+    at, length = batch.column("at").flatten().to_numpy(), pc.list_value_length(batch.column("at")).to_numpy()
+    own = np.where(at >= 0, groups[at], -1)
+    last = np.cumsum(length) - 1
+    before, after = np.r_[edge, own[:-1]][: len(own)], np.r_[own[1:], edge][: len(own)]
+    before[last - length + 1], after[last] = edge, edge
+    return at, before, after
+
+
+def _seed_classes(numbered: DataFrame, known: Lookup) -> np.ndarray:
+    """First classes of the ``SEEDS`` most frequent words; -1 for the others."""
+    side, seeds = ANCHORS + 2, min(SEEDS, len(known.word))
+    anchors = np.minimum(known.rank, ANCHORS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(seeds * 2 * side, np.int64)
         for batch in batches:
-            for piece in words.pieces(batch, text):
-                total += np.bincount(code(piece.column(text)), minlength=cells)
+            at, before, after = _beside(batch, anchors, ANCHORS + 1)
+            # Words that are not frequent are no anchors either.
+            before, after = np.where(before < 0, ANCHORS, before), np.where(after < 0, ANCHORS, after)
+            rank = np.where(at >= 0, known.rank[at], seeds)
+            own = rank < seeds
+            place = rank[own] * 2 * side
+            total += np.bincount(np.r_[place + before[own], place + side + after[own]], minlength=len(total))
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
 
-    summed = texts.select(text).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(cells, np.int64)
-    out[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
-    return out
+    summed = numbered.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    near = np.zeros(seeds * 2 * side)
+    near[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
+    near = near.reshape(seeds, 2, side)
+    found = first_classes(near[:, 0], near[:, 1])
+    return np.where(known.rank < seeds, found[np.minimum(known.rank, seeds - 1)], -1)
 
 
 def first_classes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -163,23 +190,127 @@ def first_classes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return classes
 
 
-def exchange(classes: np.ndarray, left: np.ndarray, right: np.ndarray, turn: int) -> np.ndarray:
-    """Move units to the class that makes their neighbours and themselves most probable.
+def _neighbours(numbered: DataFrame, known: Lookup, classes: np.ndarray, table: DataFrame) -> DataFrame:
+    """``word`` and ``near``: how often each class stands before it and after it.
 
-    ``left[u, c]`` and ``right[u, c]`` count the words of class ``c`` before and after unit ``u``; the
-    last class is the end of a text. Every second unit moves in a turn, so that neighbours don't
-    trade places.
+    ``near`` holds 128 times the count plus the class, to which ``SIDE`` is added for words after.
+    """
+
+    def by_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(known.word) * 2 * SIDE, np.int32)
+        for batch in batches:
+            at, before, after = _beside(batch, classes, CLASSES)
+            rare = batch.column("rare").flatten().to_numpy()
+            for cell, seen in ((before, before >= 0), (after + SIDE, after >= 0)):
+                own = seen & (at >= 0)
+                np.add.at(total, at[own].astype(np.int64) * 2 * SIDE + cell[own], 1)
+                other = seen[at < 0]
+                yield cells(rare[other], cell[at < 0][other], np.ones(other.sum(), np.int64))
+        found = np.flatnonzero(total)
+        for k in range(0, len(found), 1 << 17):
+            place = found[k : k + (1 << 17)]
+            yield cells(known.word[place // (2 * SIDE)].view(np.int64), place % (2 * SIDE), total[place].astype(np.int64))
+
+    def cells(word: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(cell.astype(np.int32)), pa.array(n)], ["word", "cell", "n"])
+
+    def by_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, before, after = _beside(batch, np.zeros(len(known.word), np.int8), 1)
+            word = known.word[at].view(np.int64)
+            word[at < 0] = batch.column("rare").flatten().to_numpy()
+            left, right = np.flatnonzero(before < 0), np.flatnonzero(after < 0)
+            arrays = np.r_[word[left - 1], word[right + 1]], np.r_[word[left], word[right]], np.repeat([0, SIDE], [len(left), len(right)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["rare", "word", "side"])
+
+    rare = table.where("at < 0 and class >= 0").select(F.col("word").alias("rare"), "class")
+    told = numbered.mapInArrow(by_rare, "rare bigint, word bigint, side int").join(rare, "rare")
+    told = told.select("word", (F.col("side") + F.col("class")).alias("cell"), F.lit(1).cast("long").alias("n"))
+    counts = numbered.mapInArrow(by_frequent, "word bigint, cell int, n bigint").union(told)
+    counts = counts.groupBy("word", "cell").agg(F.sum("n").alias("n"))
+    return counts.groupBy("word").agg(F.collect_list(F.col("n") * 128 + F.col("cell")).alias("near"))
+
+
+def exchange(classes: np.ndarray, near: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The class of each word that makes its neighbours and itself most probable.
+
+    ``near[w, c]`` counts the words of class ``c`` before word ``w``, and from ``SIDE`` on those after
+    it; the last class of each side is the edge of a text. ``sums`` has these counts for each class.
     """
-    member = np.zeros((len(classes), CLASSES))
-    member[np.arange(len(classes)), classes] = 1
-    own = left.sum(axis=1, keepdims=True)
-    after = left.T @ member + 0.5
-    before = right.T @ member + 0.5
-    gain = left @ np.log(after / after.sum(axis=1, keepdims=True)) + right @ np.log(before / before.sum(axis=0))
-    # A unit's share of a class that it joins is taken of the class with the unit.
-    gain -= own * np.log(own.T @ member + own * (1 - member) + 1)
-    move = (np.arange(len(classes)) + turn) % 2 == 0
-    return np.where(move & (own[:, 0] > 0), gain.argmax(axis=1), classes)
+    after, before = sums[:, :SIDE].T + 0.5, sums[:, SIDE:].T + 0.5
+    own = near[:, :SIDE].sum(axis=1, keepdims=True)
+    gain = near[:, :SIDE] @ np.log(after / after.sum(axis=1, keepdims=True)) + near[:, SIDE:] @ np.log(before / before.sum(axis=0))
+    # A word's share of a class that it joins is taken of the class with the word.
+    gain -= own * np.log(sums[:, :SIDE].sum(axis=1) + own * (classes[:, None] != np.arange(CLASSES)) + 1)
+    return gain.argmax(axis=1)
+
+
+def _moved(near: DataFrame, sums: np.ndarray, turn: int) -> DataFrame:
+    """The vocabulary with new classes. Half of the words move in a turn, the others in the next, so
+    that neighbours don't trade places; words without a class take one in any turn."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 1 << 14):
+                batch = whole.slice(k, 1 << 14)
+                lists = batch.column("near")
+                value = lists.flatten().to_numpy()
+                row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+                counts = np.zeros((batch.num_rows, 2 * SIDE))
+                counts[row, value % 128] = value // 128
+                word, old = batch.column("word").to_numpy(), batch.column("class").to_numpy()
+                free = (old < 0) | ((word >> (turn // 2 % 32)) + turn & 1 == 0)
+                new = np.where(free, exchange(old, counts, sums), old).astype(np.int32)
+                arrays = [*(batch.column(c) for c in ("word", "ending", "n", "at")), pa.array(new), pa.array(new != old)]
+                yield pa.RecordBatch.from_arrays(arrays, ["word", "ending", "n", "at", "class", "moved"])
+
+    return near.mapInArrow(move, "word bigint, ending bigint, n bigint, at int, class int, moved boolean")
+
+
+def _fit(sums: np.ndarray) -> float:
+    """Mean log probability of the training words under their classes, but for a constant."""
+    pairs = sums[:, :SIDE]
+    log = lambda x: x * np.log(np.maximum(x, 1))
+    return (log(pairs).sum() - log(pairs.sum(axis=0)).sum() - log(pairs.sum(axis=1)).sum()) / max(pairs.sum(), 1)
+
+
+def word_classes(texts: DataFrame, vocab: DataFrame, known: Lookup, folder: str) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Cluster the whole vocabulary.
+
+    Returns it with a ``class`` for every word, the classes of the frequent words, and how often each
+    class (the last is the start of a text) comes before each class.
+    """
+    numbered = saved(_numbered(texts, known), folder, "numbered")
+    classes = _seed_classes(numbered, known)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, there = known.find(batch.column("word").to_numpy().view(np.uint64))
+            arrays = [pa.array(np.where(there, x, -1).astype(np.int32)) for x in (at, classes[at])]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "ending", "n")), *arrays], ["word", "ending", "n", "at", "class"])
+
+    table = saved(vocab.select("word", "ending", "n").mapInArrow(start, "word bigint, ending bigint, n bigint, at int, class int"), folder, "classes")
+    fits, moved, turn = [], [], 0
+    while True:
+        near = table.join(_neighbours(numbered, known, classes, table), "word", "left").persist()
+        cells = near.where("class >= 0").select("class", F.explode("near").alias("x"))
+        cells = cells.groupBy("class", (F.col("x") % 128).alias("cell")).agg(F.sum(F.expr("x div 128")).alias("n")).toArrow()
+        sums = np.zeros((CLASSES, 2 * SIDE))
+        sums[cells.column("class").to_numpy(), cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+        fits.append(_fit(sums))
+        # The first turn gives classes to words that had none; two more reconsider every word.
+        if turn > 2 and (sum(moved[-2:]) < FEW or fits[-1] - fits[-3] < LEAST_GAIN):
+            near.unpersist()
+            return table, classes, sums[:, :SIDE].T
+        table = saved(_moved(near, sums, turn), folder, f"classes-{turn}")
+        near.unpersist()
+        # Spark drops a turn's shuffle files only once the driver has collected its garbage.
+        near = cells = None
+        table.sparkSession.sparkContext._jvm.System.gc()
+        moved.append(table.agg(F.coalesce(F.avg(F.col("moved").cast("int")), F.lit(0.0))).first()[0])
+        top = table.where("at >= 0").select("at", "class").toArrow()
+        classes[top.column("at").to_numpy()] = top.column("class").to_numpy()
+        table, turn = table.drop("moved"), turn + 1
 
 
 def score_texts(docs: DataFrame, train: str = "true", id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,9 +319,9 @@ def score_texts(docs: DataFrame, train: str = "true", id: str = "doc_id", text:
     Words are compared with A-Z in lower case; every text, null and empty ones too, ends with one end
     token. Returns a row per input row: ``id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (log10 probability under add-one smoothed
-    unigrams) and ``score`` (under the class model). Unknown words share, in each class, the
-    probability that words seen once have there (Good and Turing). Without training rows all words are
-    unknown.
+    unigrams) and ``score`` (under the class model). Unknown words take the class that most words seen
+    once with the same ending have, and share, in each class, the probability that words seen once
+    have there (Good and Turing). Without training rows all words are unknown.
     """
     folder = run_dir(docs.sparkSession, "class-model")
     docs = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
@@ -199,100 +330,92 @@ def score_texts(docs: DataFrame, train: str = "true", id: str = "doc_id", text:
     known = _frequent(vocab)
     totals = vocab.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
 
-    side = CLASSES + 1
-    anchors = np.minimum(np.arange(CLUSTERED + ENDINGS), ANCHORS)
-    classes = first_classes(*_contexts(texts, known, anchors, ANCHORS + 1))
-    for turn in range(ROUNDS):
-        classes = exchange(classes, *_contexts(texts, known, classes, CLASSES), turn)
-    bigrams = _counted(texts, "text", side * CLASSES, lambda column: _class_bigrams(column, known, classes))
-    follow = bigrams.reshape(side, CLASSES) + 1e-3
+    table, classes, bigrams = word_classes(texts, vocab, known, folder)
+    follow = bigrams + 1e-3
     follow = np.log10(follow / follow.sum(axis=1, keepdims=True))
-    emit = _emissions(vocab, known, classes)
+    emit = _emissions(table)
 
     scored = saved(_partly_scored(docs, known, classes, follow, emit, totals), folder, "partly-scored")
-    return _with_rare_words(scored, vocab, emit, totals).withColumnRenamed("id", id)
-
-
-def _contexts(texts: DataFrame, known: Lookup, groups: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each unit has a unit of each group before it and after it; the text's edge is last."""
-    units, side = len(groups), count + 1
-
-    def code(column: pa.Array) -> np.ndarray:
-        _, unit, row, *_ = _units(column, known)
-        own = groups[unit]
-        edge = row[1:] != row[:-1]
-        before = np.where(np.r_[True, edge], count, np.r_[0, own[:-1]])
-        after = np.where(np.r_[edge, True], count, np.r_[own[1:], 0])
-        return np.r_[unit * side + before, (units + unit) * side + after]
-
-    left, right = _counted(texts, "text", 2 * units * side, code).reshape(2, units, side).astype(float)
-    return left, right
-
-
-def _class_bigrams(column: pa.Array, known: Lookup, classes: np.ndarray) -> np.ndarray:
-    _, unit, row, *_ = _units(column, known)
-    return _previous(classes[unit], row) * CLASSES + classes[unit]
+    return _with_rare_words(scored, table, follow, emit, totals).withColumnRenamed("id", id)
 
 
 @dataclass
 class Emissions:
-    """For each class, log10 of one count's share, and of the share of all unknown words."""
+    """For each class, log10 of one count's share, and of the share of all unknown words; for each
+    ending, the class of unknown words."""
 
     share: np.ndarray
     unknown: np.ndarray
+    unseen: np.ndarray
 
 
-def _emissions(vocab: DataFrame, known: Lookup, classes: np.ndarray) -> Emissions:
+def _emissions(table: DataFrame) -> Emissions:
     """What a class gives to each count of a word, and to words it has never seen."""
-    endings = vocab.groupBy("ending").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).toArrow()
-    group = classes[CLUSTERED + endings.column("ending").to_numpy()]
-    own = known.unit >= 0
-    size, once = np.zeros(CLASSES), np.zeros(CLASSES)
-    for total, by_ending, by_word in (
-        (size, endings.column("n").to_numpy(), known.count), (once, endings.column("once").to_numpy(), known.count == 1)
-    ):
-        np.add.at(total, group, by_ending)
-        # Clustered words count for their own class, not for that of their ending.
-        np.subtract.at(total, classes[CLUSTERED + known.ending[own]], by_word[own])
-        np.add.at(total, classes[known.unit[own]], by_word[own])
+    found = table.groupBy("class", "ending").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).toArrow()
+    own, ending = found.column("class").to_numpy(), found.column("ending").to_numpy()
+    size, once = (np.bincount(own, weights=found.column(c).to_numpy(), minlength=CLASSES) for c in ("n", "once"))
+    by_ending = np.zeros((ENDINGS, CLASSES))
+    by_ending[ending, own] = found.column("once").to_numpy()
+    # An ending that no word seen once has goes by all words seen once.
+    unseen = (by_ending + once / (once.sum() + 1)).argmax(axis=1)
     unknown = np.clip((once + 0.5) / (size + 1), 1e-6, 0.5)
-    return Emissions(np.log10((1 - unknown) / np.maximum(size, 1)), np.log10(unknown))
+    return Emissions(np.log10((1 - unknown) / np.maximum(size, 1)), np.log10(unknown), unseen)
 
 
 def _partly_scored(docs: DataFrame, known: Lookup, classes: np.ndarray, follow: np.ndarray, emit: Emissions, totals: Row) -> DataFrame:
-    """Scores of each text without the emissions of its rare words, which are listed with class."""
+    """Scores of each text without its rare words, which are listed with their place.
+
+    The place holds the word's ending and the classes before and after it, each plus one; zero stands
+    for another rare word or none.
+    """
     base = np.log10(totals.tokens + totals.types + 1)
 
     def score(piece: pa.RecordBatch) -> pa.RecordBatch:
-        word, unit, row, at, there = _units(piece.column("text"), known)
-        rows, own = piece.num_rows, classes[unit]
+        word, ending, row = _tokens(piece.column("text"))
+        at, there = known.find(word)
+        rows, own = piece.num_rows, np.where(there, classes[at], -1)
+        edge = row[1:] != row[:-1]
+        before = np.where(np.r_[True, edge], CLASSES, np.r_[0, own[:-1]][: len(own)]) if len(own) else own
+        after = np.where(np.r_[edge, True], -1, np.r_[own[1:], 0][: len(own)]) if len(own) else own
         count = np.where(there, known.count[at], 1)
-        model = follow[_previous(own, row), own] + np.where(there, np.log10(np.maximum(count, 1)) + emit.share[own], 0)
+        model = np.where(there, np.log10(np.maximum(count, 1)) + emit.share[own], 0) + np.where(there & (before >= 0), follow[before, own], 0)
         plain = np.where(there, np.log10(count + 1), 0) - base
-        rare = np.flatnonzero(~there)
-        edge = np.searchsorted(row[rare], np.arange(rows + 1)).astype(np.int32)
-        listed = [pa.ListArray.from_arrays(pa.array(edge), pa.array(x)) for x in (word[rare].view(np.int64), own[rare].astype(np.int32))]
+        rare = ~there
+        place = ((ending * 64 + before + 1) * 64 + after + 1)[rare].astype(np.int32)
+        listed = _lists(row[rare], rows, word[rare].view(np.int64), place)
         sums = [np.bincount(row, weights=x, minlength=rows) for x in (plain, model)]
         tokens, seen = np.bincount(row, minlength=rows), np.bincount(row[there], minlength=rows)
         arrays = [piece.column("id"), piece.column("train"), pa.array(tokens), pa.array(seen), *map(pa.array, sums), *listed]
-        return pa.RecordBatch.from_arrays(arrays, ["id", "train", "n_tokens", "n_known", "base_score", "score", "rare", "class"])
+        return pa.RecordBatch.from_arrays(arrays, ["id", "train", "n_tokens", "n_known", "base_score", "score", "rare", "place"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, train boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>, class array<int>"
+    schema = f"id {kind}, train boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>, place array<int>"
     return words.map_texts(docs, "text", schema, score)
 
 
-def _with_rare_words(scored: DataFrame, vocab: DataFrame, emit: Emissions, totals: Row) -> DataFrame:
-    """Add what the rare words of each text contribute, once their counts are joined."""
+def _with_rare_words(scored: DataFrame, table: DataFrame, follow: np.ndarray, emit: Emissions, totals: Row) -> DataFrame:
+    """Add what the rare words of each text contribute, once their counts and classes are joined."""
     scored = scored.withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "class")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.class").alias("class"))
-    rare = rare.groupBy("row", "word", "class").agg(F.count("*").alias("times")).join(vocab.select("word", "n"), "word", "left")
-    share, unknown = (F.get(F.array(*map(F.lit, x.tolist())), F.col("class")) for x in (emit.share, emit.unknown))
-    found = F.when(F.col("n").isNull(), unknown).otherwise(F.log10("n") + share)
-    sums = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"), F.sum(F.col("times") * found).alias("more_score"),
-    )
+    rare = scored.select("row", F.posexplode(F.arrays_zip("rare", "place")).alias("k", "x")).select("row", "k", F.col("x.rare").alias("word"), F.col("x.place").alias("place"))
+    rare = rare.join(table.where("at < 0").select("word", "n", "class"), "word", "left")
+    found = F.struct("k", "place", F.coalesce("class", F.lit(-1)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
+    rare = rare.groupBy("row").agg(F.sort_array(F.collect_list(found)).alias("x"))
+    rare = rare.select("row", *(F.col(f"x.{c}").alias(c) for c in ("place", "class", "n")))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("n")).to_numpy())
+            place, own, n = (batch.column(c).flatten().to_numpy() for c in ("place", "class", "n"))
+            own = np.where(own < 0, emit.unseen[place >> 12], own)
+            before, after = (place >> 6 & 63) - 1, (place & 63) - 1
+            before = np.where(before < 0, np.r_[0, own[:-1]][: len(own)], before)
+            model = follow[before, own] + np.where(after < 0, 0, follow[own, after])
+            model += np.where(n > 0, np.log10(np.maximum(n, 1)) + emit.share[own], emit.unknown[own])
+            sums = [np.bincount(row, weights=x, minlength=batch.num_rows) for x in (n > 0, np.log10(n + 1), model)]
+            arrays = [batch.column("row"), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+            yield pa.RecordBatch.from_arrays(arrays, ["row", "more_known", "more_base", "more_score"])
+
+    sums = rare.mapInArrow(add, "row bigint, more_known bigint, more_base double, more_score double")
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return scored.join(sums, "row", "left").select(
         "id", (~F.col("train")).alias("held_out"), "n_tokens", plus("n_known", "more_known"),

@@ -51,6 +51,20 @@ def test_probabilities_of_one_step_sum_to_at_most_one(spark):
     assert sum(10 ** got[i] for i in (3, 4, 5, 6, 7)) <= 1 + 1e-9
 
 
+@pytest.mark.parametrize("frequent", [1 << 18, 4500])
+def test_words_beyond_the_most_frequent_have_classes_of_their_own(spark, monkeypatch, frequent):
+    """Made-up texts take turns between two kinds of words; all words end alike, so only neighbours tell."""
+    monkeypatch.setattr(class_model, "FREQUENT", frequent)
+    rng = random.Random(2)
+    kinds = [[f"{kind}{i}xx" for i in range(3000)] for kind in "pq"]
+    texts = [" ".join(rng.choice(kinds[k % 2]) for k in range(40)) for _ in range(2000)]
+    odd = [" ".join(rng.choice(kinds[0]) for _ in range(40)) for _ in range(50)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *odd])], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score / r.n_tokens for r in class_model.score_texts(docs, "doc_id < 1900").collect()}
+    usual, unusual = (sum(got[i] for i in ids) / len(ids) for ids in (range(1900, 2000), range(2000, 2050)))
+    assert usual > -math.log10(3000) - 0.15 and unusual < usual - 0.8
+
+
 def test_no_training_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = sorted(class_model.score_texts(docs, "false").collect())
