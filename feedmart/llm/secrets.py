@@ -1,7 +1,7 @@
 """Secrets in text: fixed patterns, and literals that source or configuration gives to telling names.
 
 The lexer reads assignments as they are written in shell, INI, YAML, JSON and common programming
-languages: a name, one of ``= : := =>``, and a value made of quoted strings, bare literals and names
+languages: a name, perhaps its type, one of ``= : := =>``, and a value made of quoted strings, bare literals and names
 of earlier variables, joined by ``+``. A variable carries its literals along to where it is used, so
 ``part = "Zk3"`` and ``api_secret = part`` mark the literal in the first line. Every literal is then
 scored by the name it ends up in and by how random it looks.
@@ -41,8 +41,19 @@ SENSITIVE = {
 PLACEHOLDERS = ("example", "changeme", "change_me", "placeholder", "your", "xxxx", "****", "todo", "none", "null", "redacted")
 LEAST_SCORE = 5
 
+# A name, and the sign after it if one follows. Every name is read once, so that a scan takes linear
+# time. Between name and sign may stand the end of a subscript, and a type: after a colon, or as in Go.
+# With a type, a bare value needs blanks around the sign: ``key: abc=def`` has no type.
 ASSIGNMENT = re.compile(
-    r"""(?a)(?P<quote>["']?)(?<![\w$])(?P<name>[$@]?[A-Za-z_][\w.-]{0,80})(?P=quote)[ \t]{0,20}(?::=|=>|=(?!=)|:(?![/:]))[ \t]{0,20}(?=["'\w$+/{])"""
+    r"""(?ax)(?P<var>(?<=\bvar[ \t]))?(?<![\w$])(?P<name>[$@]?[A-Za-z_][\w.-]*+)
+    (?P<sign>(?P<quote>["']?)(?:[ \t]*+\])?+(?:
+        (?:
+            [?!]?[ \t]*+:[ \t]*+(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+|\*)*+[A-Za-z_](?:[\w.]|::)*+
+            (?:[\[<][^\n=:;(){}]*+(?:::[^\n=:;(){}]*+)*+)?+[?!]?(?:[ \t]*+\|[ \t]*+[\w.\[\]]++)*+
+            |[ \t]++(?:\*|\[\d*+\])*+(?:(?:string|byte|rune|any)\b|(?(var)[A-Za-z_][\w.]*+|(?!)))
+        )[ \t]*+(?:(?<=[ \t])=(?=[ \t])|=(?=[ \t]*+[rbuf]{0,2}["']))
+        |[ \t]*+(?::=|=>|=(?!=)|:(?![/:]))
+    )[ \t]*+(?=["'\w$+/{]))?"""
 )
 VALUE = re.compile(
     r"""(?a)(?:[rbuf]{0,2}"(?P<double>(?:[^"\\\n]|\\.)*)"|[rbuf]{0,2}'(?P<single>(?:[^'\\\n]|\\.)*)'|\$?\{?(?P<bare>[\w$+/.=~@%!^*-]+)\}?)"""
@@ -80,6 +91,8 @@ def named_spans(text: str) -> Iterator[Span]:
     held: dict[str, list[tuple[int, int]]] = {}
     found = set()
     for m in ASSIGNMENT.finditer(text):
+        if m["sign"] is None or m["quote"] and text[m.start("name") - 1 : m.start("name")] != m["quote"]:
+            continue
         literals: list[tuple[int, int]] = []
         at = m.end()
         while v := VALUE.match(text, at):
