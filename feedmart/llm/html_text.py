@@ -2,8 +2,10 @@
 
 A page is a sequence of words and tags. Words score above zero and tags below, by weights learned
 from labelled pages; the stretch with the largest sum is the article (Pasternack and Roth, 2009), and
-a linear scan finds it. Parts that a page itself marks as something else (menus, footers, forms,
-scripts, adverts and so on) score by a weight of their own and never enter the text.
+a linear scan finds it. Short headlines, lists and closing lines at its ends score too little to be
+reached, so the rest of the element that holds the article is taken as well. Parts that a page itself
+marks as something else (menus, footers, forms, scripts, adverts and so on) score by a weight of their
+own and never enter the text.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ HIDDEN = frozenset("script style noscript template svg math iframe object canvas
 RAW = frozenset("script style noscript template iframe textarea title".split())
 # Elements that frame an article.
 FRAME = frozenset("nav header footer aside form menu dialog button fieldset".split())
+# Elements that can hold an article.
+HOLDER = frozenset("article main section div".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
@@ -45,13 +49,26 @@ NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""
 SPACE = re.compile(r"\s+")
 
 
+@dataclass(eq=False)
+class Element:
+    """An element that breaks the text, with the one around it."""
+
+    tag: str = ""
+    around: Element | None = None
+
+
 @dataclass
 class Block:
-    """Text between two breaks of a page, with what stands in front of it."""
+    """Text between two breaks of a page, with what stands in front of it and the element around it.
+
+    ``plain`` tells that some of the text is not in links.
+    """
 
     tags: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     framed: bool = False
+    element: Element = field(default_factory=Element)
+    plain: bool = False
 
     @property
     def text(self) -> str:
@@ -70,12 +87,15 @@ def _frames(tag: str, attributes: str) -> bool:
 def blocks(page: str) -> Iterator[Block]:
     """The page's blocks in order. Unclosed elements end with the element around them."""
     open_: list[tuple[str, bool]] = []
-    framed, now, at = 0, Block(), 0
+    framed, now, at, link = 0, Block(), 0, False
+    element = now.element
     while at < len(page):
         m = TOKEN.search(page, at)
         now.parts.append(page[at : m.start() if m else len(page)])
         if not m:
+            now.plain |= not link and not now.parts[-1].isspace()
             break
+        now.plain |= not link and not now.parts[-1].isspace() and now.parts[-1] != ""
         at = m.end()
         if not m["tag"]:
             continue
@@ -86,6 +106,7 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         if tag in INLINE and not (tag != "a" and _frames(tag, m["attributes"])):
             now.tags.append(m["close"] + tag)
+            link = not m["close"] if tag == "a" else link
             continue
         now.framed = framed > 0
         yield now
@@ -94,12 +115,17 @@ def blocks(page: str) -> Iterator[Block]:
             depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == tag), None)
             if depth is not None:
                 framed -= sum(f for _, f in open_[depth:])
+                for _ in open_[depth:]:
+                    element = element.around
                 del open_[depth:]
         elif tag not in VOID and not m["attributes"].endswith("/"):
             if tag == "p" and open_ and open_[-1][0] == "p":
                 framed -= open_.pop()[1]
+                element = element.around
             open_.append((tag, frame := _frames(tag, m["attributes"])))
             framed += frame
+            element = Element(tag, element)
+        now.element = element
     now.framed = framed > 0
     yield now
 
@@ -115,8 +141,9 @@ WORD, FRAMED = "word", "framed word"
 
 
 def features(block: Block) -> Iterable[str]:
-    """What a block scores by: its tags, and its words by whether the page sets them apart."""
-    return chain(block.tags, [FRAMED if block.framed else WORD] * len(block.text.split()))
+    """What a block scores by: its tags and words, or only its words if the page sets it apart."""
+    n = len(block.text.split())
+    return [FRAMED] * n if block.framed else chain(block.tags, [WORD] * n)
 
 
 def learn_weights(pages: DataFrame, page: str = "html", text: str = "text") -> Weights:
@@ -149,7 +176,10 @@ DEFAULT_WEIGHTS: Weights = {
 
 
 def main_text(page: str, weights: Weights = DEFAULT_WEIGHTS) -> str:
-    """The blocks of the highest-scoring stretch, one a line, without those set apart by the page."""
+    """The blocks of the highest-scoring stretch and of the element that holds it, one a line.
+
+    Blocks set apart by the page are left out, and so are those beyond the stretch that are only links.
+    """
     found = [b for b in blocks(page)]
     best = total = 0.0
     start, span = 0, (0, 0)
@@ -159,7 +189,30 @@ def main_text(page: str, weights: Weights = DEFAULT_WEIGHTS) -> str:
             total, start = 0.0, k + 1
         elif total >= best:
             best, span = total, (start, k + 1)
-    return "\n".join(t for b in found[slice(*span)] if not b.framed and (t := b.text))
+    held = _held(found, span)
+    return "\n".join(
+        t for k, b in enumerate(found) if not b.framed and (span[0] <= k < span[1] or b.plain and b.element in held) and (t := b.text)
+    )
+
+
+def _held(found: list[Block], span: tuple[int, int]) -> set[Element]:
+    """The innermost element with most words of the stretch, or the article around it, and all within."""
+    size = {b.element: 0 for b in found}
+    for b in found[slice(*span)]:
+        size[b.element] += 0 if b.framed else len(b.text.split())
+    most = sum(size.values()) / 2
+    for e in reversed(size):
+        if e.around in size:
+            size[e.around] += size[e]
+    home = next((e for e in reversed(size) if e.tag in HOLDER and size[e] > most), None)
+    around = home
+    while around and around.tag != "article":
+        around = around.around
+    held = {around or home} - {None}
+    for e in size:
+        if e.around in held:
+            held.add(e)
+    return held
 
 
 def extract_text(page: Column, weights: Weights = DEFAULT_WEIGHTS) -> Column:

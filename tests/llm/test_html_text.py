@@ -19,6 +19,11 @@ STORY = "This is the story that the page tells at some length, with many words i
     (f"<p>un<b>closed</b> <i>tag {STORY}", f"unclosed tag {STORY}"),
     ("<p>1 < 2 and <p>3 > 2", "1 < 2 and\n3 > 2"),
     (f"<ul><li>{STORY}</li><li>{STORY}</li></ul><div class=\"cookie-notice\">{STORY}</div>", f"{STORY}\n{STORY}"),
+    (f"<article><h1>Short headline here</h1><div class=share><a>A</a><a>B</a><a>C</a></div><p>{STORY}</p></article>", f"Short headline here\n{STORY}"),
+    (f"<article><p>{STORY}</p><ul class=related>{'<li><a href=x>Other story</a></li>' * 9}</ul><p>The end.</p></article>", f"{STORY}\nThe end."),
+    (f"<div><a href=x>Home</a></div><div><p>{STORY}</p><ul><li>Salt</li><li>Red wine</li></ul></div><div>Imprint</div>", f"{STORY}\nSalt\nRed wine"),
+    (f"<article><h1>Title</h1><aside>{STORY * 20}</aside><section><p>{STORY}</p></section></article>", f"Title\n{STORY}"),
+    (f"<div><ul><li><a>Home</a></li><li><a>News</a></li></ul><p>{STORY}</p></div>", STORY),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
