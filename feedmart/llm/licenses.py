@@ -19,27 +19,105 @@ SHINGLE = 3
 CONTAINED = 0.8
 BANDS = 16
 
-# Short notices by which common licenses are applied to a work.
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The standard file headers of a GNU license, with and without later versions, and a short form."""
+    start = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    by = "as published by the Free Software Foundation"
+    return [
+        *(f"This {work} {start} {name} {by}; either version {version} of the License, or (at your option) any later version." for work in ("program", "library")),
+        *(f"This {work} {start} {name} {by}; version {version} of the License." for work in ("program", "library")),
+        f"This program {start} {name} version {version} {by}.",
+        f"This work is licensed under the GNU {name}, version {version}.",
+    ]
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    return [
+        f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"You accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License",
+    ]
+
+
+# Notices by which common licenses are applied to a work, and sentences that tell their full texts
+# apart. Full texts of the GNU, Apache and Mozilla licenses hold the notice itself. Licenses with like
+# wording all have to be here, so that the best match is the right one.
 NOTICES = {
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
+    "Artistic-1.0": [
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright Holder maintains some "
+        "semblance of artistic control over the development of the package",
+    ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": [
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+        "covered by this license",
+    ],
+    "CC-BY": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "the person associating CC0 with a Work, to the extent that he or she is an owner of Copyright and Related Rights in the Work, voluntarily elects to apply CC0",
+    ],
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",
+        "Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution",
+        "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+    ],
+    **{
+        f"GFDL-{version}": [
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, "
+            f"Version {version} or any later version published by the Free Software Foundation"
+        ]
+        for version in ("1.1", "1.2", "1.3")
+    },
+    "GPL-1.0": [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "by the Free Software Foundation; either version 1, or (at your option) any later version.",
+    ],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": [
+        f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies."
+        for both in ("and/or", "and")
+    ],
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": [
+        *_gnu("Lesser General Public License", "3"),
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License",
     ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
+    "MPL-1.1": [
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in '
+        "compliance with the License.",
+    ],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software.",
+    ],
     "all-rights-reserved": ["All rights reserved."],
 }
 

@@ -22,6 +22,37 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     assert license_notices(docs.limit(0)).collect() == []
 
 
+def test_standard_headers_are_told_from_their_neighbours(spark):
+    gnu = """
+     * {0} is free software{1} you can redistribute it and/or modify
+     * it under the terms of the GNU {2} as published by
+     * the Free Software Foundation{3} either version {4} of the License, or
+     * (at your option) any later version.
+     *
+     * {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+     * implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU {2} for more details."""
+    versions = {
+        "GPL-2.0": ("General Public License", "2"), "GPL-3.0": ("General Public License", "3"),
+        "AGPL-3.0": ("Affero General Public License", "3"), "LGPL-2.0": ("Library General Public License", "2"),
+        "LGPL-2.1": ("Lesser General Public License", "2.1"), "LGPL-3.0": ("Lesser General Public License", "3"),
+    }
+    rows = [
+        (name, gnu.format(work, *marks[:1], license, *marks[1:], version))
+        for name, (license, version) in versions.items() for work in ("This program", "This library", "Foo") for marks in (";;", ":,")
+    ]
+    rows += [
+        ("MPL-2.0", "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed"),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the "
+         "above\ncopyright notice and this permission notice appear in all copies."),
+        ("EPL-2.0", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish"),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("CC-BY-NC-SA", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in license_notices(docs).collect()) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_place_and_partial_notices(spark):
     notice = "one two three four five six seven eight nine ten eleven twelve"
     docs = [(1, "x y " + notice), (2, notice.replace("one", "zero")), (3, notice.replace("six", "6")), (4, notice[: len(notice) // 2])]
