@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.class_model import score_texts
+from feedmart.llm.exact_duplicates import exact_duplicates
+from feedmart.llm.filter_audit import basic_failures, filter_interactions
 from feedmart.llm.html_text import extract_text
 from feedmart.llm.languages import identify_languages, learn_texts
 from feedmart.llm.licenses import license_notices
@@ -101,3 +103,14 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document."""
     return license_notices(table(spark, folder, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five plain filters removes from every source, in all orders."""
+    verdicts = basic_failures(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_interactions(verdicts, "ABCDE", ["good", "toxic"], separator="")
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A-Z."""
+    return exact_duplicates(table(spark, folder, "documents"))
