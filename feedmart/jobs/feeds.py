@@ -20,6 +20,7 @@ from feedmart.operators.layout import col
 from feedmart.plans import inline, injection, runner
 from feedmart.plans.runner import FeedStore
 from feedmart.session import run_dir
+from feedmart.sources.history import PeriodTable
 from feedmart.sources.tables import Tables
 
 PERIOD = "load_period"
@@ -59,10 +60,11 @@ def os_campaign_joined(feed: DataFrame, tables: Tables) -> DataFrame:
 def os_campaign_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> tuple[DataFrame, DataFrame]:
     """OS campaign: stage, raw history and BI table; returns (history, missing-partner audit)."""
     store = _store(tables.spark, "os_campaign", store)
-    joined = os_campaign_joined(feed, tables)
-    runner.load(store, inline.os_stage(joined), delivered_periods(feed), bi_view=inline.os_bi)
-    history = L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.OS_STAGE_LAYOUT])
-    return history, inline.os_audit(joined)
+    joined, periods = os_campaign_joined(feed, tables), delivered_periods(feed)
+    runner.load(store, inline.os_stage(joined), periods, bi_view=inline.os_bi)
+    audit = PeriodTable(store.spark, f"{store.root}/missing_partners")
+    audit.replace_periods(inline.os_audit(joined), periods)
+    return L.project_layout(store.raw.read(), [(PERIOD, "int"), *inline.OS_STAGE_LAYOUT]), audit.read()
 
 
 def os_campaign_bi_history(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
@@ -72,6 +74,17 @@ def os_campaign_bi_history(feed: DataFrame, tables: Tables, store: FeedStore | N
     return inline.os_bi(history)
 
 
+def xis_injection_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
+    """Injected content: catalogue model, partner account; test-world and null partners leave the whole history."""
+    store = _store(tables.spark, "xis_injection", store)
+    cur, periods = current_rows_and_periods(feed)
+    rows = inline.xis_stage(cur, *tables.lookups("partner_map", "product_map"))
+    runner.load(
+        store, rows, periods, history_view=inline.xis_purge, bi_view=inline.xis_bi, export_history=True, purge=inline.xis_keep(),
+    )
+    return L.project_layout(inline.xis_purge(store.raw.read()), [(PERIOD, "int"), *inline.XIS_STAGE_LAYOUT])
+
+
 def ar_interaction_load(feed: DataFrame, tables: Tables, store: FeedStore | None = None) -> DataFrame:
     """AR interactions: region, category and model with defaults; BI history appended per period."""
     store = _store(tables.spark, "ar_interactions", store)

@@ -65,31 +65,15 @@ def inline_engagement_by_category(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def xis_stage_rows(tables: Tables) -> DataFrame:
-    return inline.xis_stage(inline_rows(tables), *tables.lookups("partner_map", "product_map"))
-
-
-def _xis_store(spark: SparkSession, tables: Tables) -> runner.FeedStore:
-    store = runner.FeedStore(spark, run_dir(spark, "xis_injection"))
-    stage_rows = xis_stage_rows(tables)
-    runner.load(
-        store, stage_rows, delivered_periods(tables.feed("inline_extract")),
-        history_view=inline.xis_purge, bi_view=inline.xis_bi, export_history=True,
-        purge=inline.xis_keep(),
-    )
-    return store
-
-
 def xis_injection_monthly_load(spark: SparkSession, root: str) -> DataFrame:
     """Injected-content loads of every period: stage files, raw history (purged), BI table."""
-    store = _xis_store(spark, Tables(spark, root))
-    return period_first(inline.xis_purge(store.raw.read()), inline.XIS_STAGE_LAYOUT)
+    tables = Tables(spark, root)
+    return feeds.xis_injection_load(tables.feed("inline_extract"), tables)
 
 
 def xis_injection_bi_history(spark: SparkSession, root: str) -> DataFrame:
     """The injected-content BI table derived from the purged raw history."""
-    store = _xis_store(spark, Tables(spark, root))
-    return period_first(inline.xis_bi(inline.xis_purge(store.raw.read())), inline.XIS_BI_LAYOUT)
+    return inline.xis_bi(xis_injection_monthly_load(spark, root))
 
 
 def url_stage_rows(tables: Tables) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,10 @@ from feedmart.jobs.quality import SchemaMismatch, require_schema
 from feedmart.operators.deliveries import FOLDER, TIME, current_rows_and_periods
 from feedmart.operators import layout as L
 from feedmart.operators.layout import col
+from feedmart.operators.lookups import Overrides, overridden
 from feedmart.plans import campaigns, commerce, injection, inline, runner
 from feedmart.plans.runner import FeedStore
-from feedmart.session import run_dir
+from feedmart.session import run_dir, saved
 from feedmart.sources import files
 from feedmart.sources.history import DeliveryLedger, PeriodTable
 from feedmart.sources.tables import Tables
@@ -43,6 +45,19 @@ class FeedLoad:
     measure: str
     lookups: tuple[str, ...]
     audit: Callable[[DataFrame], DataFrame] | None = None
+    override_key: str | None = None
+
+
+@dataclass(frozen=True)
+class Curation:
+    """What people add to a run by hand.
+
+    ``overrides`` holds, by feed, values forced for listed subscribers (see ``lookups.overridden``);
+    ``sponsor`` is the campaign sponsor named in the asset dashboard.
+    """
+
+    overrides: Mapping[str, Overrides] = field(default_factory=dict)
+    sponsor: str = ""
 
 
 def _commerce(rows: DataFrame, t: Tables) -> DataFrame:
@@ -68,9 +83,9 @@ def _urls(rows: DataFrame, t: Tables) -> DataFrame:
 # The monthly loads, in run order.
 LOADS: tuple[FeedLoad, ...] = (
     FeedLoad("commerce_feed", _commerce, commerce.bi, "Logos Served",
-             ("partner_map", "locale_map", "geo_map", "price_map"), commerce.audit),
+             ("partner_map", "locale_map", "geo_map", "price_map"), commerce.audit, "SubscriberId"),
     FeedLoad("campaign_event_feed", _events, campaigns.event_bi, "Impressions",
-             ("campaign_topic_map", "geo_map", "partner_map"), campaigns.event_audit),
+             ("campaign_topic_map", "geo_map", "partner_map"), campaigns.event_audit, "SubscriberId"),
     FeedLoad("asset_event_feed", _assets, campaigns.asset_bi, "eventcount", ("campaign_topic_map", "asset_code_map")),
     FeedLoad("inline_extract", _inline, inline.inline_bi, "Impressions", ("partner_map", "product_map", "geo_map")),
     FeedLoad("injection_url_feed", _urls, None, "inj", ()),
@@ -97,19 +112,29 @@ EXPORT_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {"asset_event_feed":
 
 def _load_feed(
     tables: Tables, store: FeedStore, load: FeedLoad, folders: list[str] | None, export: bool = False,
-    stage_files: bool = True,
+    stage_files: bool = True, curation: Curation = Curation(),
+) -> list[int]:
+    """Write one feed's outputs for the given folders (all when ``None``); return the periods written."""
+    feed = _feed_frame(tables, load)
+    if folders is not None:
+        feed = feed.filter(F.col(FOLDER).isin(folders))
+    return load_feed(tables, store, load, feed, export, stage_files, curation)
+
+
+def load_feed(
+    tables: Tables, store: FeedStore, load: FeedLoad, feed: DataFrame, export: bool = False,
+    stage_files: bool = True, curation: Curation = Curation(),
 ) -> list[int]:
-    """Write one feed's outputs for the given folders (all when ``None``); return the periods written.
+    """Write the outputs of the deliveries in ``feed``; return the periods written.
 
     ``export`` also writes the whole raw history as a spreadsheet working copy; ``stage_files``
     writes the tab-separated stage hand-off of each period.
     """
-    feed = _feed_frame(tables, load)
-    if folders is not None:
-        feed = feed.filter(F.col(FOLDER).isin(folders))
     rows, periods = current_rows_and_periods(feed)
     if not periods:
         return []
+    if load.override_key:
+        rows = overridden(rows, load.override_key, curation.overrides.get(load.feed))
     stage_rows = load.stage(rows, tables)
     if load.audit is not None and stage_files:
         PeriodTable(store.spark, f"{store.root}/missing_partners").replace_periods(load.audit(rows), periods)
@@ -119,8 +144,9 @@ def _load_feed(
             files.export_csv(store.raw.read().drop(*injection.ORDER), store.history_export_path)
         return periods
     restate = campaigns.restate_history if load.feed == "campaign_event_feed" else None
+    own = partial(load.bi, sponsor=curation.sponsor) if load.feed == "asset_event_feed" else load.bi
     runner.load(
-        store, stage_rows, periods, bi_own=load.bi, bi_publish=restate,
+        store, stage_rows, periods, bi_own=own, bi_publish=restate,
         export_history=export, history_view=EXPORT_VIEWS.get(load.feed), write_stage_files=stage_files,
     )
     return periods
@@ -161,7 +187,7 @@ def feed_history_backfill(spark: SparkSession, root: str, out: str | None = None
 
 
 def monthly_run(
-    spark: SparkSession, root: str, run_date: dt.date, out: str, export: bool = True
+    spark: SparkSession, root: str, run_date: dt.date, out: str, export: bool = True, curation: Curation = Curation()
 ) -> DataFrame:
     """Resolve the period a run date reports and load every feed's drop for it.
 
@@ -180,7 +206,7 @@ def monthly_run(
     for load in LOADS:
         store = FeedStore(spark, f"{base}/{load.feed}")
         try:
-            periods = _load_feed(tables, store, load, [period.folder], export=export)
+            periods = _load_feed(tables, store, load, [period.folder], export=export, curation=curation)
         except Exception as err:  # one feed's failure must not stop the others
             failures[load.feed] = err
             rows.append((load.feed, period.load_period, None))
@@ -225,23 +251,32 @@ def load_deliveries(
         .collect()
     )
     done = ledger.loaded(feed_name)
-    loaded = 0
-    for folder, us, _rows in pending:
-        if folder in done and done[folder] >= us:
-            continue
-        if limit is not None and loaded >= limit:
-            break
-        one = feed.filter((F.col(FOLDER) == folder) & (F.col(TIME) == F.timestamp_micros(F.lit(us))))
-        one = one.withColumn(PERIOD, F.lit(Period.from_folder(folder).load_period))
+    todo = []
+    for folder, us, rows in pending:
+        if done.get(folder, -1) < us and (limit is None or len(todo) < limit):
+            todo.append((folder, us, rows))
+            done[folder] = us
+    if not todo:
+        return 0
+    # The feed is read once and put down by delivery; each load then reads its own delivery alone.
+    staged = f"{run_dir(spark, 'deliveries')}/{feed_name}"
+    _of_deliveries(feed, todo).write.partitionBy("delivery").parquet(staged)
+    for place, (folder, us, _rows) in enumerate(todo):
         period = Period.from_folder(folder).load_period
+        one = spark.read.schema(feed.schema).parquet(f"{staged}/delivery={place}").withColumn(PERIOD, F.lit(period))
         if load.feed == "injection_url_feed":
             injection.load_urls(store, load.stage(one, tables), [period], stage_files=False)
         else:
             store.raw.replace_period(load.stage(one, tables), period)
-        ledger.record(feed_name, folder, us, Period.from_folder(folder).load_period, _rows)
-        done[folder] = us
-        loaded += 1
-    return loaded
+        ledger.record(feed_name, folder, us, period, _rows)
+    return len(todo)
+
+
+def _of_deliveries(feed: DataFrame, todo: list[tuple[str, int, int]]) -> DataFrame:
+    """Rows of the listed deliveries, with the delivery's place in the list as ``delivery``."""
+    places = feed.sparkSession.createDataFrame([(f, us, i) for i, (f, us, _) in enumerate(todo)], "__folder string, __us bigint, delivery int")
+    same = (feed[FOLDER] == places["__folder"]) & (F.unix_micros(feed[TIME]) == places["__us"])
+    return feed.join(F.broadcast(places), same).drop("__folder", "__us")
 
 
 def redelivery_summary(store: FeedStore, ledger: DeliveryLedger, feed_name: str = "commerce_feed") -> DataFrame:

@@ -20,7 +20,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.layout import col
+from feedmart.functions.repair import override_by_key
+from feedmart.operators.layout import col, with_exact
 
 BROADCAST_ROWS_CONF = "feedmart.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -92,3 +93,26 @@ def enrich(
     cond = left_key.eqNullSafe(right[tmp]) if null_safe else (left_key == right[tmp])
     joined = df.join(right, cond, "left")
     return joined.drop(right[tmp])
+
+
+Overrides = DataFrame | Mapping[str, Mapping[str, str]] | None
+
+
+def overridden(df: DataFrame, key: str, rules: Overrides) -> DataFrame:
+    """Force column values for listed key values, even over values that are there.
+
+    ``rules`` maps key values to ``{column: value}``, or is a table of any length that has the key
+    and, under the names of ``df``, the columns to set. A null there sets nothing, nor does a null key.
+    A key listed twice takes the smallest value of each column.
+    """
+    if not isinstance(rules, DataFrame):
+        return override_by_key(df, key, rules)
+    names = [c for c in rules.columns if c != key]
+    unknown = [c for c in names if c not in df.columns]
+    if unknown:
+        raise ValueError(f"overrides for columns that the frame doesn't have: {unknown}")
+    once = rules.filter(col(key).isNotNull()).groupBy(col(key).alias("__override_key"))
+    forced = bounded_broadcast(once.agg(*[F.min(col(c)).alias(f"__override_{c}") for c in names]))
+    joined = df.join(forced, df[key] == forced["__override_key"], "left")
+    changed = with_exact(joined, {c: F.coalesce(col(f"__override_{c}"), col(c)) for c in names})
+    return changed.select(*[col(c) for c in df.columns])

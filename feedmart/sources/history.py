@@ -42,8 +42,9 @@ class PeriodTable:
 
     def replace_period(self, rows: DataFrame, period: int) -> None:
         """Replace one period with ``rows`` (which may be empty)."""
-        body = rows.filter(F.col(PERIOD) == F.lit(int(period))).drop(PERIOD) if PERIOD in rows.columns else rows
-        body.write.mode("overwrite").parquet(self.partition_path(period))
+        own = F.lit(int(period))
+        body = rows.filter(F.col(PERIOD) == own) if PERIOD in rows.columns else rows.withColumn(PERIOD, own)
+        self.replace_periods(body, [period])
 
     def replace_periods(self, rows: DataFrame, periods: Iterable[int] | None = None) -> None:
         """Replace every period present in ``rows`` in one job.
@@ -70,7 +71,7 @@ class PeriodTable:
         found = _observed(counts, rows) if wanted else {}
         for p in wanted:
             if not found.get(f"p{p}"):
-                self.replace_period(rows.limit(0), p)
+                rows.drop(PERIOD).limit(0).write.mode("overwrite").parquet(self.partition_path(p))
 
     def periods(self) -> list[int]:
         """Periods that hold rows."""
