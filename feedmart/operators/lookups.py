@@ -50,10 +50,10 @@ def bounded_broadcast(df: DataFrame, small: bool | None = None) -> DataFrame:
 class Lookup:
     """A lookup table with its broadcast decision, made once."""
 
-    def __init__(self, name: str, df: DataFrame):
+    def __init__(self, name: str, df: DataFrame, small: bool | None = None):
         self.name = name
         self.df = df
-        self._small: bool | None = None
+        self._small = small
 
     @property
     def small(self) -> bool:

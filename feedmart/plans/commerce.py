@@ -12,7 +12,7 @@ shuffle, one pipelined stage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,8 +130,9 @@ def stage(
     overrides: Mapping[str, Mapping[str, str]] | None = None,
     *,
     lenient_prices: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The commerce stage rows (``load_period`` plus the report layout)."""
+    """The commerce stage rows (``load_period`` plus the report layout); ``keep`` names feed columns to add."""
     df = repair.override_by_key(feed, "SubscriberId", overrides)
     df = filters.require_value(df, "partner")
     df = filters.exclude_prefix(df, "partner", filters.INTERNAL_PREFIXES)
@@ -160,7 +161,7 @@ def stage(
     })
     df = L.rename_columns(df, RENAMES)
     df = L.with_exact(df, {"Month": text.guard_text(col("Month"), "formula")})
-    return L.project_layout(df, [(PERIOD, "int"), *STAGE_LAYOUT])
+    return L.project_layout(df, [(PERIOD, "int"), *STAGE_LAYOUT, *((c, df.schema[c].dataType.simpleString()) for c in keep)])
 
 
 def bi(stage_rows: DataFrame) -> DataFrame:
