@@ -68,15 +68,16 @@ def load(
     per period); ``bi_view`` maps the whole raw history to the published
     BI table; ``bi_publish`` restates a separate BI history as a whole
     before it is published; ``history_view`` is applied to the raw history before it is
-    exported or viewed (a purge or a spreadsheet guard). An export is one CSV
-    in ordered parts, the first with byte-order mark and header.
+    exported or viewed (a purge or a spreadsheet guard). An export is one CSV in parts by
+    period, of which only those that changed are written.
     ``purge`` removes rows failing it from the whole raw history, old
     periods included, rewriting only the periods that hold such rows.
     """
     periods = [int(p) for p in periods]
     store.raw.replace_periods(stage_rows, periods)
+    changed = set(periods)
     if purge is not None:
-        store.raw.purge(purge, f"{store.root}/_purge/{uuid.uuid4().hex[:12]}")
+        changed |= set(store.raw.purge(purge, f"{store.root}/_purge/{uuid.uuid4().hex[:12]}"))
     history = store.raw.read()
     written = history.filter(F.col(PERIOD).isin(periods))
     if write_stage_files:
@@ -88,8 +89,8 @@ def load(
         bi = store.bi.read()
         if bi_publish is not None:
             bi = bi_publish(bi)
-        files.publish_bi(bi, store.bi_export_path)
+        files.publish_bi(bi, store.bi_export_path, changed)
     if bi_view is not None:
-        files.publish_bi(bi_view(history), store.bi_export_path)
+        files.publish_bi(bi_view(history), store.bi_export_path, changed)
     if export_history:
-        files.export_csv(history, store.history_export_path)
+        files.export_periods(history, store.history_export_path, changed)

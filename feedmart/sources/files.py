@@ -9,14 +9,16 @@ doubled quotes inside quoted fields, empty text written as nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from feedmart.operators.layout import col
 
 BOM = "\ufeff"
+PERIOD = "load_period"
 # Tokens the extract tool writes for a missing value. Only these become
 # null; any other text, including "NA" (North America), is kept.
 DEFAULT_NA_TOKENS = ("",)
@@ -121,10 +123,59 @@ def export_csv(df: DataFrame, path: str) -> None:
     joined in the order of their names are one CSV, however large. They are
     written in parallel; ``read_export`` reads them back.
     """
-    header = df.sparkSession.createDataFrame([(BOM + _csv_line(df.columns),)], "value string").coalesce(1)
+    _header(df).unionAll(df.select(_record(df.columns))).write.mode("overwrite").text(path)
+
+
+def _header(df: DataFrame) -> DataFrame:
+    return df.sparkSession.createDataFrame([(BOM + _csv_line(df.columns),)], "value string").coalesce(1)
+
+
+def _record(columns: Sequence[str]) -> Column:
+    """A row as one line of CSV, in the column ``value``."""
     options = {k: v for k, v in _WRITE_OPTIONS.items() if k != "encoding"}
-    row = F.struct(*[col(c).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    header.unionAll(df.select(F.to_csv(row, options).alias("value"))).write.mode("overwrite").text(path)
+    return F.to_csv(F.struct(*[col(c).alias(f"c{i}") for i, c in enumerate(columns)]), options).alias("value")
+
+
+def export_periods(history: DataFrame, path: str, periods: Iterable[int]) -> None:
+    """Write some periods of ``history`` as parts of one UTF-8 CSV with byte-order mark.
+
+    ``_header`` holds the mark and the header, and each period has a folder of its own, so that
+    ``cat _header/part-* load_period=*/part-*`` is one CSV in the order of periods. Only the folders of
+    ``periods`` are written, each swapped in when its rows are complete; a failed run leaves the export
+    as it was. When the columns have changed, all periods are written anew. ``load_period`` comes first.
+    """
+    spark, path = history.sparkSession, path.rstrip("/")
+    history = history.select(col(PERIOD), *[col(c) for c in history.columns if c != PERIOD])
+    same = _exported_columns(spark, path) == history.columns
+    rows = history.filter(F.col(PERIOD).isin([int(p) for p in periods])) if same else history
+    filled = {r[0] for r in rows.select(PERIOD).distinct().collect()}
+    lines = rows.select(_record(history.columns), col(PERIOD)).hint("rebalance", col(PERIOD))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).text(path)
+    for p in sorted({int(p) for p in periods} - filled):
+        lines.select("value").limit(0).write.mode("overwrite").text(f"{path}/{PERIOD}={p}")
+    if not same:
+        _header(history).write.mode("overwrite").text(f"{path}/_header")
+
+
+def _exported_columns(spark: SparkSession, path: str) -> list[str] | None:
+    try:
+        return [c.lstrip(BOM) for c in _read_text_table(spark, f"{path}/_header/part-*", ",").columns]
+    except AnalysisException:
+        return None
+
+
+def read_periods(spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, na_tokens: Sequence[str] = DEFAULT_NA_TOKENS) -> DataFrame:
+    """Read what ``export_periods`` wrote, casting declared columns by name."""
+    columns = _exported_columns(spark, path.rstrip("/"))
+    if columns is None:
+        raise FileNotFoundError(f"no export by period: {path}")
+    return _cast_by_name(_records(spark, f"{path.rstrip('/')}/{PERIOD}=*", columns), {PERIOD: "int", **(schema or {})}, na_tokens)
+
+
+def _records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of CSV files without a header."""
+    reader = spark.read.schema(", ".join(f"`{c}` string" for c in columns))
+    return reader.options(header="false", multiLine="true", quote='"', escape='"', emptyValue="").csv(path)
 
 
 def _csv_line(values: Sequence[str]) -> str:
@@ -137,15 +188,14 @@ def read_export(
     """Read what ``export_csv`` wrote, casting declared columns by name."""
     first = f"{path.rstrip('/')}/part-00000*"
     columns = [c.lstrip(BOM) for c in _read_text_table(spark, first, ",").columns]
-    reader = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).options(header="false", multiLine="true", quote='"', escape='"', emptyValue="")
-    rows = reader.csv(path).where(~F.col("_metadata.file_name").startswith("part-00000"))
+    rows = _records(spark, path, columns).where(~F.col("_metadata.file_name").startswith("part-00000"))
     return _cast_by_name(rows, schema, na_tokens)
 
 
-def publish_bi(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Publish a BI table as CSV with byte-order mark, or as Parquet."""
+def publish_bi(df: DataFrame, path: str, periods: Iterable[int], fmt: str = "csv") -> None:
+    """Publish a BI table as CSV with byte-order mark, of which only ``periods`` change, or as Parquet."""
     if fmt == "csv":
-        export_csv(df, path)
+        export_periods(df, path, periods)
     elif fmt == "parquet":
         df.write.mode("overwrite").parquet(path)
     else:

@@ -19,7 +19,7 @@ that hold rows to remove.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -159,3 +159,8 @@ class DeliveryLedger:
     def record(self, feed: str, folder: str, time_us: int, period: int, rows: int) -> None:
         self.spark.createDataFrame([(feed, folder, int(time_us), int(period), int(rows))], self.SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.path)
+
+    def record_all(self, feed: str, deliveries: Mapping[str, int]) -> None:
+        """Record the delivery times of many folders at once, without their row counts."""
+        rows = [(feed, folder, int(us), int(folder.split("-")[1]) * 100 + int(folder.split("-")[0]), None) for folder, us in deliveries.items()]
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

@@ -26,7 +26,7 @@ KEYS = (FOLDER, TIME, "campaignname")
 
 
 def feed_stream(spark: SparkSession, path: str, feed: str = "campaign_event_feed", files_per_batch: int | None = None) -> DataFrame:
-    """The feed's Parquet files as a stream, new ones included as they land."""
+    """The feed's Parquet files as a stream, new ones included as they land; ``path`` may be a pattern."""
     reader = spark.readStream.schema(declared_schema(feed))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,5 +61,5 @@ def campaign_totals(spark: SparkSession, table: str) -> DataFrame:
 def live_campaign_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals after the whole campaign feed has streamed in."""
     folder = run_dir(spark, "campaign-totals")
-    keep_totals(feed_stream(spark, f"{root}/campaign_event_feed.parquet"), f"{folder}/totals", f"{folder}/checkpoint").awaitTermination()
+    keep_totals(feed_stream(spark, f"{root}/campaign_event_feed.parquet*"), f"{folder}/totals", f"{folder}/checkpoint").awaitTermination()
     return campaign_totals(spark, f"{folder}/totals")

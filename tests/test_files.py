@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from feedmart.sources import files
 
 
@@ -121,3 +125,30 @@ def test_history_export_round_trips(spark, sf001, scratch):
     a, b = blank_as_null(orig), blank_as_null(back).select(*orig.columns)
     assert [f.dataType for f in a.schema.fields] == [f.dataType for f in b.schema.fields]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_export_by_period_rewrites_only_its_months(spark, scratch):
+    # Made-up rows with commas, quotes, line breaks, blanks and nothing.
+    odd = ['a, "b"\nc', " x ", None, ""]
+    rows = [(m, n, t) for m in (202401, 202402, 202403) for n, t in enumerate(odd)]
+    history = spark.createDataFrame(rows, "load_period int, n bigint, `a,b` string").select("n", "`a,b`", "load_period")
+    out = Path(scratch) / "export"
+    files.export_periods(history, str(out), [202401, 202402, 202403])
+    before = {p: p.stat().st_mtime_ns for p in out.rglob("part-*")}
+    changed = history.where("load_period <> 202402 or n = 0").where("load_period <> 202403")
+    files.export_periods(changed, str(out), [202402, 202403])
+    for p in before:
+        assert p.exists() == ("202401" in str(p) or "_header" in str(p))
+    assert all(p.stat().st_mtime_ns == before[p] for p in out.rglob("part-*") if p in before)
+
+    back = files.read_periods(spark, str(out), {"n": "bigint"})
+    want = [(m, n, t or None) for m, n, t in rows if m == 202401 or (m, n) == (202402, 0)]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
+    joined = b"".join(p.read_bytes() for d in sorted(out.iterdir()) if d.is_dir() for p in sorted(d.glob("part-*")))
+    text = joined.decode("utf-8-sig")
+    assert text.count(files.BOM) == 0 and text.count("load_period") == 1
+    assert len(list(csv.reader(io.StringIO(text)))) == 1 + len(want)
+
+    files.export_periods(changed.withColumn("more", F.lit(1)), str(out), [202402])
+    wider = files.read_periods(spark, str(out))
+    assert wider.columns == ["load_period", "n", "a,b", "more"] and wider.where("more = 1").count() == len(want)
