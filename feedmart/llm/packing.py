@@ -10,6 +10,8 @@ packing of its neighbour. A block's best packing wins.
 
 from __future__ import annotations
 
+import os
+import struct
 from functools import lru_cache
 from pathlib import Path
 
@@ -33,11 +35,17 @@ KNOWN_WORDS = 1_000_000
 
 @lru_cache(maxsize=1)
 def _tokenizer(spec: str):
+    # A task has one core; threads of the tokenizer would only get in each other's way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(spec), {}
 
 
+def pack_ids(*ids: int) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _encode(texts: list[str], spec: str) -> list[bytes]:
     """Ids of each text as little-endian 32-bit numbers.
 
@@ -47,7 +55,7 @@ def _encode(texts: list[str], spec: str) -> list[bytes]:
     tokenizer, known = _tokenizer(spec)
     split = [t.replace("\n", " ").split(" ") for t in texts]
     new = list({w for s in split for w in s}.difference(known))
-    ids = (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False))
+    ids = (pack_ids(*e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))
     own = dict(zip(new, ids, strict=True))
     if len(known) < KNOWN_WORDS:
         known.update(own)
@@ -69,7 +77,7 @@ def token_pieces(
     """
     spec = Path(tokenizer).read_text(encoding="utf-8")
     docs = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    last = np.array([end], "<u4").tobytes()
+    last = pack_ids(end)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("text").fill_null("").to_pylist()
@@ -149,15 +157,16 @@ def crossover(into: np.ndarray, source: np.ndarray, sizes: np.ndarray, capacity:
 def evolve(sizes: np.ndarray, elites: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
     """One island's epoch: start from the elites and best-fit packings, and return the best found."""
     rng = np.random.default_rng(seed)
-    group = list(elites)
+    group, least = list(elites), -(-int(sizes.sum()) // capacity)
     while len(group) < POPULATION:
+        if group and group[-1].max(initial=-1) + 1 <= least:
+            return group[-1]
         noise = rng.normal(0, 0.02 * capacity * len(group), len(sizes)) if group or seed % ISLANDS else 0
         order = np.argsort(-(sizes + noise), kind="stable")
         bins = np.empty(len(sizes), np.int64)
         bins[order] = best_fit(sizes[order].tolist(), [], capacity)
         group.append(bins)
     group.sort(key=lambda b: fitness(b, sizes), reverse=True)
-    least = -(-int(sizes.sum()) // capacity)
     for _ in range(GENERATIONS):
         if group[0].max(initial=-1) + 1 <= least:
             break

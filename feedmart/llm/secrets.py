@@ -35,7 +35,7 @@ KINDS = (*(kind for kind, *_ in FIXED), NAMED)
 SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3,
     "credentials": 3, "privatekey": 3, "accesskey": 3, "auth": 2, "bearer": 2, "signing": 2, "encryption": 2,
-    "private": 1, "access": 1, "client": 1, "api": 1, "key": 1, "salt": 1, "session": 1, "cookie": 1,
+    "pass": 3, "authorization": 3, "private": 1, "access": 1, "client": 1, "api": 1, "key": 1, "salt": 1, "session": 1, "cookie": 1,
 }
 # Values that stand for a secret to be filled in.
 PLACEHOLDERS = ("example", "changeme", "change_me", "placeholder", "your", "xxxx", "****", "todo", "none", "null", "redacted")
@@ -53,11 +53,18 @@ ASSIGNMENT = re.compile(
             |[ \t]++(?:\*|\[\d*+\])*+(?:(?:string|byte|rune|any)\b|(?(var)[A-Za-z_][\w.]*+|(?!)))
         )[ \t]*+(?:(?<=[ \t])=(?=[ \t])|=(?=[ \t]*+[rbuf]{0,2}["']))
         |[ \t]*+(?::=|=>|=(?!=)|:(?![/:]))
-    )[ \t]*+(?=["'\w$+/{]))?"""
+    )[ \t]*+(?=["'`\w$+/{]))?"""
 )
+# Quoted once or three times, in backticks, or bare; the scheme of an authorization header is no part of it.
+SCHEME = r"(?:(?i:bearer|basic)\x20++)?+"
 VALUE = re.compile(
-    r"""(?a)(?:[rbuf]{0,2}"(?P<double>(?:[^"\\\n]|\\.)*)"|[rbuf]{0,2}'(?P<single>(?:[^'\\\n]|\\.)*)'|\$?\{?(?P<bare>[\w$+/.=~@%!^*-]+)\}?)"""
+    rf"""(?ax)(?:[rbuf]{{0,2}}(?P<mark>\"{{3}}|'{{3}})(?P<block>[^"'\n]*+)(?P=mark)
+    |[rbuf]{{0,2}}"{SCHEME}(?P<double>(?:[^"\\\n]|\\.)*)"|[rbuf]{{0,2}}'{SCHEME}(?P<single>(?:[^'\\\n]|\\.)*)'
+    |`(?P<tick>[^`\n]*+)`|{SCHEME}\$?\{{?(?P<bare>[\w$+/.=~@%!^*-]+)\}}?)"""
 )
+KINDS_OF_VALUE = ("block", "double", "single", "tick", "bare")
+# An attribute such as ``response.headers.get``, which is no literal.
+ATTRIBUTE = re.compile(r"[a-z_]+(?:[A-Z][a-z]+)*(?:\.[a-z_]+(?:[A-Z][a-z]+)*)+")
 JOIN = re.compile(r"[ \t]*\+[ \t]*(?=[\"'\w$])")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -87,25 +94,43 @@ def randomness(literal: str) -> int:
 
 
 def named_spans(text: str) -> Iterator[Span]:
-    """Literals that reach a sensitive name, directly or through other variables."""
-    held: dict[str, list[tuple[int, int]]] = {}
+    """Literals that reach a sensitive name, directly or through other variables.
+
+    Each assignment keeps its own literals and the assignments that it takes over, not copies of theirs,
+    and is searched once for each higher weight; so long chains of sums take linear time and memory.
+    """
+    held: dict[str, int] = {}
+    own: list[list[tuple[int, int]]] = []
+    taken: list[list[int]] = []
+    searched: list[int] = []
     found = set()
     for m in ASSIGNMENT.finditer(text):
         if m["sign"] is None or m["quote"] and text[m.start("name") - 1 : m.start("name")] != m["quote"]:
             continue
         literals: list[tuple[int, int]] = []
+        others: list[int] = []
         at = m.end()
         while v := VALUE.match(text, at):
-            kind = v.lastgroup
-            known = held.get(v[kind].lstrip("$")) if kind == "bare" else None
-            literals += known if known is not None else [v.span(kind)] if kind else []
+            kind = next(k for k in KINDS_OF_VALUE if v[k] is not None)
+            if kind == "bare" and (known := held.get(v[kind].lstrip("$"))) is not None:
+                others.append(known)
+            elif kind != "bare" or not ATTRIBUTE.fullmatch(v[kind]):
+                literals.append(v.span(kind))
             if not (more := JOIN.match(text, v.end())):
                 break
             at = more.end()
-        held[m["name"].lstrip("$@")] = literals
+        held[m["name"].lstrip("$@")] = len(own)
+        own.append(literals)
+        taken.append(others)
+        searched.append(0)
         weight = sensitivity(m["name"])
-        if weight >= 2:
-            found.update(x for x in literals if (r := randomness(text[x[0] : x[1]])) and weight + r >= LEAST_SCORE)
+        reached = [len(own) - 1] if weight >= 2 else []
+        while reached:
+            k = reached.pop()
+            if searched[k] < weight:
+                searched[k] = weight
+                found.update(x for x in own[k] if (r := randomness(text[x[0] : x[1]])) and weight + r >= LEAST_SCORE)
+                reached += taken[k]
     return ((NAMED, a, b) for a, b in sorted(found))
 
 
