@@ -6,10 +6,12 @@ vocabulary:
 
 1. the vocabulary: every word of the training texts with its count. The texts are then written once
    as numbers of frequent words and hashes of the others;
-2. first classes for some frequent words, by the most frequent words next to them;
-3. exchange clustering: count how often each word stands next to each class, and let it move to the
-   class that predicts it best, until few words move. Classes of frequent words go along to the
-   tasks, those of other words meet their neighbours in a join; only sums by class are collected;
+2. exchange clustering of the most frequent words, the core: count how often each stands next to each
+   class, and let it move to the class that predicts it best, until few words move. They start from
+   classes told by the words around them;
+3. every other word takes the class that fits its own neighbours best: first by those in the core,
+   then by all frequent ones. A neighbour that is not frequent has no say in this, but counts in how
+   often classes follow each other;
 4. the scores. Counts and classes of frequent words go along to the tasks; the other words of a text
    meet the vocabulary in a join.
 """
@@ -31,17 +33,20 @@ from feedmart.session import run_dir, saved
 CLASSES = 32
 # The classes, and the edge of a text.
 SIDE = CLASSES + 1
-# Clustering ends when a turn of all words moves a smaller share of them, or gains less (in natural
+# The core is settled when two turns move a smaller share of its words, or gain less (in natural
 # logarithms a word).
 FEW = 0.02
 LEAST_GAIN = 0.002
 # The most frequent words, next to which first classes are told apart.
 ANCHORS = 64
-# Words with a first class; the others take theirs in the first turn.
-SEEDS = 1 << 12
+# The most frequent words, which settle first; all others then choose their class.
+CORE = 1 << 13
 ENDINGS = 1 << 12
 # Words whose counts and classes are sent to every task: 20 bytes each.
 FREQUENT = 1 << 18
+# Counts that a task holds before it passes them on.
+HELD = 1 << 22
+VOCABULARY = ["word", "ending", "n", "at", "class"]
 # The end of a text counts as a word; no word hashes to this number by more than chance.
 END = np.uint64(0x5DEECE66D1234567)
 
@@ -141,39 +146,38 @@ def _beside(batch: pa.RecordBatch, groups: np.ndarray, edge: int) -> tuple[np.nd
     return at, before, after
 
 
-def _seed_classes(numbered: DataFrame, known: Lookup) -> np.ndarray:
-    """First classes of the ``SEEDS`` most frequent words; -1 for the others."""
-    side, seeds = ANCHORS + 2, min(SEEDS, len(known.word))
-    anchors = np.minimum(known.rank, ANCHORS)
+def _around(numbered: DataFrame, known: Lookup, groups: np.ndarray, edge: int, units: int, other: int = -1) -> np.ndarray:
+    """How often each group stands before and after each of the ``units`` most frequent words.
+
+    ``groups`` holds the group of each frequent word, ``other`` that of all other words (-1: not counted)
+    and ``edge`` that of a text's ends. The result has ``units`` rows and two times ``edge + 1`` columns.
+    """
+    width = 2 * (edge + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(seeds * 2 * side, np.int64)
+        total = np.zeros(units * width, np.int64)
         for batch in batches:
-            at, before, after = _beside(batch, anchors, ANCHORS + 1)
-            # Words that are not frequent are no anchors either.
-            before, after = np.where(before < 0, ANCHORS, before), np.where(after < 0, ANCHORS, after)
-            rank = np.where(at >= 0, known.rank[at], seeds)
-            own = rank < seeds
-            place = rank[own] * 2 * side
-            total += np.bincount(np.r_[place + before[own], place + side + after[own]], minlength=len(total))
+            at, before, after = _beside(batch, groups, edge)
+            place = np.where(at >= 0, known.rank[at], units) * width
+            for group, shift in ((before, 0), (after, edge + 1)):
+                group = np.where(group < 0, other, group)
+                own = (place < len(total)) & (group >= 0)
+                total += np.bincount(place[own] + shift + group[own], minlength=len(total))
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
 
     summed = numbered.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    near = np.zeros(seeds * 2 * side)
+    near = np.zeros(units * width)
     near[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
-    near = near.reshape(seeds, 2, side)
-    found = first_classes(near[:, 0], near[:, 1])
-    return np.where(known.rank < seeds, found[np.minimum(known.rank, seeds - 1)], -1)
+    return near.reshape(units, width)
 
 
-def first_classes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def first_classes(near: np.ndarray) -> np.ndarray:
     """Group units by the frequent words around them.
 
     Each group starts from the unit that the groups so far describe worst; units then join the group
     that makes their neighbours most probable, and groups take on their members' neighbours.
     """
-    near = np.hstack([left, right])
     all_ = (near.sum(axis=0) + 1) / (near.sum() + near.shape[1])
     entropy = (near * np.log(np.maximum(near, 1) / np.maximum(near.sum(axis=1, keepdims=True), 1))).sum(axis=1)
     centres = [np.log(all_)]
@@ -190,47 +194,118 @@ def first_classes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _neighbours(numbered: DataFrame, known: Lookup, classes: np.ndarray, table: DataFrame) -> DataFrame:
-    """``word`` and ``near``: how often each class stands before it and after it.
+def _core_classes(numbered: DataFrame, known: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster the ``CORE`` most frequent words by exchange.
+
+    Returns the class of every frequent word, -1 outside the core, and how often each class stands
+    before and after the core words of each class.
+    """
+    core = min(CORE, len(known.word))
+    places = np.argsort(known.rank)[:core]
+    own = first_classes(_around(numbered, known, np.minimum(known.rank, ANCHORS), ANCHORS + 1, core, ANCHORS))
+    rng, fits, moved = np.random.default_rng(0), [], []
+    while True:
+        classes = np.full(len(known.word), -1)
+        classes[places] = own
+        near = _around(numbered, known, classes, CLASSES, core)
+        sums = np.zeros((CLASSES, 2 * SIDE))
+        np.add.at(sums, own, near)
+        fits.append(_fit(sums))
+        if len(fits) > 2 and (sum(moved[-2:]) < FEW or fits[-1] - fits[-3] < LEAST_GAIN):
+            return classes, sums
+        # Half of the words move in a turn, so that neighbours don't trade places.
+        new = np.where(rng.random(core) < 0.5, exchange(own, near, sums), own)
+        moved.append((new != own).mean())
+        own = new
+        # Spark drops a turn's shuffle files only once the driver has collected its garbage.
+        numbered.sparkSession.sparkContext._jvm.System.gc()
+
+
+def _neighbours(numbered: DataFrame, known: Lookup, classes: np.ndarray) -> DataFrame:
+    """``word`` and ``near`` of every word outside the core: how often each class stands before and after it.
 
     ``near`` holds 128 times the count plus the class, to which ``SIDE`` is added for words after.
+    Counts are added up within each task before they move.
     """
 
-    def by_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known.word) * 2 * SIDE, np.int32)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def merged() -> tuple[np.ndarray, ...]:
+            key, cell, n = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.lexsort((cell, key))
+            key, cell = key[order], cell[order]
+            first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (cell[1:] != cell[:-1])][: len(key)])
+            return key[first], cell[first], np.add.reduceat(n[order], first) if len(first) else n
+
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*map(pa.array, merged())], ["word", "cell", "n"])
+
         for batch in batches:
             at, before, after = _beside(batch, classes, CLASSES)
-            rare = batch.column("rare").flatten().to_numpy()
-            for cell, seen in ((before, before >= 0), (after + SIDE, after >= 0)):
-                own = seen & (at >= 0)
-                np.add.at(total, at[own].astype(np.int64) * 2 * SIDE + cell[own], 1)
-                other = seen[at < 0]
-                yield cells(rare[other], cell[at < 0][other], np.ones(other.sum(), np.int64))
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 1 << 17):
-            place = found[k : k + (1 << 17)]
-            yield cells(known.word[place // (2 * SIDE)].view(np.int64), place % (2 * SIDE), total[place].astype(np.int64))
-
-    def cells(word: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(cell.astype(np.int32)), pa.array(n)], ["word", "cell", "n"])
-
-    def by_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, before, after = _beside(batch, np.zeros(len(known.word), np.int8), 1)
             word = known.word[at].view(np.int64)
             word[at < 0] = batch.column("rare").flatten().to_numpy()
-            left, right = np.flatnonzero(before < 0), np.flatnonzero(after < 0)
-            arrays = np.r_[word[left - 1], word[right + 1]], np.r_[word[left], word[right]], np.repeat([0, SIDE], [len(left), len(right)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["rare", "word", "side"])
-
-    rare = table.where("at < 0 and class >= 0").select(F.col("word").alias("rare"), "class")
-    told = numbered.mapInArrow(by_rare, "rare bigint, word bigint, side int").join(rare, "rare")
-    told = told.select("word", (F.col("side") + F.col("class")).alias("cell"), F.lit(1).cast("long").alias("n"))
-    counts = numbered.mapInArrow(by_frequent, "word bigint, cell int, n bigint").union(told)
-    counts = counts.groupBy("word", "cell").agg(F.sum("n").alias("n"))
+            outer = (at < 0) | (known.rank[at] >= CORE)
+            for group, shift in ((before, 0), (after, SIDE)):
+                own = outer & (group >= 0)
+                held.append((word[own], (group[own] + shift).astype(np.int32), np.ones(own.sum(), np.int64)))
+            if sum(len(x[0]) for x in held) > HELD:
+                yield out()
+                held.clear()
+        if held:
+            yield out()
+
+    counts = numbered.mapInArrow(count, "word bigint, cell int, n bigint").groupBy("word", "cell").agg(F.sum("n").alias("n"))
     return counts.groupBy("word").agg(F.collect_list(F.col("n") * 128 + F.col("cell")).alias("near"))
 
 
+def _transitions(numbered: DataFrame, known: Lookup, classes: np.ndarray, table: DataFrame) -> np.ndarray:
+    """How often each class (the last is the start of a text) comes before each class.
+
+    Pairs of frequent words are counted where they stand; a word that is not frequent first meets its
+    class in a join.
+    """
+
+    def told(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        at, before, _ = _beside(batch, classes, CLASSES)
+        word = known.word[at].view(np.int64)
+        word[at < 0] = batch.column("rare").flatten().to_numpy()
+        return word, np.r_[0, word[:-1]][: len(word)], before, np.where(at >= 0, classes[at], -1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs with at most one unknown class, whose word is given; a known pair has its class in ``own``."""
+        total = np.zeros(SIDE * CLASSES, np.int64)
+        for batch in batches:
+            word, previous, before, own = told(batch)
+            both, left, right = (before >= 0) & (own >= 0), (before < 0) & (own >= 0), (before >= 0) & (own < 0)
+            total += np.bincount(before[both] * CLASSES + own[both], minlength=len(total))
+            rare = np.r_[word[right], previous[left]], np.r_[before[right], own[left] + SIDE].astype(np.int32)
+            yield rows(*rare, np.full(len(rare[0]), -1, np.int32), np.ones(len(rare[0]), np.int64))
+        cell = np.flatnonzero(total)
+        yield rows(np.zeros(len(cell), np.int64), (cell // CLASSES).astype(np.int32), (cell % CLASSES).astype(np.int32), total[cell])
+
+    def rows(*arrays: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["word", "cell", "own", "n"])
+
+    def unknown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, previous, before, own = told(batch)
+            both = (before < 0) & (own < 0)
+            yield pa.RecordBatch.from_arrays([pa.array(previous[both]), pa.array(word[both])], ["word", "next"])
+
+    counted = numbered.mapInArrow(count, "word bigint, cell int, own int, n bigint")
+    rare = table.where("at < 0").select("word", "class")
+    first = numbered.mapInArrow(unknown, "word bigint, next bigint").join(rare, "word").select(F.col("next").alias("word"), F.col("class").alias("cell"), F.lit(1).alias("n"))
+    joined = counted.where("own < 0").select("word", "cell", "n").union(first).join(rare, "word")
+    pairs = counted.where("own >= 0").select("cell", "own", "n").union(joined.select("cell", "class", "n"))
+    summed = pairs.groupBy("cell", "own").agg(F.sum("n").alias("n")).toArrow()
+    cell, own, n = (summed.column(c).to_numpy() for c in ("cell", "own", "n"))
+    out = np.zeros((SIDE, CLASSES))
+    before = cell < SIDE
+    np.add.at(out, (np.where(before, cell, own), np.where(before, own, cell - SIDE)), n)
+    return out
+
+
 def exchange(classes: np.ndarray, near: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """The class of each word that makes its neighbours and itself most probable.
 
@@ -245,11 +320,10 @@ def exchange(classes: np.ndarray, near: np.ndarray, sums: np.ndarray) -> np.ndar
     return gain.argmax(axis=1)
 
 
-def _moved(near: DataFrame, sums: np.ndarray, turn: int) -> DataFrame:
-    """The vocabulary with new classes. Half of the words move in a turn, the others in the next, so
-    that neighbours don't trade places; words without a class take one in any turn."""
+def _chosen(table: DataFrame, sums: np.ndarray) -> DataFrame:
+    """The vocabulary, where each word with ``near`` takes the class that fits its neighbours best."""
 
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for k in range(0, whole.num_rows, 1 << 14):
                 batch = whole.slice(k, 1 << 14)
@@ -258,13 +332,12 @@ def _moved(near: DataFrame, sums: np.ndarray, turn: int) -> DataFrame:
                 row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
                 counts = np.zeros((batch.num_rows, 2 * SIDE))
                 counts[row, value % 128] = value // 128
-                word, old = batch.column("word").to_numpy(), batch.column("class").to_numpy()
-                free = (old < 0) | ((word >> (turn // 2 % 32)) + turn & 1 == 0)
-                new = np.where(free, exchange(old, counts, sums), old).astype(np.int32)
-                arrays = [*(batch.column(c) for c in ("word", "ending", "n", "at")), pa.array(new), pa.array(new != old)]
-                yield pa.RecordBatch.from_arrays(arrays, ["word", "ending", "n", "at", "class", "moved"])
+                old = batch.column("class").to_numpy()
+                core = lists.is_null().to_numpy(zero_copy_only=False) & (old >= 0)
+                new = np.where(core, old, exchange(old, counts, sums)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in VOCABULARY[:-1]), pa.array(new)], VOCABULARY)
 
-    return near.mapInArrow(move, "word bigint, ending bigint, n bigint, at int, class int, moved boolean")
+    return table.mapInArrow(choose, "word bigint, ending bigint, n bigint, at int, class int")
 
 
 def _fit(sums: np.ndarray) -> float:
@@ -281,36 +354,22 @@ def word_classes(texts: DataFrame, vocab: DataFrame, known: Lookup, folder: str)
     class (the last is the start of a text) comes before each class.
     """
     numbered = saved(_numbered(texts, known), folder, "numbered")
-    classes = _seed_classes(numbered, known)
+    classes, sums = _core_classes(numbered, known)
+    for turn in range(2):  # by core neighbours, then by all frequent ones
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, there = known.find(batch.column("word").to_numpy().view(np.uint64))
-            arrays = [pa.array(np.where(there, x, -1).astype(np.int32)) for x in (at, classes[at])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "ending", "n")), *arrays], ["word", "ending", "n", "at", "class"])
+        def start(batches: Iterator[pa.RecordBatch], classes: np.ndarray = classes) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at, there = known.find(batch.column("word").to_numpy().view(np.uint64))
+                arrays = [pa.array(np.where(there, x, -1).astype(np.int32)) for x in (at, classes[at])]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in VOCABULARY[:3]), *arrays], VOCABULARY)
 
-    table = saved(vocab.select("word", "ending", "n").mapInArrow(start, "word bigint, ending bigint, n bigint, at int, class int"), folder, "classes")
-    fits, moved, turn = [], [], 0
-    while True:
-        near = table.join(_neighbours(numbered, known, classes, table), "word", "left").persist()
-        cells = near.where("class >= 0").select("class", F.explode("near").alias("x"))
-        cells = cells.groupBy("class", (F.col("x") % 128).alias("cell")).agg(F.sum(F.expr("x div 128")).alias("n")).toArrow()
-        sums = np.zeros((CLASSES, 2 * SIDE))
-        sums[cells.column("class").to_numpy(), cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-        fits.append(_fit(sums))
-        # The first turn gives classes to words that had none; two more reconsider every word.
-        if turn > 2 and (sum(moved[-2:]) < FEW or fits[-1] - fits[-3] < LEAST_GAIN):
-            near.unpersist()
-            return table, classes, sums[:, :SIDE].T
-        table = saved(_moved(near, sums, turn), folder, f"classes-{turn}")
-        near.unpersist()
-        # Spark drops a turn's shuffle files only once the driver has collected its garbage.
-        near = cells = None
-        table.sparkSession.sparkContext._jvm.System.gc()
-        moved.append(table.agg(F.coalesce(F.avg(F.col("moved").cast("int")), F.lit(0.0))).first()[0])
+        placed = vocab.select(VOCABULARY[:3]).mapInArrow(start, "word bigint, ending bigint, n bigint, at int, class int")
+        table = saved(_chosen(placed.join(_neighbours(numbered, known, classes), "word", "left"), sums), folder, f"classes-{turn}")
         top = table.where("at >= 0").select("at", "class").toArrow()
+        classes = classes.copy()
         classes[top.column("at").to_numpy()] = top.column("class").to_numpy()
-        table, turn = table.drop("moved"), turn + 1
+        numbered.sparkSession.sparkContext._jvm.System.gc()
+    return table, classes, _transitions(numbered, known, classes, table)
 
 
 def score_texts(docs: DataFrame, train: str = "true", id: str = "doc_id", text: str = "text") -> DataFrame:
