@@ -6,8 +6,8 @@ vocabulary:
 
 1. the vocabulary: every word of the training texts with its count. The texts are then written once
    as numbers of frequent words and hashes of the others;
-2. exchange clustering of the most frequent words, the core: count how often each stands next to each
-   class, and let it move to the class that predicts it best, until few words move. They start from
+2. exchange clustering of the most frequent words, the core, from a table of how often they follow each
+   other: each word moves to the class that predicts it best, until few words move. They start from
    classes told by the words around them;
 3. every other word takes the class that fits its own neighbours best: first by those in the core,
    then by all frequent ones. A neighbour that is not frequent has no say in this, but counts in how
@@ -30,17 +30,18 @@ from pyspark.sql import functions as F
 from feedmart.llm import words
 from feedmart.session import run_dir, saved
 
-CLASSES = 32
+# At most 62: two classes and an ending share a number in ``_partly_scored``.
+CLASSES = 20
 # The classes, and the edge of a text.
 SIDE = CLASSES + 1
 # The core is settled when two turns move a smaller share of its words, or gain less (in natural
 # logarithms a word).
-FEW = 0.02
-LEAST_GAIN = 0.002
+FEW = 0.002
+LEAST_GAIN = 0.0001
 # The most frequent words, next to which first classes are told apart.
 ANCHORS = 64
 # The most frequent words, which settle first; all others then choose their class.
-CORE = 1 << 13
+CORE = 1 << 11
 ENDINGS = 1 << 12
 # Words whose counts and classes are sent to every task: 20 bytes each.
 FREQUENT = 1 << 18
@@ -146,30 +147,37 @@ def _beside(batch: pa.RecordBatch, groups: np.ndarray, edge: int) -> tuple[np.nd
     return at, before, after
 
 
-def _around(numbered: DataFrame, known: Lookup, groups: np.ndarray, edge: int, units: int, other: int = -1) -> np.ndarray:
-    """How often each group stands before and after each of the ``units`` most frequent words.
+def _core_pairs(numbered: DataFrame, known: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word stands before and after each of the core's, by rank.
 
-    ``groups`` holds the group of each frequent word, ``other`` that of all other words (-1: not counted)
-    and ``edge`` that of a text's ends. The result has ``units`` rows and two times ``edge + 1`` columns.
+    Two more columns count words outside the core and the edges of texts. ``CORE`` bounds the table.
     """
-    width = 2 * (edge + 1)
+    core = min(CORE, len(known.word))
+    width, ranks = core + 2, np.minimum(known.rank, core)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(units * width, np.int64)
+        total = np.zeros(core * width, np.int64)
         for batch in batches:
-            at, before, after = _beside(batch, groups, edge)
-            place = np.where(at >= 0, known.rank[at], units) * width
-            for group, shift in ((before, 0), (after, edge + 1)):
-                group = np.where(group < 0, other, group)
-                own = (place < len(total)) & (group >= 0)
-                total += np.bincount(place[own] + shift + group[own], minlength=len(total))
+            at, before, _ = _beside(batch, ranks, core + 1)
+            own = np.where(at >= 0, ranks[at], core)
+            inside = own < core
+            place = own[inside] * width + np.where(before < 0, core, before)[inside]
+            cell, n = np.unique(place, return_counts=True)
+            total[cell] += n
         cell = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
-
-    summed = numbered.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    near = np.zeros(units * width)
-    near[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
-    return near.reshape(units, width)
+        yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(total[cell])], ["cell", "n"])
+
+    summed = numbered.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    before = np.zeros(core * width)
+    before[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
+    before = before.reshape(core, width)
+    after = np.zeros_like(before)
+    after[:, :core] = before[:, :core].T
+    places = np.argsort(known.rank)[:core]
+    last = known.word[places] == END
+    after[last, core + 1] = known.count[places][last]
+    after[:, core] = np.maximum(known.count[places] - after.sum(axis=1), 0)
+    return before, after
 
 
 def first_classes(near: np.ndarray) -> np.ndarray:
@@ -194,31 +202,28 @@ def first_classes(near: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _core_classes(numbered: DataFrame, known: Lookup) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the ``CORE`` most frequent words by exchange.
+def _core_classes(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster the core by exchange, from its table of pairs.
 
-    Returns the class of every frequent word, -1 outside the core, and how often each class stands
-    before and after the core words of each class.
+    Returns the class of each word, by rank, and how often each class stands before and after the
+    words of each class.
     """
-    core = min(CORE, len(known.word))
-    places = np.argsort(known.rank)[:core]
-    own = first_classes(_around(numbered, known, np.minimum(known.rank, ANCHORS), ANCHORS + 1, core, ANCHORS))
+    core, anchors = len(before), min(ANCHORS, len(before))
+    seen = [np.column_stack([x[:, :anchors], x[:, anchors:-1].sum(axis=1), x[:, -1]]) for x in (before, after)]
+    own = first_classes(np.hstack(seen))
     rng, fits, moved = np.random.default_rng(0), [], []
     while True:
-        classes = np.full(len(known.word), -1)
-        classes[places] = own
-        near = _around(numbered, known, classes, CLASSES, core)
-        sums = np.zeros((CLASSES, 2 * SIDE))
-        np.add.at(sums, own, near)
+        member = np.zeros((core, CLASSES))
+        member[np.arange(core), own] = 1
+        near = np.hstack([part for x in (before, after) for part in (x[:, :core] @ member, x[:, -1:])])
+        sums = member.T @ near
         fits.append(_fit(sums))
         if len(fits) > 2 and (sum(moved[-2:]) < FEW or fits[-1] - fits[-3] < LEAST_GAIN):
-            return classes, sums
+            return own, sums
         # Half of the words move in a turn, so that neighbours don't trade places.
         new = np.where(rng.random(core) < 0.5, exchange(own, near, sums), own)
         moved.append((new != own).mean())
         own = new
-        # Spark drops a turn's shuffle files only once the driver has collected its garbage.
-        numbered.sparkSession.sparkContext._jvm.System.gc()
 
 
 def _neighbours(numbered: DataFrame, known: Lookup, classes: np.ndarray) -> DataFrame:
@@ -354,7 +359,8 @@ def word_classes(texts: DataFrame, vocab: DataFrame, known: Lookup, folder: str)
     class (the last is the start of a text) comes before each class.
     """
     numbered = saved(_numbered(texts, known), folder, "numbered")
-    classes, sums = _core_classes(numbered, known)
+    core, sums = _core_classes(*_core_pairs(numbered, known))
+    classes = np.where(known.rank < len(core), core[np.minimum(known.rank, len(core) - 1)], -1)
     for turn in range(2):  # by core neighbours, then by all frequent ones
 
         def start(batches: Iterator[pa.RecordBatch], classes: np.ndarray = classes) -> Iterator[pa.RecordBatch]:
