@@ -58,3 +58,15 @@ def test_no_documents(spark):
             break
         docs = stage(spark, docs, "")
         assert docs.collect() == []
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    # Made-up documents of two crawls that numbered theirs alike, or not at all.
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(100)) for _ in range(40)]
+    rows = [(None if i % 4 == 0 else i % 10, t, "en", "a", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[1]], COLUMNS)
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "").persist()
+        # With one source, the mix takes every document once.
+        assert sorted(r.text for r in docs.collect()) == sorted(texts if name != "quality rules" else [*texts, *texts[:2]])
