@@ -25,18 +25,24 @@ from feedmart.llm.words import word_count
 from feedmart.session import run_dir, saved
 
 
+ROW = "__row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a saved number for each row, as ids may be missing or repeated."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), run_dir(spark, "pipeline"), "numbered")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
     return quality_verdicts(docs).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row of each document.
-
-    Documents without an id are left out here.
-    """
-    kept = saved(near_duplicates(docs).where("kept").select("doc_id").distinct(), run_dir(spark, "pipeline"), "kept")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates."""
+    rows = numbered(spark, docs)
+    kept = saved(near_duplicates(rows, ROW).where("kept").select(ROW), run_dir(spark, "pipeline"), "kept")
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +54,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of the mix; those of wanted sources can come up to three times."""
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
-    return mixed(docs, plan_mix(sized, rotating_weights(docs))).select(docs.columns)
+    rows = numbered(spark, docs)
+    sized = rows.select(ROW, "source", word_count("text").alias("size"))
+    return mixed(rows, plan_mix(sized, rotating_weights(docs), ROW), ROW).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
