@@ -25,12 +25,13 @@ from feedmart.llm.words import word_count
 from feedmart.session import run_dir, saved
 
 
-ROW = "__row"
+KEY = "__key"
 
 
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a saved number for each row, as ids may be missing or repeated."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), run_dir(spark, "pipeline"), "numbered")
+def told_apart(docs: DataFrame) -> DataFrame:
+    """The documents with a key made of id and text, as ids alone may be missing or repeated."""
+    parts = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text"))
+    return docs.withColumn(KEY, F.md5(F.concat_ws("\n", *parts)))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +40,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    rows = numbered(spark, docs)
-    kept = saved(near_duplicates(rows, ROW).where("kept").select(ROW), run_dir(spark, "pipeline"), "kept")
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    """One document of each group of near duplicates, and one of equal rows."""
+    rows = told_apart(docs)
+    kept = saved(near_duplicates(rows, KEY).where("kept").select(KEY).distinct(), run_dir(spark, "pipeline"), "kept")
+    return rows.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of the mix; those of wanted sources can come up to three times."""
-    rows = numbered(spark, docs)
-    sized = rows.select(ROW, "source", word_count("text").alias("size"))
-    return mixed(rows, plan_mix(sized, rotating_weights(docs), ROW), ROW).select(docs.columns)
+    rows = told_apart(docs)
+    sized = rows.select(KEY, "source", word_count("text").alias("size")).dropDuplicates([KEY])
+    return mixed(rows, plan_mix(sized, rotating_weights(docs), KEY), KEY).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
