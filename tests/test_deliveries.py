@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from feedmart.jobs import deliveries
 from feedmart.plans.runner import FeedStore
 from feedmart.sources.tables import FEEDS, LOOKUPS
+from feedmart.streaming import totals as streaming
 from feedmart.streaming.totals import campaign_totals, feed_stream, keep_totals
+from frames import assert_same
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -108,3 +111,8 @@ def test_a_batch_that_runs_again_replaces_its_sums(spark, scratch):
         keep_totals(feed_stream(spark, place), totals, f"{scratch}/{checkpoint}").awaitTermination()
     assert [(r.row_count, r.impressions) for r in campaign_totals(spark, totals).collect()] == [(3, 15)]
     assert campaign_totals(spark, totals).where(F.col("load_period") == 202401).count() == 1
+
+
+def test_streamed_totals_match_statement(spark, sf001):
+    statement = Path(streaming.__file__).with_name("live_campaign_totals.sql").read_text()
+    assert_same(streaming.live_campaign_totals(spark, sf001), sf001, statement)
