@@ -2,7 +2,7 @@
 
 A page is a sequence of words and tags. Words score above zero and tags below, by weights learned
 from labelled pages; the stretch with the largest sum is the article (Pasternack and Roth, 2009), and
-a linear scan finds it. Short headlines, lists and closing lines at its ends score too little to be
+a linear scan finds it. Pages that mark their article up as such serve as labelled pages. Short headlines, lists and closing lines at its ends score too little to be
 reached, so the rest of the element that holds the article is taken as well. Parts that a page itself
 marks as something else (menus, footers, forms, scripts, adverts and so on) score by a weight of their
 own and never enter the text.
@@ -13,9 +13,10 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import cached_property, lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,17 +33,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
-# Parts of class names, ids and roles that name something around the article.
-AROUND = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|"
-    r"footer|header|masthead|comments?|disqus|replies|respond|related|recommended|share|sharing|social|cookies?|consent|notice|popup|modal|"
-    r"newsletter|subscribe|signup|login|search|widget|toolbar|pagination|pager|complementary|contentinfo)(?=$|[\s_-])"
+# Words of class names, ids and roles that name something around the article.
+AROUND = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
+    "sidebar footer masthead comment comments disqus reply replies respond related recommended share sharing social cookie "
+    "cookies consent popup modal newsletter subscribe signup login toolbar pagination pager complementary contentinfo".split()
 )
-ARTICLE = re.compile(r"(?i)(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?=$|[\s_-])")
+# These name it only where no word of the article stands beside them, as in "story-banner".
+AROUND_ALONE = frozenset("banner header side search notice widget widgets".split())
+ARTICLE = frozenset("article content main post entry story body text page".split())
+# Words that say nothing, but occur in names written as one word, such as "commentlist".
+FILLING = frozenset(
+    "list box area section form left right top bottom wrap wrapper container block posts articles stories thread item items links site "
+    "user reader blog bar inner outer primary secondary".split()
+)
+# Names that begin or end with these tell a state or subject of the article, such as "comments-open".
+STATE = frozenset("has with without no is category tag type status format open closed enabled disabled".split())
+KNOWN = AROUND | AROUND_ALONE | ARTICLE | FILLING
+PART = re.compile("|".join(sorted(KNOWN, key=len, reverse=True)))
+WHOLE = re.compile(f"(?:{PART.pattern})+")
+SPLIT = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
+HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|"
-    r"<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)",
     re.S,
 )
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
@@ -70,109 +85,210 @@ class Block:
     element: Element = field(default_factory=Element)
     plain: bool = False
 
-    @property
+    @cached_property
     def text(self) -> str:
         return SPACE.sub(" ", html.unescape("".join(self.parts))).strip()
 
-
-def _frames(tag: str, attributes: str) -> bool:
+    @cached_property
+    def size(self) -> int:
+        """Number of words."""
+        return self.text.count(" ") + 1 if self.text else 0
+
+
+def _words(name: str) -> list[str]:
+    """The words of a name; one written as a single word is taken apart if all of it is known."""
+    words = []
+    for part in filter(None, SPLIT.split(name)):
+        part = part.lower()
+        words += PART.findall(part) if part not in KNOWN and len(part) < 40 and WHOLE.fullmatch(part) else [part]
+    return words
+
+
+@lru_cache(maxsize=10_000)
+def _named(names: str) -> str:
+    """What the names of an element make it: "around" the article, the article's own "header", or ""."""
+    found = [w for n in names.split() if (w := _words(n)) and w[0] not in STATE and w[-1] not in STATE]
+    article = any(ARTICLE.issuperset(w) for w in found)
+    kind = ""
+    for words in map(frozenset, found):
+        if article and "sidebar" in words and words & {"left", "right"}:
+            continue  # the layout of the element that holds the article
+        if words & AROUND:
+            return "around"
+        alone = words & AROUND_ALONE
+        if "header" in alone and words & ARTICLE:
+            kind = "header"
+        elif alone and not article and not words & ARTICLE and (alone - {"widget", "widgets"} or words <= KNOWN):
+            return "around"
+    return kind
+
+
+def _kind(tag: str, attributes: str, in_article: bool) -> str:
+    if tag == "header" and in_article:
+        return "header"
     if tag in FRAME:
-        return True
-    if tag in ("body", "html", "main", "article") or "=" not in attributes:
-        return False
+        return "around"
+    if tag in ("body", "html", "main") or tag in HEADING or "=" not in attributes:
+        return ""
     names = " ".join(m[1].strip("\"'") for m in NAMED.finditer(attributes))
-    return bool(names) and bool(AROUND.search(names)) and not ARTICLE.search(names)
+    if tag == "article":  # its names often tell what it is about
+        return "around" if any(KNOWN.issuperset(w) and AROUND & set(w) for w in map(_words, names.split())) else ""
+    return _named(names) if names else ""
+
+
+class _Open:
+    """The open elements of a page, and whether one of them sets its content apart."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, str, int]] = []
+        self.count = Counter()
+        self.framed = self.headers = self.form = 0
+        self.element = Element()
+
+    def push(self, tag: str, kind: str) -> None:
+        if tag == "p" and self.stack and self.stack[-1][0] == "p":
+            self.pop()
+        if tag in ("main", "article") and not kind and self.framed == self.count["form"] == 1:
+            self.stack[self.form] = ("form", "", 0)  # a form around the whole page sets nothing apart
+            self.framed = 0
+        if tag == "form":
+            self.form = len(self.stack)
+        frame = int(kind != "")
+        if tag in HEADING and self.framed == self.headers == 1:
+            frame = -1  # a headline in the article's own header is part of the article
+        self.stack.append((tag, kind, frame))
+        self.count[tag] += 1
+        self.framed += frame
+        self.headers += kind == "header"
+        self.element = Element(tag, self.element)
+
+    def pop(self) -> str:
+        tag, kind, frame = self.stack.pop()
+        self.count[tag] -= 1
+        self.framed -= frame
+        self.headers -= kind == "header"
+        self.element = self.element.around
+        return tag
+
+    def close(self, tag: str) -> None:
+        while self.count[tag] and self.pop() != tag:
+            pass
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The page's blocks in order. Unclosed elements end with the element around them."""
-    open_: list[tuple[str, bool]] = []
-    framed, now, at, link = 0, Block(), 0, False
-    element = now.element
+    open_, unclosed = _Open(), set()
+    now, at, link = Block(element=open_.element), 0, False
     while at < len(page):
         m = TOKEN.search(page, at)
-        now.parts.append(page[at : m.start() if m else len(page)])
+        part = page[at : m.start() if m else len(page)]
+        if part:
+            now.parts.append(part)
+            now.plain |= not link and not part.isspace()
         if not m:
-            now.plain |= not link and not now.parts[-1].isspace()
             break
-        now.plain |= not link and not now.parts[-1].isspace() and now.parts[-1] != ""
         at = m.end()
         if not m["tag"]:
             continue
-        tag = m["tag"].lower()
+        tag, attributes = m["tag"].lower(), m["attributes"]
         if tag in HIDDEN and not m["close"]:
-            if not m["attributes"].endswith("/"):
-                at = _after(page, at, tag)
+            if not attributes.endswith("/") and tag not in unclosed:
+                end = re.compile(rf"</{tag}\s*+>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in RAW:  # hides the rest
+                    at = len(page)
+                else:
+                    unclosed.add(tag)
             continue
-        if tag in INLINE and not (tag != "a" and _frames(tag, m["attributes"])):
+        kind = "" if m["close"] or tag == "a" else _kind(tag, attributes, open_.count["article"] > 0)
+        if tag in INLINE and not kind and not open_.count[tag]:
             now.tags.append(m["close"] + tag)
             link = not m["close"] if tag == "a" else link
             continue
-        now.framed = framed > 0
+        now.framed = open_.framed > 0
         yield now
-        now = Block([m["close"] + tag])
         if m["close"]:
-            depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == tag), None)
-            if depth is not None:
-                framed -= sum(f for _, f in open_[depth:])
-                for _ in open_[depth:]:
-                    element = element.around
-                del open_[depth:]
-        elif tag not in VOID and not m["attributes"].endswith("/"):
-            if tag == "p" and open_ and open_[-1][0] == "p":
-                framed -= open_.pop()[1]
-                element = element.around
-            open_.append((tag, frame := _frames(tag, m["attributes"])))
-            framed += frame
-            element = Element(tag, element)
-        now.element = element
-    now.framed = framed > 0
+            open_.close(tag)
+        elif tag not in VOID and not attributes.endswith("/"):
+            open_.push(tag, kind)
+        now = Block([m["close"] + tag], element=open_.element)
+    now.framed = open_.framed > 0
     yield now
 
 
-def _after(page: str, at: int, tag: str) -> int:
-    """Where a hidden element ends; one that never closes hides the rest only if it holds raw text."""
-    end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-    return end.end() if end else len(page) if tag in RAW else at
-
-
 Weights = dict[str, float]
 WORD, FRAMED = "word", "framed word"
 
-
-def features(block: Block) -> Iterable[str]:
-    """What a block scores by: its tags and words, or only its words if the page sets it apart."""
-    n = len(block.text.split())
-    return [FRAMED] * n if block.framed else chain(block.tags, [WORD] * n)
-
-
-def learn_weights(pages: DataFrame, page: str = "html", text: str = "text") -> Weights:
-    """Weights from labelled pages: how much likelier a feature is inside the main text than outside.
-
-    ``pages`` has each page with its main text. Counts of all pages are added up by Spark, and only a
-    number for each tag comes back. Words score above zero, tags at most zero.
+# Weights of tags that the labelled pages lack.
+DEFAULT_WEIGHTS: Weights = {
+    WORD: 1.0, FRAMED: -0.1, "li": -1.0, "/li": -1.0, "ul": -2.0, "/ul": -1.0, "a": -1.0, "/a": -0.5, "div": -0.5, "/div": -0.5,
+    "td": -0.5, "tr": -0.5, "table": -1.0, "input": -3.0, "option": -3.0, "body": -1.0, "/body": -1.0,
+}
+# A tag never outweighs more words than this.
+HEAVIEST = 3.0
+# Labelled pages that the weights are learned from, and how many must have a tag for it to count.
+SAMPLE, SUPPORT = 2_000, 5
+
+
+def marked_article(page: str) -> str | None:
+    """The text of the page's only article element, or None if it has none or several."""
+    inside: dict[Element | None, Element | None] = {None: None}
+    lines: dict[Element, list[str]] = {}
+    for b in blocks(page):
+        path, e = [], b.element
+        while e not in inside:
+            path.append(e)
+            e = e.around
+        for e in reversed(path):
+            inside[e] = inside[e.around] or (e if e.tag == "article" else None)
+        if (article := inside[b.element]) and not b.framed and b.text:
+            lines.setdefault(article, []).append(b.text)
+    return "\n".join(*lines.values()) if len(lines) == 1 else None
+
+
+def learn_weights(pages: DataFrame, page: str = "html", text: str | None = "text", support: int = SUPPORT) -> Weights:
+    """Weights from labelled pages: how much likelier a word or tag is inside the main text than outside.
+
+    ``text`` names the column with a page's main text; if it is None, pages with a single article element
+    label themselves and others are left out. Counts are added up by Spark, and only a number for each
+    tag on at least ``support`` pages comes back. A word scores 1 and a tag from -3 to 0; tags that
+    the pages lack keep their default, as do all without labelled pages.
     """
 
-    @F.pandas_udf("array<struct<feature: string, inside: boolean>>")
-    def labelled(page: pd.Series, text: pd.Series) -> pd.Series:
-        def one(source: str, wanted: str) -> list[dict]:
-            lines = set(wanted.split("\n"))
-            return [{"feature": f, "inside": b.text in lines} for b in blocks(source) if b.text for f in features(b)]
-
-        return pd.Series([one(p or "", t or "") for p, t in zip(page, text, strict=True)])
-
-    found = pages.select(F.explode(labelled(page, text)).alias("x")).groupBy("x.feature")
-    counts = found.agg(F.count_if("x.inside").alias("inside"), F.count_if(~F.col("x.inside")).alias("outside")).collect()
+    @F.pandas_udf("array<struct<feature: string, inside: long, outside: long>>")
+    def labelled(sources: pd.Series, texts: pd.Series) -> pd.Series:
+        def one(source: str | None, wanted: str | None) -> list[dict]:
+            wanted = wanted if text else marked_article(source or "")
+            if not source or not wanted:
+                return []
+            lines, counts, tags = set(wanted.split("\n")), (Counter(), Counter()), []
+            for b in blocks(source):
+                tags += b.tags
+                if b.text:  # tags count with the text that follows them
+                    side = counts[b.framed or b.text not in lines]
+                    side.update(tags)
+                    side[WORD] += b.size
+                    tags = []
+            counts[1].update(tags)
+            return [{"feature": f, "inside": counts[0][f], "outside": counts[1][f]} for f in counts[0] | counts[1]]
+
+        return pd.Series([one(p, t) for p, t in zip(sources, texts, strict=True)])
+
+    wanted = F.col(text) if text else F.lit(None)
+    found = pages.select(F.explode(labelled(F.col(page).cast("string"), wanted.cast("string"))).alias("x")).groupBy("x.feature")
+    counts = found.agg(F.sum("x.inside").alias("inside"), F.sum("x.outside").alias("outside"), F.count("*").alias("pages"))
+    counts = counts.where(F.col("pages") >= support).collect()
     n_in, n_out = sum(r.inside for r in counts) + 1, sum(r.outside for r in counts) + 1
     odds = {r.feature: math.log((r.inside + 1) / n_in) - math.log((r.outside + 1) / n_out) for r in counts}
-    return {f: max(w, 0.1) if f == WORD else min(w, 0.0) for f, w in odds.items()}
+    word = max(odds.pop(WORD, 1.0), 0.1)
+    return DEFAULT_WEIGHTS | {f: max(min(w / word, 0.0), -HEAVIEST) for f, w in odds.items()}
 
 
-# Set by hand for pages of any site; ``learn_weights`` fits others to labelled pages.
-DEFAULT_WEIGHTS: Weights = {
-    WORD: 1.0, FRAMED: -0.1, "li": -1.0, "/li": -1.0, "ul": -2.0, "/ul": -1.0, "a": -1.0, "/a": -0.5, "div": -0.5, "/div": -0.5,
-    "td": -0.5, "tr": -0.5, "table": -1.0, "input": -3.0, "option": -3.0, "body": -1.0, "/body": -1.0,
-}
+def sample_pages(pages: DataFrame, key: list[str], sample: int = SAMPLE) -> DataFrame:
+    """About ``sample`` of the pages, chosen by the hash of their ``key``; all, if there are fewer."""
+    share = F.pmod(F.xxhash64(*key), F.lit(1 << 40))
+    return pages.where(share < int((1 << 40) * min(1.0, sample / max(pages.count(), 1))))
 
 
 def main_text(page: str, weights: Weights = DEFAULT_WEIGHTS) -> str:
@@ -180,18 +296,18 @@ def main_text(page: str, weights: Weights = DEFAULT_WEIGHTS) -> str:
 
     Blocks set apart by the page are left out, and so are those beyond the stretch that are only links.
     """
-    found = [b for b in blocks(page)]
+    found = list(blocks(page))
     best = total = 0.0
     start, span = 0, (0, 0)
-    for k, block in enumerate(found):
-        total += sum(weights.get(f, 0.0) for f in features(block))
+    for k, b in enumerate(found):
+        total += b.size * weights[FRAMED] if b.framed else b.size * weights[WORD] + sum(weights.get(t, 0.0) for t in b.tags)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total >= best:
             best, span = total, (start, k + 1)
     held = _held(found, span)
     return "\n".join(
-        t for k, b in enumerate(found) if not b.framed and (span[0] <= k < span[1] or b.plain and b.element in held) and (t := b.text)
+        b.text for k, b in enumerate(found) if not b.framed and (span[0] <= k < span[1] or b.plain and b.element in held) and b.text
     )
 
 
@@ -199,7 +315,7 @@ def _held(found: list[Block], span: tuple[int, int]) -> set[Element]:
     """The innermost element with most words of the stretch, or the article around it, and all within."""
     size = {b.element: 0 for b in found}
     for b in found[slice(*span)]:
-        size[b.element] += 0 if b.framed else len(b.text.split())
+        size[b.element] += 0 if b.framed else b.size
     most = sum(size.values()) / 2
     for e in reversed(size):
         if e.around in size:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmart.llm.class_model import score_texts
 from feedmart.llm.exact_duplicates import exact_duplicates
 from feedmart.llm.filter_audit import basic_failures, filter_interactions
-from feedmart.llm.html_text import extract_text
+from feedmart.llm.html_text import extract_text, learn_weights, sample_pages
 from feedmart.llm.languages import identify_languages, learn_texts
 from feedmart.llm.licenses import license_notices
 from feedmart.llm.mixing import plan_mix
@@ -89,8 +89,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page."""
-    pages = table(spark, folder, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    """The main text of every page, by weights learned from pages that mark their article up."""
+    pages = table(spark, folder, "pages")
+    weights = learn_weights(sample_pages(pages, ["page_id", "url"]), text=None)
+    pages = pages.select("page_id", "url", extract_text(F.col("html"), weights).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
