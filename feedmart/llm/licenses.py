@@ -29,24 +29,44 @@ def _gnu(name: str, version: str) -> list[str]:
         *(f"This {work} {start} {name} {by}; version {version} of the License." for work in ("program", "library")),
         f"This program {start} {name} version {version} {by}.",
         f"This work is licensed under the GNU {name}, version {version}.",
+        f"GNU {name} Version {version}",
+        f"GNU {name} v{version}",
     ]
 
 
 def _creative_commons(short: str, name: str) -> list[str]:
+    versions = ("1.0", "2.0", "2.5", "3.0", "4.0")
     return [
-        f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        *(f"CC {short} {version}" for version in versions), *(f"Creative Commons {name} {version}" for version in versions),
+        *(f"SPDX-License-Identifier: CC-{short}-{version}" for version in versions),
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
         f"You accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License",
     ]
 
 
-# Notices by which common licenses are applied to a work, and sentences that tell their full texts
-# apart. Full texts of the GNU, Apache and Mozilla licenses hold the notice itself. Licenses with like
+_BSD_START = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """
+    Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this
+    software without specific prior written permission."""
+_BSD_ADVERTS = """
+    3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes
+    software developed by"""
+_BSD_END = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+
+# Notices by which common licenses are applied to a work, their short forms, and sentences that tell
+# their full texts apart. Full texts of the GNU, Apache and Mozilla licenses hold the notice itself. Licenses with like
 # wording all have to be here, so that the best match is the right one.
 NOTICES = {
     "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
     "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License 2.0",
+        "Apache License Version 2.0, January 2004",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
     "Artistic-1.0": [
@@ -55,7 +75,11 @@ NOTICES = {
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "under the BSD license",
     ],
+    "BSD-2-Clause": [_BSD_START + _BSD_END, "BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": [_BSD_START + " 3." + _BSD_NAMES + _BSD_END, _BSD_START + _BSD_NAMES + _BSD_END, "BSD 3-Clause License", "3-Clause BSD License"],
+    "BSD-4-Clause": [_BSD_START + _BSD_ADVERTS, "BSD 4-Clause License", "4-Clause BSD License"],
     "BSL-1.0": [
         "Distributed under the Boost Software License, Version 1.0.",
         "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
@@ -105,7 +129,7 @@ NOTICES = {
         "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License",
     ],
     "MIT": [
-        "Released under the MIT License.",
+        "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
     "MPL-1.1": [
@@ -120,6 +144,9 @@ NOTICES = {
     ],
     "all-rights-reserved": ["All rights reserved."],
 }
+for _name, _texts in NOTICES.items():
+    if any(mark.isdigit() for mark in _name) or _name in ("ISC", "MIT", "Unlicense", "Zlib"):
+        _texts.append(f"SPDX-License-Identifier: {_name}")
 
 Match = tuple[float, int, int]
 
@@ -183,17 +210,17 @@ def _contained(around: np.ndarray, wanted: np.ndarray) -> Match | None:
 
 
 def _notices(column: pa.Array, templates: Templates) -> dict[tuple[int, str], Match]:
-    """The best match of each license in each row; of matches that overlap, the best one counts."""
+    """The best match of each license in each row; of matches that overlap, the one with most shingles counts."""
     cut, element, row = _shingles(column)
     edge = np.searchsorted(row, np.arange(cut.rows + 1))
     found = set()
     for r, k, a, b in templates.candidates(element, edge):
         if match := _contained(element[a:b], templates.shingles[k]):
             share, first, end = match
-            found.add((r, -share, -len(templates.shingles[k]), templates.names[k], first + a - int(edge[r]), end + a - int(edge[r])))
+            found.add((r, -round(share * len(templates.shingles[k])), -share, templates.names[k], first + a - int(edge[r]), end + a - int(edge[r])))
     taken: dict[int, list[tuple[int, int]]] = {}
     best: dict[tuple[int, str], Match] = {}
-    for r, less, _, name, first, end in sorted(found):
+    for r, _, less, name, first, end in sorted(found):
         if all(end <= a or b <= first for a, b in taken.setdefault(r, [])):
             taken[r].append((first, end))
             best.setdefault((r, name), (-less, first, end))

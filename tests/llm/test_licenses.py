@@ -22,6 +22,17 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     assert license_notices(docs.limit(0)).collect() == []
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS WARRANTIES ARE DISCLAIMED."""
+
+
 def test_standard_headers_are_told_from_their_neighbours(spark):
     gnu = """
      * {0} is free software{1} you can redistribute it and/or modify
@@ -48,6 +59,15 @@ def test_standard_headers_are_told_from_their_neighbours(spark):
         ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish"),
         ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
         ("CC-BY-NC-SA", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("CC-BY", "Text is available under CC BY 3.0, see below."),
+        ("MIT", "Licensed under the MIT license."), ("MIT", "This project is licensed under the MIT License"), ("MIT", "# SPDX-License-Identifier: MIT"),
+        ("Apache-2.0", "Licensed under the Apache License 2.0"), ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C)"), ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        ("LGPL-2.1", "released under the GNU Lesser General Public License v2.1 or later"), ("BSD-3-Clause", "BSD 3-Clause License"),
+        ("BSD-3-Clause", BSD.format("3. Neither the name of Foo Ltd. nor the names of its contributors may be used to endorse or promote products "
+                                    "derived from this software without specific prior written permission.\n")),
+        ("BSD-2-Clause", BSD.format("")),
     ]
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
     assert sorted((r.doc_id, r.license) for r in license_notices(docs).collect()) == [(i, name) for i, (name, _) in enumerate(rows)]
