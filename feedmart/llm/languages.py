@@ -3,7 +3,7 @@
 - What the words and letters of a page say, by a naive Bayes model of texts with a known language.
 - What the page declares in its markup, and the last part of its host's name. How far either can be
   trusted is measured: both count by how often they occur with the language that the texts show.
-- What its host usually writes. Few pages say little about a host, so a host's shares are smoothed
+- What the other pages of its host are written in. Few pages say little about a host, so a host's shares are smoothed
   towards those of its domain, and a domain's towards those of all pages.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,8 @@ HOST_STRENGTH, DOMAIN_STRENGTH = 5.0, 20.0
 TEXT_TRUST = 0.3
 
 LETTERS = re.compile(r"[^\W\d_]+")
-MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+# What never closes runs to the end of the page.
+MARKUP = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*+(?:>|\Z)|&#?\w++;")
 
 
 def _buckets(text: str) -> np.ndarray:
@@ -69,18 +69,23 @@ def host_of(url: Column) -> Column:
 
 def declared_language(page: Column) -> Column:
     """The language that the page's first tag with ``lang`` declares, without region, or null."""
-    found = F.lower(F.regexp_extract(page, r"""(?i)<(?:html|body)\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", 1))
+    found = F.lower(F.regexp_extract(page, r"""(?i)<(?:html|body)\b[^<>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", 1))
     return F.when(found != "", found)
 
 
-def _shares(names: list[str]) -> list[Column]:
-    return [F.sum(F.get("likely", F.lit(k))).alias(f"p{k}") for k in range(len(names))]
+def _pages(names: list[str]) -> Column:
+    """How many pages of a group are in each language."""
+    return F.array(*(F.sum(F.get("likely", F.lit(k))) for k in range(len(names))))
 
 
-def _smoothed(table: DataFrame, names: list[str], strength: float) -> Column:
-    """Shares of each language with ``strength`` pages of the prior ``above`` added."""
-    total = reduce(lambda a, b: a + b, (F.col(f"p{k}") for k in range(len(names)))) + strength
-    return F.array(*((F.col(f"p{k}") + strength * F.get("above", F.lit(k))) / total for k in range(len(names))))
+def _others(pages: str, above: Column, strength: float) -> Column:
+    """Shares of each language in a group without the page at hand, with ``strength`` pages of ``above`` added.
+
+    The page's own text is evidence already. Without a group, the shares are those of ``above``.
+    """
+    left = F.zip_with(pages, "likely", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+    total = F.aggregate(left, F.lit(strength), lambda a, n: a + n)
+    return F.coalesce(F.zip_with(left, above, lambda n, share: (n + strength * share) / total), above)
 
 
 def identify_languages(
@@ -103,7 +108,8 @@ def identify_languages(
     @F.pandas_udf("array<double>")
     def text_evidence(pages: pd.Series) -> pd.Series:
         def one(source: str | None) -> np.ndarray:
-            score = TEXT_TRUST * likelihood[:, _buckets(MARKUP.sub(" ", source or "")).astype(np.int64)].sum(axis=1)
+            bucket, times = np.unique(_buckets(MARKUP.sub(" ", source or "")), return_counts=True)
+            score = TEXT_TRUST * likelihood[:, bucket.astype(np.int64)] @ times
             return score - score.max()
 
         return pages.map(one)
@@ -117,22 +123,20 @@ def identify_languages(
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
     seen = saved(seen.withColumn("likely", F.transform("odds", lambda x: x / total)).drop("odds"), folder, "seen")
 
-    every = seen.agg(*_shares(names)).first()
+    every = seen.agg(_pages(names)).first()[0]
     pages_seen = sum(x or 0.0 for x in every) or 1.0
     base = [((x or 0.0) + 1) / (pages_seen + len(names)) for x in every]
     level = F.array(*map(F.lit, base))
 
-    domains = seen.where("domain is not null").groupBy("domain").agg(*_shares(names)).withColumn("above", level)
-    domains = saved(domains.select("domain", _smoothed(domains, names, DOMAIN_STRENGTH).alias("above")), folder, "domains")
-    hosts = seen.where("host is not null").groupBy("host", "domain").agg(*_shares(names)).join(domains, "domain")
-    hosts = saved(hosts.select("host", _smoothed(hosts, names, HOST_STRENGTH).alias("prior")), folder, "hosts")
-
-    joined = seen.join(hosts, "host", "left").withColumn("prior", F.coalesce("prior", level))
+    domains = seen.where("domain is not null").groupBy("domain").agg(_pages(names).alias("of_domain"))
+    hosts = seen.where("host is not null").groupBy("host", "domain").agg(_pages(names).alias("of_host"))
+    hosts = saved(hosts.join(domains, "domain").select("host", "of_host", "of_domain"), folder, "hosts")
+    joined = seen.join(hosts, "host", "left").withColumn("prior", _others("of_domain", level, DOMAIN_STRENGTH))
+    joined = joined.withColumn("prior", _others("of_host", F.col("prior"), HOST_STRENGTH))
     for sign in ("declared", "suffix"):
         # How much likelier a language makes this sign than all pages do.
-        signs = seen.where(F.col(sign).isNotNull()).groupBy(sign).agg(*_shares(names)).withColumn("above", level)
-        signs = saved(signs.select(sign, _smoothed(signs, names, 1.0).alias(f"by_{sign}")), folder, sign)
-        joined = joined.join(signs, sign, "left").withColumn(f"by_{sign}", F.coalesce(f"by_{sign}", level))
+        signs = seen.where(F.col(sign).isNotNull()).groupBy(sign).agg(_pages(names).alias(f"of_{sign}"))
+        joined = joined.join(saved(signs, folder, sign), sign, "left").withColumn(f"by_{sign}", _others(f"of_{sign}", level, 1.0))
 
     def evidence(k: int) -> Column:
         part = lambda name: F.log(F.greatest(F.get(name, F.lit(k)), F.lit(1e-12)))

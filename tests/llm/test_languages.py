@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
-from feedmart.llm.languages import identify_languages, learn_texts
+import pytest
+
+from feedmart.llm.languages import MARKUP, declared_language, identify_languages, learn_texts
 
 WORDS = {"en": "the of and house with bread water", "de": "der und das haus mit brot wasser", "fr": "le et la maison avec pain eau"}
 
@@ -34,6 +37,25 @@ def test_evidence_is_combined(spark):
     assert 0 < got[903].probability <= 1
 
 
+def test_a_page_is_no_evidence_for_itself(spark):
+    model = learn_texts(spark.createDataFrame([(WORDS[x], x) for x in WORDS for _ in range(20)], "text string, lang string"), "text", "lang")
+    rows = [(k, f"http://{x}.example{k % 2}/", WORDS[x]) for k, x in enumerate(["en", "de", "fr"] * 10)]
+    alone = (100, "http://only.one/", "the der")
+    pages = lambda *more: spark.createDataFrame([*rows, *more], "page_id long, url string, html string")
+    chance = lambda got: next(r.probability for r in got.collect() if r.page_id == 100)
+    # A host, domain and suffix of one page say as much as none at all.
+    assert chance(identify_languages(pages(alone), model)) == pytest.approx(chance(identify_languages(pages((100, None, "the der")), model)))
+
+
+@pytest.mark.parametrize("part", ["<script ", "<!-- ", "<style>", "<b", "<html lang", "&amp", "< "])
+def test_long_pages_take_linear_time(spark, part):
+    page = "maison " + part * (2_000_000 // len(part))
+    start = time.monotonic()
+    assert MARKUP.sub(" ", page).startswith("maison ")
+    assert spark.createDataFrame([(page,)], "html string").select(declared_language("html")).first()[0] is None
+    assert time.monotonic() - start < 20
+
+
 def test_no_pages_and_no_model(spark):
     pages = spark.createDataFrame([(1, "http://a.b/", "<p>x")], "page_id long, url string, html string")
     none = learn_texts(spark.createDataFrame([], "text string, lang string"), "text", "lang")
