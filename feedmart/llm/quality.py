@@ -3,7 +3,9 @@
 Each document is measured and held against a few rules. The share of a host's documents that break
 a rule says how the host's pages are made; for a host with few documents that share is mostly
 chance, so it is shrunk towards the rate of all hosts with a beta prior that is fitted to how the
-hosts' rates vary. A host whose shrunk rate is too high takes all of its documents with it.
+hosts' rates vary. A host whose shrunk rate is too high for a rule that rejects documents by itself
+takes all of its documents with it. The other rules can fit what a host is for, such as source code;
+there a high rate rejects only the documents that break the rule.
 """
 
 from __future__ import annotations
@@ -146,19 +148,19 @@ def quality_verdicts(
     """Judge every document by the base rules and by its host.
 
     Returns all columns of ``docs`` in a struct ``row``, the struct ``measures``, ``base_failed`` (a
-    base rule is broken), ``host_failed`` (a shrunk failure rate of the host is above ``max_rate``)
-    and ``kept`` (neither). Documents without a host are judged as one host. Texts are measured once
+    base rule is broken), ``host_failed`` (a shrunk failure rate of the host is above ``max_rate``, for
+    a base rule or for another rule that the document breaks) and ``kept`` (neither). Documents without a host are judged as one host. Texts are measured once
     for the hosts' rates and once for the result, so that they never have to be shuffled.
     """
     found = measured(docs, text).withColumn("host", F.col(f"row.{host}"))
     judged = found.select("host", *(F.expr(_on("measures", rule)).alias(name) for name, rule in HOST_RULES.items()))
     hosts = host_rates(judged, "host", HOST_RULES, run_dir(docs.sparkSession, "quality"))
-    bad = F.greatest(*(F.col(f"rate_{r}") for r in HOST_RULES)) > max_rate
-    verdicts = hosts.select(F.col("host").alias("judged_host"), bad.alias("host_failed"))
+    verdicts = hosts.select(F.col("host").alias("judged_host"), *((F.col(f"rate_{r}") > max_rate).alias(f"bad_{r}") for r in HOST_RULES))
+    host_failed = F.expr(" or ".join(f"bad_{r}" if r in BASE_RULES else f"(bad_{r} and ({_on('measures', rule)}))" for r, rule in HOST_RULES.items()))
     base = F.expr(" or ".join(f"({_on('measures', rule)})" for rule in BASE_RULES.values()))
     joined = found.join(verdicts, F.col("host").eqNullSafe(F.col("judged_host")), "left")
     return joined.select(
-        "row", "measures", base.alias("base_failed"), "host_failed", (~base & ~F.col("host_failed")).alias("kept")
+        "row", "measures", base.alias("base_failed"), host_failed.alias("host_failed"), (~base & ~host_failed).alias("kept")
     )
 
 

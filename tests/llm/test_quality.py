@@ -48,5 +48,13 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_is_shrunk(spark):
     assert kept[("tiny", False)] is False
 
 
+def test_a_host_of_code_keeps_what_breaks_no_rule(spark):
+    plain = " ".join(f"word{i}" for i in range(60))
+    code = " ".join(f"*a{i} | b{i};" for i in range(60))
+    docs = spark.createDataFrame([("code", code)] * 300 + [("code", plain)] * 5 + [("prose", plain)] * 300, "source string, text string")
+    kept = {(r.row.source, r.row.text == plain): r.kept for r in quality_verdicts(docs).collect()}
+    assert kept == {("code", False): False, ("code", True): True, ("prose", True): True}
+
+
 def test_no_documents(spark):
     assert quality_verdicts(spark.createDataFrame([], "source string, text string")).collect() == []
