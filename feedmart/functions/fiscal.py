@@ -102,6 +102,17 @@ def period_month(period: Column | str) -> Column:
     return (_c(period) % 100).cast("int")
 
 
+def month_index(period: Column | str) -> Column:
+    """Number of a fiscal month in an unbroken count, so that neighbouring months differ by one."""
+    return (period_year(period) * 12 + period_month(period) - 1).cast("int")
+
+
+def index_period(index: Column | str) -> Column:
+    """Inverse of :func:`month_index`: the ``load_period`` of a month number."""
+    i = _c(index)
+    return (F.floor(i / 12) * 100 + i % 12 + 1).cast("int")
+
+
 def calendar_month(fiscal_month: Column) -> Column:
     """Calendar month 1-12 of a fiscal month (1 is July)."""
     return ((fiscal_month + 5) % 12 + 1).cast("int")
