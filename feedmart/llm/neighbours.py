@@ -172,22 +172,30 @@ def nearest_neighbours(
     if router is None:
         return vectors.sparkSession.createDataFrame([], empty)
 
-    def placed(frames, several: bool):
+    def placed(frames):
+        for frame in frames:
+            yield frame.assign(part=router.probabilities(np.stack(frame["vector"].to_numpy())).argmax(axis=1))
+
+    def sent(frames):
         for frame in frames:
             chance = router.probabilities(np.stack(frame["vector"].to_numpy()))
-            order = np.argsort(-chance, axis=1)
-            before = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1) - np.take_along_axis(chance, order, axis=1)
-            take = before < routed if several else np.arange(order.shape[1])[None] == np.zeros((len(order), 1))
-            row, at = np.nonzero(take)
+            order = np.argsort(-chance, axis=1, kind="stable")
+            sure = np.take_along_axis(chance, order, axis=1)
+            held = members[order]
+            # On to the next part also while those before hold too few others than the query itself.
+            row, at = np.nonzero((np.cumsum(sure, axis=1) - sure < routed) | (np.cumsum(held, axis=1) - held <= k))
             yield frame.iloc[row].assign(part=order[row, at])
 
     schema = f"id {kind}, vector array<double>, part int"
-    index = saved(rows.mapInPandas(lambda frames: placed(frames, False), schema), folder, "index")
-    asked = rows.where(queries).mapInPandas(lambda frames: placed(frames, True), schema)
+    index = saved(rows.mapInPandas(placed, schema), folder, "index")
 
     # A part is searched in slices of its vectors by blocks of its queries, each pair in one task.
-    sizes = index.groupBy("part").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
+    sizes = index.groupBy("part").agg(F.count("*").alias("members"), F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
     sizes = saved(sizes, folder, "sizes")
+    members = np.zeros(router.layers[3].size, np.int64)
+    for r in sizes.collect():  # one row per part
+        members[r.part] = r.members
+    asked = rows.where(queries).mapInPandas(sent, schema)
     index = index.join(sizes, "part").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
     held = index.groupBy("part", "slice").agg(F.collect_list(F.struct("id", "vector")).alias("held"))
     asked = asked.join(sizes, "part").select("part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "id", "vector")

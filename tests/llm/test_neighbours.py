@@ -47,3 +47,10 @@ def test_odd_vectors_take_no_part(spark):
     got = neighbours.nearest_neighbours(vectors, "true").collect()
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == [(0, 1, 1, 1.0), (1, 1, 0, 1.0)]
     assert neighbours.nearest_neighbours(vectors.limit(0), "true").collect() == []
+
+
+def test_small_parts_are_followed_by_the_next(spark):
+    points = np.random.default_rng(8).normal(size=(600, 4)) + np.repeat([[0], [30]], 300, axis=0)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, "id in (0, 599)", k=400, routed=0.01).groupBy("query_id").count().collect()
+    assert {tuple(r) for r in got} == {(0, 400), (599, 400)}
