@@ -8,8 +8,8 @@ reports' meaning and are kept on purpose:
 * lookup keys are not checked, so a key listed twice repeats the feed row.
 
 Lookups are small mapping tables, but "small" is checked, not assumed: a
-lookup is broadcast only when its row count is under a bound, otherwise the
-join is left to Spark's planner (sort-merge with adaptive skew splitting).
+lookup is broadcast only when its rows and its bytes are under a bound, otherwise
+the join is left to Spark's planner (sort-merge with adaptive skew splitting).
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from feedmart.operators.layout import col, with_exact
 
 BROADCAST_ROWS_CONF = "feedmart.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_CONF = "feedmart.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _counter = itertools.count()
 
@@ -34,10 +36,21 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(raw)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, bounded by a limit)."""
+def broadcast_fit(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """One row whose ``fits`` tells whether rows and bytes of ``df`` are within the bounds.
+
+    At most one row over the bound is read. A value counts as the length of its text and eight bytes.
+    """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    most = int(df.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+    size = sum((F.coalesce(F.octet_length(col(c).cast("string")), F.lit(0)) + 8 for c in df.columns), F.lit(0).cast("bigint"))
+    rows = df.limit(limit + 1).select(size.alias("size"))
+    return rows.agg(((F.count("*") <= limit) & (F.coalesce(F.sum("size"), F.lit(0)) <= most)).alias("fits"))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` is small enough to be copied to every executor (see :func:`broadcast_fit`)."""
+    return broadcast_fit(df, max_rows).first()["fits"]
 
 
 def bounded_broadcast(df: DataFrame, small: bool | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.lookups import Lookup, broadcast_limit
+from feedmart.operators.lookups import Lookup, broadcast_fit
 
 _DELIVERY = {"drop_folder": "string", "drop_time": "timestamp"}
 
@@ -161,11 +161,10 @@ class Tables:
         found = [self.lookup(n) for n in names]
         unchecked = [lk for lk in found if lk._small is None]
         if unchecked:
-            limit = broadcast_limit(unchecked[0].df)
-            counts = None
+            checks = None
             for i, lk in enumerate(unchecked):
-                c = lk.df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).withColumn("i", F.lit(i))
-                counts = c if counts is None else counts.unionByName(c)
-            for row in counts.collect():
-                unchecked[row["i"]]._small = row["n"] <= limit
+                c = broadcast_fit(lk.df).withColumn("i", F.lit(i))
+                checks = c if checks is None else checks.unionByName(c)
+            for row in checks.collect():
+                unchecked[row["i"]]._small = row["fits"]
         return found

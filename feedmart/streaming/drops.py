@@ -2,8 +2,9 @@
 
 A drop folder receives each delivery of a feed as one or more files. The
 stream watches the folder; every micro-batch finds the deliveries it saw,
-re-reads each of them whole from the folder (so a delivery split across
-batches is still loaded complete), runs the feed's stage plan, replaces the
+re-reads each of them whole (so a delivery split across batches is still
+loaded complete) from the files that held its rows, which are listed beside
+the checkpoint. The cost of a batch thus doesn't grow with the folder. It runs the feed's stage plan, replaces the
 delivered periods in the history, and records the deliveries in the
 ledger. The stream's checkpoint remembers which files were processed, the
 ledger which deliveries were loaded, so a restart after a lost driver or
@@ -23,6 +24,9 @@ from feedmart.plans.runner import FeedStore
 from feedmart.sources.history import DeliveryLedger
 from feedmart.sources.tables import FEEDS, Tables
 
+FILE = "delivery_file"
+HELD = f"{FOLDER} string, us bigint, {FILE} string"
+
 
 def declared_schema(feed: str) -> str:
     """The declared columns of a feed as a DDL schema string."""
@@ -31,17 +35,21 @@ def declared_schema(feed: str) -> str:
 
 def _load_batch(
     batch: DataFrame, spark: SparkSession, feed: str, source: str, fmt: str,
-    tables: Tables, store: FeedStore, ledger: DeliveryLedger,
+    tables: Tables, store: FeedStore, ledger: DeliveryLedger, listing: str,
 ) -> None:
     from feedmart.jobs.runs import LOADS
 
     load = next(x for x in LOADS if x.feed == feed)
-    seen = batch.groupBy(FOLDER).agg(F.max(F.unix_micros(TIME)).alias("us")).collect()
+    held = spark.createDataFrame(batch.select(FOLDER, F.unix_micros(TIME), FILE).distinct().collect(), HELD)
+    held.coalesce(1).write.mode("append").parquet(listing)
+    seen = held.groupBy(FOLDER).agg(F.max("us")).collect()
     done = ledger.loaded(feed)
     todo = {folder: us for folder, us in seen if done.get(folder, -1) <= us}
     if not todo:
         return
-    whole = spark.read.schema(declared_schema(feed)).format(fmt).load(source)
+    wanted = spark.createDataFrame(list(todo.items()), f"{FOLDER} string, us bigint")
+    paths = spark.read.schema(HELD).parquet(listing).join(F.broadcast(wanted), [FOLDER, "us"], "left_semi").select(FILE).distinct()
+    whole = spark.read.schema(declared_schema(feed)).option("basePath", source).format(fmt).load([r[0] for r in paths.collect()])
     if feed == "injection_url_feed":
         whole = injection.with_table_position(whole)
     picked = None
@@ -81,10 +89,10 @@ def watch_drops(
     watching. Returns the streaming query.
     """
     tables = Tables(spark, tables_root)
-    stream = spark.readStream.schema(declared_schema(feed)).format(fmt).load(source)
+    stream = spark.readStream.schema(declared_schema(feed)).format(fmt).load(source).withColumn(FILE, F.col("_metadata.file_path"))
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _epoch: _load_batch(df, spark, feed, source, fmt, tables, store, ledger))
+        .foreachBatch(lambda df, _epoch: _load_batch(df, spark, feed, source, fmt, tables, store, ledger, f"{checkpoint}/files"))
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
