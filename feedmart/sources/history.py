@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from feedmart.session import keep_files_open
+
 PERIOD = "load_period"
 
 
@@ -51,8 +53,9 @@ class PeriodTable:
 
         ``periods`` lists the periods that the load covers; those without rows
         become empty, whatever they held before. Rows are counted per listed
-        period while they are written. Each period is written by few tasks,
-        however many tasks hold its rows.
+        period while they are written. Rows are written by the tasks that
+        hold them: moving them first would cost many times the size of the
+        history.
         """
         wanted = sorted({int(p) for p in periods or ()})
         counts = Observation()
@@ -61,13 +64,8 @@ class PeriodTable:
             body = rows.observe(counts, *rows_of)
         else:
             body = rows
-        (
-            body.hint("rebalance", F.col(PERIOD))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD)
-            .parquet(self.path)
-        )
+        keep_files_open(self.spark)
+        body.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(self.path)
         found = _observed(counts, rows) if wanted else {}
         for p in wanted:
             if not found.get(f"p{p}"):

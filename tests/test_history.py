@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from feedmart.functions.fiscal import Period
 from feedmart.jobs import runs
+from feedmart.plans import runner
 from feedmart.plans.runner import FeedStore
 from feedmart.sources.history import DeliveryLedger, PeriodTable
 
@@ -46,6 +48,26 @@ def test_new_column_reads_null_in_old_periods(spark, scratch):
     assert got == [(202401, "a", None), (202402, "b", "x")]
 
 
+def test_rows_are_written_where_they_are(spark, scratch):
+    t = PeriodTable(spark, f"{scratch}/h")
+    t.replace_periods(spark.range(40).selectExpr("id", "202401 as load_period").repartition(4), [202401])
+    assert len(list(Path(t.partition_path(202401)).glob("part-*"))) == 4
+    assert t.read().count() == 40
+
+
+def test_a_task_keeps_the_files_of_its_periods_open(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    try:
+        for given, then in (("0", "100"), ("7", "7")):
+            spark.conf.set(setting, given)
+            PeriodTable(spark, f"{scratch}/h").replace_periods(_rows(spark, [(202402, "b"), (202401, "a"), (202402, "c")]), [202401, 202402])
+            assert spark.conf.get(setting) == then
+            assert PeriodTable(spark, f"{scratch}/h").read().count() == 3
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_as_of_reads_history_after_a_period(spark, scratch):
     t = PeriodTable(spark, f"{scratch}/h")
     t.replace_periods(_rows(spark, [(202401, "a"), (202402, "b"), (202403, "c")]), [202401, 202402, 202403])
