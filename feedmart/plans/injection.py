@@ -95,7 +95,7 @@ def load_urls(store: FeedStore, stage_rows: DataFrame, periods: list[int], stage
     stage.raw.replace_periods(stage_rows, periods)
     staged = stage.raw.read()
     if stage_files:
-        files.write_stage(staged.filter(F.col(PERIOD).isin(periods)).drop(*ORDER), store.stage_path, partition_by=PERIOD)
+        files.write_stage(staged.filter(F.col(PERIOD).isin(periods)).drop(*ORDER), store.stage_path, partition_by=PERIOD, compressed=True)
     since = min(periods)
     later = staged.filter(F.col(PERIOD) >= since)
     affected = {*periods, *(p for p in stage.raw.periods() if p >= since)}

@@ -81,7 +81,7 @@ def load(
     history = store.raw.read()
     written = history.filter(F.col(PERIOD).isin(periods))
     if write_stage_files:
-        files.write_stage(written, store.stage_path, partition_by=PERIOD)
+        files.write_stage(written, store.stage_path, partition_by=PERIOD, compressed=True)
     if history_view is not None:
         history = history_view(history)
     if bi_own is not None:

@@ -152,3 +152,10 @@ def test_export_by_period_rewrites_only_its_months(spark, scratch):
     files.export_periods(changed.withColumn("more", F.lit(1)), str(out), [202402])
     wider = files.read_periods(spark, str(out))
     assert wider.columns == ["load_period", "n", "a,b", "more"] and wider.where("more = 1").count() == len(want)
+
+
+def test_compressed_stage_files_read_back(spark, scratch):
+    rows = [("a\tb", 1), ("NA", 2)]
+    files.write_stage(spark.createDataFrame(rows, "x string, n bigint"), f"{scratch}/stage", compressed=True)
+    assert {p.suffix for p in Path(f"{scratch}/stage").glob("part-*")} == {".gz"}
+    assert sorted(files.read_feed(spark, f"{scratch}/stage", {"n": "bigint"}).collect()) == sorted(rows)
