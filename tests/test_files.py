@@ -159,3 +159,10 @@ def test_compressed_stage_files_read_back(spark, scratch):
     files.write_stage(spark.createDataFrame(rows, "x string, n bigint"), f"{scratch}/stage", compressed=True)
     assert {p.suffix for p in Path(f"{scratch}/stage").glob("part-*")} == {".gz"}
     assert sorted(files.read_feed(spark, f"{scratch}/stage", {"n": "bigint"}).collect()) == sorted(rows)
+
+
+def test_a_long_export_is_many_files_and_one_csv(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "FILE_RECORDS", 10)
+    files.export_csv(spark.range(0, 45, 1, 2), f"{scratch}/long")
+    assert len(list(Path(f"{scratch}/long").glob("part-*"))) == 7
+    assert _joined(f"{scratch}/long").decode("utf-8-sig").split() == ["id", *map(str, range(45))]
