@@ -155,8 +155,9 @@ def export_periods(history: DataFrame, path: str, periods: Iterable[int]) -> Non
     same = _exported_columns(spark, path) == history.columns
     rows = history.filter(F.col(PERIOD).isin([int(p) for p in periods])) if same else history
     filled = {r[0] for r in rows.select(PERIOD).distinct().collect()}
-    lines = rows.select(_record(history.columns), col(PERIOD)).hint("rebalance", col(PERIOD))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).text(path)
+    lines = rows.select(_record(history.columns), col(PERIOD))
+    keep_files_open(spark)
+    lines.write.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=FILE_RECORDS).partitionBy(PERIOD).text(path)
     for p in sorted({int(p) for p in periods} - filled):
         lines.select("value").limit(0).write.mode("overwrite").text(f"{path}/{PERIOD}={p}")
     if not same:

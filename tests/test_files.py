@@ -166,3 +166,10 @@ def test_a_long_export_is_many_files_and_one_csv(spark, scratch, monkeypatch):
     files.export_csv(spark.range(0, 45, 1, 2), f"{scratch}/long")
     assert len(list(Path(f"{scratch}/long").glob("part-*"))) == 7
     assert _joined(f"{scratch}/long").decode("utf-8-sig").split() == ["id", *map(str, range(45))]
+
+
+def test_an_export_by_period_is_written_where_its_rows_are(spark, scratch):
+    rows = spark.range(40).selectExpr("id", "202401 as load_period").repartition(4)
+    files.export_periods(rows, f"{scratch}/periods", [202401])
+    assert len(list(Path(f"{scratch}/periods/load_period=202401").glob("part-*"))) == 4
+    assert files.read_periods(spark, f"{scratch}/periods").count() == 40
