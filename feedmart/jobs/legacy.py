@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import fiscal, text
 from feedmart.operators import layout as L
 from feedmart.operators.layout import col
+from feedmart.session import run_dir, saved
 from feedmart.sources.files import read_history_csv
 from feedmart.sources.history import PeriodTable
 
@@ -40,6 +41,7 @@ def import_history(spark: SparkSession, path: str, history: PeriodTable, layout:
     rows = L.with_exact(rows, {label: repaired_label(col(label))})
     rows = L.with_exact(rows, {PERIOD: period_of(col(label), col(year))})
     rows = L.project_layout(rows, [(PERIOD, "int"), *layout]).withColumn(SOURCE, F.lit(LEGACY))
+    rows = saved(rows, run_dir(spark, "legacy-import"), "rows")
     loaded = set()
     if history.exists():
         own = with_source(history.read()).where(F.col(SOURCE) != LEGACY)

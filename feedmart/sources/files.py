@@ -89,8 +89,22 @@ def read_feed(
 def read_history_csv(
     spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, na_tokens: Sequence[str] = DEFAULT_NA_TOKENS
 ) -> DataFrame:
-    """Read a cumulative CSV history (with or without byte-order mark)."""
-    return _cast_by_name(_read_text_table(spark, path, ","), schema, na_tokens)
+    """Read a cumulative CSV history (with or without byte-order mark).
+
+    Many tasks share a large file, unless a value in it may hold a line break.
+    """
+    return _cast_by_name(_read_text_table(spark, path, ",", _may_break_lines(spark, path)), schema, na_tokens)
+
+
+def _may_break_lines(spark: SparkSession, path: str) -> bool:
+    """Whether lines of CSV files may differ from records.
+
+    A record that goes on in the next line leaves an odd number of quotes behind. A carriage return
+    within a line and a line of nothing but white space also count, as they can be values.
+    """
+    line = F.regexp_replace("value", "\r$", "")
+    odd = F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
+    return not spark.read.text(path, lineSep="\n").filter(odd | line.contains("\r") | line.rlike(r"^[\x00-\x20]+$")).isEmpty()
 
 
 def read_lookup(

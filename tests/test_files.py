@@ -161,6 +161,23 @@ def test_compressed_stage_files_read_back(spark, scratch):
     assert sorted(files.read_feed(spark, f"{scratch}/stage", {"n": "bigint"}).collect()) == sorted(rows)
 
 
+def test_a_large_history_without_line_breaks_is_shared_among_tasks(spark, scratch):
+    # Made-up histories; the second one has a value that goes on in the next line.
+    plain = "".join(f'{i},"a, ""{i}"""\n' for i in range(2000))
+    for name, more in (("plain", ""), ("broken", '2000,"one\ntwo"\n')):
+        Path(f"{scratch}/{name}.csv").write_text("\ufeffn,text\n" + plain + more, encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        whole = files.read_history_csv(spark, f"{scratch}/plain.csv", {"n": "int"})
+        broken = files.read_history_csv(spark, f"{scratch}/broken.csv", {"n": "int"})
+        assert whole.rdd.getNumPartitions() > 1
+        assert sorted(whole.collect()) == [(i, f'a, "{i}"') for i in range(2000)]
+        assert broken.where("n = 2000").first()["text"] == "one\ntwo" and broken.count() == 2001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_long_export_is_many_files_and_one_csv(spark, scratch, monkeypatch):
     monkeypatch.setattr(files, "FILE_RECORDS", 10)
     files.export_csv(spark.range(0, 45, 1, 2), f"{scratch}/long")
