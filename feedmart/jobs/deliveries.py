@@ -131,13 +131,14 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def restate_commerce(spark: SparkSession, root: str, overrides: Overrides, store: FeedStore) -> DataFrame:
     """Load all commerce periods again with partner names given by hand; what each period gains.
 
-    The histories in ``store`` are loaded first if they don't exist. Every period of the raw and the
+    The histories in ``store`` are loaded first if they don't exist; the dashboards' export is written
+    once, with the restated rows. Every period of the raw and the
     dashboard history is replaced by its restated rows. The counts before are those of the history as
     it was.
     """
     tables, load, folder = Tables(spark, root), LOADS[0], run_dir(spark, "restatement")
     if not store.raw.exists():
-        _load_feed(tables, store, load, None, stage_files=False)
+        _load_feed(tables, store, load, None, stage_files=False, publish=False)
     current = commerce_jobs.commerce_rows(tables)
 
     def counted(suffix: str, rows: DataFrame) -> DataFrame:

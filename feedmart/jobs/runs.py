@@ -112,23 +112,24 @@ EXPORT_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {"asset_event_feed":
 
 def _load_feed(
     tables: Tables, store: FeedStore, load: FeedLoad, folders: list[str] | None, export: bool = False,
-    stage_files: bool = True, curation: Curation = Curation(),
+    stage_files: bool = True, curation: Curation = Curation(), publish: bool = True,
 ) -> list[int]:
     """Write one feed's outputs for the given folders (all when ``None``); return the periods written."""
     feed = _feed_frame(tables, load)
     if folders is not None:
         feed = feed.filter(F.col(FOLDER).isin(folders))
-    return load_feed(tables, store, load, feed, export, stage_files, curation)
+    return load_feed(tables, store, load, feed, export, stage_files, curation, publish)
 
 
 def load_feed(
     tables: Tables, store: FeedStore, load: FeedLoad, feed: DataFrame, export: bool = False,
-    stage_files: bool = True, curation: Curation = Curation(),
+    stage_files: bool = True, curation: Curation = Curation(), publish: bool = True,
 ) -> list[int]:
     """Write the outputs of the deliveries in ``feed``; return the periods written.
 
     ``export`` also writes the whole raw history as a spreadsheet working copy; ``stage_files``
-    writes the tab-separated stage hand-off of each period.
+    writes the tab-separated stage hand-off of each period. ``publish=False`` leaves the dashboards'
+    export to a later load of the same periods.
     """
     rows, periods = current_rows_and_periods(feed)
     if not periods:
@@ -147,7 +148,7 @@ def load_feed(
     own = partial(load.bi, sponsor=curation.sponsor) if load.feed == "asset_event_feed" else load.bi
     runner.load(
         store, stage_rows, periods, bi_own=own, bi_publish=restate,
-        export_history=export, history_view=EXPORT_VIEWS.get(load.feed), write_stage_files=stage_files,
+        export_history=export, history_view=EXPORT_VIEWS.get(load.feed), write_stage_files=stage_files, publish=publish,
     )
     return periods
 

@@ -60,6 +60,7 @@ def load(
     history_view: Callable[[DataFrame], DataFrame] | None = None,
     write_stage_files: bool = True,
     export_history: bool = False,
+    publish: bool = True,
     purge: Column | None = None,
 ) -> None:
     """Write the feed's outputs for ``periods``.
@@ -67,7 +68,7 @@ def load(
     ``bi_own`` maps stage rows to rows of a separate BI history (replaced
     per period); ``bi_view`` maps the whole raw history to the published
     BI table; ``bi_publish`` restates a separate BI history as a whole
-    before it is published; ``history_view`` is applied to the raw history before it is
+    before it is published, which ``publish=False`` leaves to a later load; ``history_view`` is applied to the raw history before it is
     exported or viewed (a purge or a spreadsheet guard). An export is one CSV in parts by
     period, of which only those that changed are written.
     ``purge`` removes rows failing it from the whole raw history, old
@@ -86,10 +87,11 @@ def load(
         history = history_view(history)
     if bi_own is not None:
         store.bi.replace_periods(bi_own(written), periods)
-        bi = store.bi.read()
-        if bi_publish is not None:
-            bi = bi_publish(bi)
-        files.publish_bi(bi, store.bi_export_path, changed)
+        if publish:
+            bi = store.bi.read()
+            if bi_publish is not None:
+                bi = bi_publish(bi)
+            files.publish_bi(bi, store.bi_export_path, changed)
     if bi_view is not None:
         files.publish_bi(bi_view(history), store.bi_export_path, changed)
     if export_history:

@@ -68,6 +68,14 @@ def test_a_task_keeps_the_files_of_its_periods_open(spark, scratch):
         spark.conf.set(setting, before)
 
 
+def test_a_load_can_leave_the_dashboard_export_to_a_later_one(spark, scratch):
+    store, rows = FeedStore(spark, f"{scratch}/f"), _rows(spark, [(202401, "a")])
+    runner.load(store, rows, [202401], bi_own=lambda r: r, publish=False)
+    assert store.bi.periods() == [202401] and not Path(store.bi_export_path).exists()
+    runner.load(store, rows, [202401], bi_own=lambda r: r)
+    assert Path(store.bi_export_path).exists()
+
+
 def test_as_of_reads_history_after_a_period(spark, scratch):
     t = PeriodTable(spark, f"{scratch}/h")
     t.replace_periods(_rows(spark, [(202401, "a"), (202402, "b"), (202403, "c")]), [202401, 202402, 202403])
