@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -100,3 +101,13 @@ def test_all_files_of_a_feed_are_one_delivery(spark, drops):
     assert rows.columns == [*COMMERCE, "drop_folder", "drop_time"]
     times = rows.groupBy("drop_folder").agg({"drop_time": "count", "*": "count"}).collect()
     assert len({r.drop_time for r in rows.where("drop_folder = '1-2024'").collect()}) == 1 and len(times) == 2
+
+
+def test_compressed_deliveries_are_read_by_their_own_headers(spark, scratch):
+    # Made-up months whose columns stand in a different order.
+    for month, line in (("1-2024", "pn\tn\n007\t1\n"), ("2-2024", "n\tpn\n2\t008\n")):
+        path = Path(scratch) / "drops" / month / "sis_feed.tsv" / "part-0.csv.gz"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(gzip.compress(line.encode()))
+    found = read_drops(spark, list_drops(spark, f"{scratch}/drops"), {"n": "int"})
+    assert sorted((r.drop_folder, r.pn, r.n) for r in found.collect()) == [("1-2024", "007", 1), ("2-2024", "008", 2)]
