@@ -26,12 +26,14 @@ from feedmart.operators.layout import col
 from feedmart.operators.lookups import Overrides, overridden
 from feedmart.plans import campaigns, commerce, injection, inline, runner
 from feedmart.plans.runner import FeedStore
-from feedmart.session import run_dir, saved
+from feedmart.session import keep_files_open, run_dir, saved
 from feedmart.sources import files
 from feedmart.sources.history import DeliveryLedger, PeriodTable
 from feedmart.sources.tables import Tables
 
 PERIOD = "load_period"
+# A delivery waiting to be loaded is put down in files of at least this many rows.
+DELIVERY_FILE_ROWS = 10_000
 log = logging.getLogger(__name__)
 
 
@@ -259,9 +261,12 @@ def load_deliveries(
             done[folder] = us
     if not todo:
         return 0
-    # The feed is read once and put down by delivery; each load then reads its own delivery alone.
+    # The feed is read once and put down by delivery; each load then reads its own delivery alone. As the
+    # rows of a delivery lie together in the feed, few tasks hold them: files for all cores let all of them load it.
     staged = f"{run_dir(spark, 'deliveries')}/{feed_name}"
-    _of_deliveries(feed, todo).write.partitionBy("delivery").parquet(staged)
+    share = sum(rows for _, _, rows in todo) // (len(todo) * spark.sparkContext.defaultParallelism) + 1
+    keep_files_open(spark)
+    _of_deliveries(feed, todo).write.option("maxRecordsPerFile", max(share, DELIVERY_FILE_ROWS)).partitionBy("delivery").parquet(staged)
     for place, (folder, us, _rows) in enumerate(todo):
         period = Period.from_folder(folder).load_period
         one = spark.read.schema(feed.schema).parquet(f"{staged}/delivery={place}").withColumn(PERIOD, F.lit(period))

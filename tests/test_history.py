@@ -122,6 +122,22 @@ def test_ledger_resumes_and_ignores_replays(spark, sf001, scratch):
     assert hist.count() == sum(r.stage_rows for r in bf.collect())
 
 
+def test_many_tasks_load_one_delivery(spark, sf001, scratch, monkeypatch):
+    # A made-up feed: one file with one delivery of the same row 40 times.
+    root = Path(scratch) / "tables"
+    root.mkdir()
+    for table in Path(sf001).glob("*_map.parquet"):
+        (root / table.name).symlink_to(table)
+    given = {"drop_folder": F.lit("06-2024"), "drop_time": F.timestamp_seconds(F.lit(0)), "partner": F.lit("Acme"), "Program": F.lit("p"), "Lcid": F.lit(-1), "CountryName": F.lit("none")}
+    columns = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in spark.read.parquet(f"{sf001}/commerce_feed.parquet").schema]
+    spark.range(0, 40, 1, 1).select(*columns).write.parquet(str(root / "commerce_feed.parquet"))
+    monkeypatch.setattr(runs, "DELIVERY_FILE_ROWS", 1)
+    store = FeedStore(spark, f"{scratch}/c")
+    assert runs.load_deliveries(spark, str(root), store, DeliveryLedger(spark, f"{scratch}/ledger")) == 1
+    assert store.raw.read().count() == 40
+    assert len(list(Path(store.raw.partition_path(202406)).glob("part-*"))) > 1
+
+
 def test_purge_rewrites_only_periods_with_purged_rows(spark, scratch):
     from feedmart.plans import inline
 
