@@ -169,14 +169,15 @@ def _summary(spark: SparkSession, store: FeedStore, load: FeedLoad, periods: lis
 def feed_history_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load every delivered period of every feed at once; one row per (feed, period) loaded.
 
-    Raw and BI histories are written and the BI tables published; the per-period stage hand-off
+    Raw and BI histories are written and the BI tables published, as compressed CSV because they hold
+    all months at once (a CSV export that is there already stays plain); the per-period stage hand-off
     files belong to monthly runs and are not written. A feed whose tables fail validation has no row.
     """
     tables = Tables(spark, root)
     base = out or run_dir(spark, "backfill")
     frames = []
     for load in LOADS:
-        store = FeedStore(spark, f"{base}/{load.feed}")
+        store = FeedStore(spark, f"{base}/{load.feed}", compressed=True)
         try:
             periods = _load_feed(tables, store, load, None, stage_files=False)
         except SchemaMismatch as err:  # a table that doesn't match stops only its own feed

@@ -23,10 +23,11 @@ PERIOD = "load_period"
 
 @dataclass
 class FeedStore:
-    """Where one feed's outputs live."""
+    """Where one feed's outputs live, and whether a new dashboard export there is compressed."""
 
     spark: SparkSession
     root: str
+    compressed: bool = False
 
     @property
     def raw(self) -> PeriodTable:
@@ -91,8 +92,8 @@ def load(
             bi = store.bi.read()
             if bi_publish is not None:
                 bi = bi_publish(bi)
-            files.publish_bi(bi, store.bi_export_path, changed)
+            files.publish_bi(bi, store.bi_export_path, changed, compressed=store.compressed)
     if bi_view is not None:
-        files.publish_bi(bi_view(history), store.bi_export_path, changed)
+        files.publish_bi(bi_view(history), store.bi_export_path, changed, compressed=store.compressed)
     if export_history:
         files.export_periods(history, store.history_export_path, changed)

@@ -156,26 +156,33 @@ def _record(columns: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*[col(c).alias(f"c{i}") for i, c in enumerate(columns)]), options).alias("value")
 
 
-def export_periods(history: DataFrame, path: str, periods: Iterable[int]) -> None:
+def export_periods(history: DataFrame, path: str, periods: Iterable[int], compressed: bool = False) -> None:
     """Write some periods of ``history`` as parts of one UTF-8 CSV with byte-order mark.
 
     ``_header`` holds the mark and the header, and each period has a folder of its own, so that
     ``cat _header/part-* load_period=*/part-*`` is one CSV in the order of periods. Only the folders of
     ``periods`` are written, each swapped in when its rows are complete; a failed run leaves the export
     as it was. When the columns have changed, all periods are written anew. ``load_period`` comes first.
+
+    The parts of a ``compressed`` export are gzip files, which joined in the same way are one gzip file
+    of that CSV. An export that is there already stays as it is, compressed or not.
     """
     spark, path = history.sparkSession, path.rstrip("/")
     history = history.select(col(PERIOD), *[col(c) for c in history.columns if c != PERIOD])
-    same = _exported_columns(spark, path) == history.columns
+    columns = _exported_columns(spark, path)
+    same = columns == history.columns
+    if columns is not None:
+        compressed = all(f.endswith(".gz") for f in spark.read.text(f"{path}/_header/part-*").inputFiles())
+    options = {"maxRecordsPerFile": FILE_RECORDS, "compression": "gzip" if compressed else "none"}
     rows = history.filter(F.col(PERIOD).isin([int(p) for p in periods])) if same else history
     filled = {r[0] for r in rows.select(PERIOD).distinct().collect()}
     lines = rows.select(_record(history.columns), col(PERIOD))
     keep_files_open(spark)
-    lines.write.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=FILE_RECORDS).partitionBy(PERIOD).text(path)
+    lines.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).partitionBy(PERIOD).text(path)
     for p in sorted({int(p) for p in periods} - filled):
-        lines.select("value").limit(0).write.mode("overwrite").text(f"{path}/{PERIOD}={p}")
+        lines.select("value").limit(0).write.mode("overwrite").options(**options).text(f"{path}/{PERIOD}={p}")
     if not same:
-        _header(history).write.mode("overwrite").text(f"{path}/_header")
+        _header(history).write.mode("overwrite").options(**options).text(f"{path}/_header")
 
 
 def _exported_columns(spark: SparkSession, path: str) -> list[str] | None:
@@ -213,10 +220,10 @@ def read_export(
     return _cast_by_name(rows, schema, na_tokens)
 
 
-def publish_bi(df: DataFrame, path: str, periods: Iterable[int], fmt: str = "csv") -> None:
-    """Publish a BI table as CSV with byte-order mark, of which only ``periods`` change, or as Parquet."""
+def publish_bi(df: DataFrame, path: str, periods: Iterable[int], fmt: str = "csv", compressed: bool = False) -> None:
+    """Publish a BI table as CSV with byte-order mark (see ``export_periods``), of which only ``periods`` change, or as Parquet."""
     if fmt == "csv":
-        export_periods(df, path, periods)
+        export_periods(df, path, periods, compressed)
     elif fmt == "parquet":
         df.write.mode("overwrite").parquet(path)
     else:

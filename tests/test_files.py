@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 from pathlib import Path
 
@@ -154,6 +155,19 @@ def test_export_by_period_rewrites_only_its_months(spark, scratch):
     assert wider.columns == ["load_period", "n", "a,b", "more"] and wider.where("more = 1").count() == len(want)
 
 
+def test_a_compressed_export_stays_one_csv_when_months_are_added(spark, scratch):
+    # Made-up rows; the second load doesn't ask for compression.
+    rows, out = [(202401, 'a, "b"\nc'), (202402, " x ")], Path(scratch) / "export"
+    history = spark.createDataFrame(rows, "load_period int, t string")
+    files.export_periods(history.where("load_period = 202401"), str(out), [202401, 202403], compressed=True)
+    files.export_periods(history, str(out), [202402])
+    parts = [p for d in sorted(out.iterdir()) if d.is_dir() for p in sorted(d.glob("part-*"))]
+    assert {p.suffix for p in parts} == {".gz"}
+    text = gzip.decompress(b"".join(p.read_bytes() for p in parts)).decode("utf-8-sig")
+    assert list(csv.reader(io.StringIO(text)))[1:] == [[str(p), t] for p, t in rows]
+    assert sorted(map(tuple, files.read_periods(spark, str(out)).collect())) == rows
+
+
 def test_compressed_stage_files_read_back(spark, scratch):
     rows = [("a\tb", 1), ("NA", 2)]
     files.write_stage(spark.createDataFrame(rows, "x string, n bigint"), f"{scratch}/stage", compressed=True)

@@ -205,3 +205,4 @@ def test_schema_failure_stops_only_its_own_feed(spark, sf001, scratch):
     assert PeriodTable(spark, f"{scratch}/run/commerce_feed/raw").periods() == [202406, 202407]
     backfilled = runs.feed_history_backfill(spark, str(root), out=f"{scratch}/all").collect()
     assert {r.feed for r in backfilled} == {x.feed for x in runs.LOADS} - {"asset_event_feed"}
+    assert {p.suffix for p in Path(f"{scratch}/all/commerce_feed/bi_export").rglob("part-*")} == {".gz"}
